@@ -1,10 +1,9 @@
 """Training binary linear classifiers by gradient descent on DataFrames.
 
-Each iteration is one aggregate over the cached training rows: the current
-weights are constants in the plan, every row contributes ``residual * x``,
-and Spark's partial aggregation sums per partition before one small shuffle.
-Only the new gradient (one value per feature) comes back to the driver, which
-applies the update rule:
+Each iteration is one pass over the cached training rows: every row
+contributes ``residual * x`` for the current weights, partitions sum their rows,
+and only per-feature sums come back to the driver, which applies the update
+rule:
 
     eta = step / sqrt(t)
     w'  = w * (1 - eta * reg) - eta * mean_gradient
@@ -14,10 +13,12 @@ Losses: ``logistic`` (residual sigmoid(w.x) - label) and ``hinge`` (residual
 -y when y * w.x < 1, y = 2 * label - 1). An intercept is a trailing constant
 feature 1.0 whose weight starts at 1.0 and is penalised like the others.
 
-Dense ``features ARRAY<DOUBLE>`` of up to 64 values are summed with one
-aggregate column per feature. Sparse ``indices``/``values`` rows (and wider
-dense rows) explode their stored entries and group by feature index, so the
-work follows the non-zeros.
+Each partition folds its rows into one partial gradient with NumPy over the
+Arrow buffers of the cached rows (dense ``features ARRAY<DOUBLE>`` or sparse
+``indices``/``values``, where the work follows the non-zeros); the partials are
+summed by feature index in a small aggregation. The plan is the same at every
+iteration (the weights travel with the task closure), so Spark compiles it once
+instead of once per iteration.
 
 With ``state_path`` the weights are appended to a small table every
 ``persist_every`` iterations, and a rerun with the same path resumes from the
@@ -35,7 +36,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import UNROLL_LIMIT, dense_dot, sigmoid, sparse_dot
+from tessera.functions.columns import dense_dot, sigmoid, sparse_dot
 
 LOSSES = ("logistic", "hinge")
 
@@ -89,38 +90,95 @@ def residual(loss: str, margin: Column, label: Column) -> Column:
     raise ValueError(f"unknown loss {loss!r}")
 
 
+def _residual_np(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    if loss == "logistic":
+        return 1.0 / (1.0 + np.exp(-margin)) - label
+    y = label * 2.0 - 1.0
+    if loss == "hinge":
+        return np.where(y * margin < 1.0, -y, 0.0)
+    if loss == "summed_logistic":
+        return y * (1.0 / (1.0 + np.exp(-y * margin)) - 1.0)
+    raise ValueError(f"unknown loss {loss!r}")
+
+
+def _partial_gradients(design: Design, loss: str, weights: np.ndarray, intercept: float | None):
+    """Per-partition partial sums over Arrow batches, as ``(i, g, c)`` rows.
+
+    Row ``i = -1`` carries the sum of residuals and the row count; rows
+    ``i >= 0`` carry the summed ``residual * x_i`` (only the non-zero ones).
+    """
+    import pyarrow as pa
+
+    width, sparse = design.width, design.sparse
+    b = 0.0 if intercept is None else float(intercept)
+
+    def run(batches):
+        g = np.zeros(width)
+        rs, n = 0.0, 0
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
+                continue
+            label = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+            if sparse:
+                idx_col, val_col = batch.column(design.indices), batch.column(design.values)
+                lengths = np.diff(idx_col.offsets.to_numpy())
+                idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                val = val_col.flatten().to_numpy(zero_copy_only=False).astype(float)
+                owner = np.repeat(np.arange(rows), lengths)
+                margin = np.bincount(owner, weights=val * weights[idx], minlength=rows) + b
+                r = _residual_np(loss, margin, label)
+                g += np.bincount(idx, weights=val * r[owner], minlength=width)
+            else:
+                col = batch.column(design.features)
+                lengths = np.diff(col.offsets.to_numpy())
+                if np.any(lengths != width):
+                    raise ValueError(f"feature vectors must all have {width} values")
+                x = col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows, width)
+                r = _residual_np(loss, x @ weights + b, label)
+                g += x.T @ r
+            rs += float(r.sum())
+            n += rows
+        keep = np.nonzero(g)[0]
+        yield pa.RecordBatch.from_pydict({
+            "i": pa.array(np.concatenate([[-1], keep]).astype(np.int32)),
+            "g": pa.array(np.concatenate([[rs], g[keep]])),
+            "c": pa.array(np.concatenate([[n], np.zeros(len(keep), dtype=np.int64)]).astype(np.int64)),
+        })
+
+    return run
+
+
+# Partial gradients are fetched straight to the driver while there are at most
+# this many of them (partitions x (width + 1)); beyond it Spark sums them first.
+DIRECT_PARTIALS_LIMIT = 200_000
+
+
 def gradient_sums(data: DataFrame, design: Design, loss: str, weights: Sequence[float],
-                  intercept: float | None, label: str = "label") -> tuple[np.ndarray, float, int]:
-    """``(sum of residual * x, sum of residual, rows)`` for the given weights."""
-    margin = design.dot(weights)
-    if intercept is not None:
-        margin = margin + F.lit(float(intercept))
-    r = residual(loss, margin, F.col(label))
-    d = design.width
-    g = np.zeros(d)
-    if not design.sparse and d <= UNROLL_LIMIT:
-        x = F.col(design.features)
-        row = (data.select(r.alias("r"), x.alias("x"))
-               .agg(F.count("*").alias("n"), F.sum("r").alias("rs"),
-                    *[F.sum(F.col("r") * F.col("x")[i]).alias(f"g{i}") for i in range(d)])
-               .first())
-        n = row["n"]
-        for i in range(d):
-            g[i] = row[f"g{i}"] or 0.0
-        return g, float(row["rs"] or 0.0), int(n)
-    # Entry -1 carries the row itself: its sum is sum(r), its count the rows.
-    marker = F.array(F.struct(F.lit(-1).alias("i"), F.lit(1.0).alias("v")))
-    entries = F.concat(marker, design.entries())
-    rows = (data.select(r.alias("r"), F.explode(entries).alias("e"))
-            .groupBy(F.col("e.i").alias("i"))
-            .agg(F.sum(F.col("r") * F.col("e.v")).alias("g"), F.count("*").alias("c"))
-            .collect())
+                  intercept: float | None, label: str = "label",
+                  partitions: int | None = None) -> tuple[np.ndarray, float, int]:
+    """``(sum of residual * x, sum of residual, rows)`` for the given weights.
+
+    Each partition folds its rows into one partial gradient with NumPy over
+    Arrow buffers, giving at most width + 1 small rows per partition. When the
+    partition count is known and the partials are few, they are summed on the
+    driver (one stage); otherwise one small aggregation by feature index sums them.
+    """
+    w = np.asarray(weights, dtype=float)
+    cols = [*design.columns(), F.col(label).cast("double").alias("label")]
+    fn = _partial_gradients(design, loss, w, intercept)
+    partials = data.select(*cols).mapInArrow(fn, "i int, g double, c long")
+    direct = partitions is not None and partitions * (design.width + 1) <= DIRECT_PARTIALS_LIMIT
+    if not direct:
+        partials = partials.groupBy("i").agg(F.sum("g").alias("g"), F.sum("c").alias("c"))
+    g = np.zeros(design.width)
     n, rs = 0, 0.0
-    for row in rows:
+    for row in partials.collect():
         if row["i"] == -1:
-            n, rs = int(row["c"]), float(row["g"] or 0.0)
+            n += int(row["c"])
+            rs += float(row["g"])
         else:
-            g[row["i"]] = row["g"] or 0.0
+            g[row["i"]] += row["g"]
     return g, rs, n
 
 
@@ -152,6 +210,7 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
     spark = points.sparkSession
     data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
     try:
+        partitions = data.rdd.getNumPartitions()
         w = np.zeros(design.width)
         b = 1.0 if intercept else None
         start, done = 1, False
@@ -164,7 +223,7 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
         while not done and t < iterations:
             t += 1
             batch = data if batch_fraction >= 1.0 else data.sample(False, batch_fraction, seed + t)
-            g, gb, n = gradient_sums(batch, design, loss, w, b)
+            g, gb, n = gradient_sums(batch, design, loss, w, b, partitions=partitions)
             if n == 0:
                 continue
             eta = step / math.sqrt(t)
@@ -174,7 +233,7 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
             if t > 1:
                 old = np.append(w, b) if b is not None else w
                 new = np.append(w_new, b_new) if b_new is not None else w_new
-                done = np.linalg.norm(new - old) < tol * max(np.linalg.norm(new), 1.0)
+                done = bool(np.linalg.norm(new - old) < tol * max(np.linalg.norm(new), 1.0))
             w, b = w_new, b_new
             if state_path and (done or t % persist_every == 0 or t == iterations):
                 _save_state(spark, state_path, t, w, b, done)
@@ -188,9 +247,10 @@ def summed_gradient_descent(points: DataFrame, design: Design, rounds: int = 5,
     """Rounds of ``w -= sum(x * y * (sigmoid(y * w.x) - 1))``: no averaging, step or stopping."""
     data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
     try:
+        partitions = data.rdd.getNumPartitions()
         w = np.zeros(design.width) if initial is None else np.array(initial, dtype=float)
         for _ in range(rounds):
-            g, _, _ = gradient_sums(data, design, "summed_logistic", w, None)
+            g, _, _ = gradient_sums(data, design, "summed_logistic", w, None, partitions=partitions)
             w = w - g
         return TrainResult(tuple(float(v) for v in w), 0.0, rounds)
     finally:

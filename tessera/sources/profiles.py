@@ -41,11 +41,15 @@ def _parsed(records: DataFrame, mask_first: bool, width: int) -> DataFrame:
               .when(value == "", F.lit("empty_value"))
               .when(has_bad, F.lit("bad_number"))
               .when(F.size(vf) != width, F.lit("bad_width")))
+    value_reason = (F.when(value == "", F.lit("empty_value"))
+                    .when(has_bad, F.lit("bad_number"))
+                    .when(F.size(vf) != width, F.lit("bad_width")))
     return records.select(
         "*",
         kf.alias("_kf"),
         vf.alias("_vf"),
         reason.alias("reason"),
+        value_reason.alias("value_reason"),
     )
 
 
@@ -67,15 +71,17 @@ def _features(vf: Column, mask_first: bool, width: int) -> Column:
 
 def classify_records(records: DataFrame, mask_first: bool = False,
                      width: int = PROFILE_WIDTH, positive: str = POSITIVE_SEX) -> DataFrame:
-    """Every record with its parse: ``id, label, features, width, reason``.
+    """Every record with its parse: ``id, label, features, width, reason, value_reason``.
 
-    ``reason`` is NULL for valid records; ``features`` is NULL for invalid ones.
+    ``reason`` is NULL for valid records. ``value_reason`` judges the value
+    alone, so records without a sex field can still be scored; ``features`` is
+    NULL exactly when ``value_reason`` is set.
     The record's own columns are kept, so callers can split the result into a
     points table and a quarantine with two filters on one cached parse.
     """
     parsed = _parsed(records, mask_first, width)
     kf, vf = F.col("_kf"), F.col("_vf")
-    valid = F.col("reason").isNull()
+    valid = F.col("value_reason").isNull()
     return parsed.select(
         *[c for c in records.columns],
         kf[0].alias("id"),
@@ -83,6 +89,7 @@ def classify_records(records: DataFrame, mask_first: bool = False,
         F.when(valid, _features(vf, mask_first, width)).alias("features"),
         F.size(vf).cast("int").alias("width"),
         F.col("reason"),
+        F.col("value_reason"),
     )
 
 

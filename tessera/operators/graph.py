@@ -17,10 +17,11 @@ before the shuffle by destination.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import path_exists, scratch_path
+
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
@@ -78,11 +79,10 @@ class RoundStore:
          .coalesce(1).write.mode("append").parquet(self.table("_progress")))
 
     def last_done(self) -> tuple[int, bool] | None:
-        try:
-            row = (self.spark.read.parquet(self.table("_progress"))
-                   .orderBy(F.desc("round"), F.desc("finished")).first())
-        except AnalysisException:
+        if not path_exists(self.spark, self.table("_progress")):
             return None
+        row = (self.spark.read.parquet(self.table("_progress"))
+               .orderBy(F.desc("round"), F.desc("finished")).first())
         return None if row is None else (row["round"], row["finished"])
 
     def read_round(self, name: str, r: int) -> DataFrame:
@@ -94,11 +94,9 @@ class RoundStore:
 
     def save_static(self, name: str, df: DataFrame) -> DataFrame:
         path = self.table(name)
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
             df.write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_path: str | None = None) -> DataFrame:
@@ -109,7 +107,6 @@ def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_pa
     """
     spark = edges.sparkSession
     if state_path is None:
-        from tessera.session import scratch_path
         state_path = scratch_path(spark, "pagerank")
     store = RoundStore(spark, state_path)
     weighted = store.save_static("edges", weighted_edges(edges))
@@ -136,7 +133,6 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     """
     spark = edges.sparkSession
     if state_path is None:
-        from tessera.session import scratch_path
         state_path = scratch_path(spark, "pagerank-stable")
     store = RoundStore(spark, state_path)
     weighted = store.save_static("edges", weighted_edges(edges)).persist()
@@ -188,7 +184,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
     """
     spark = edges.sparkSession
     if state_path is None:
-        from tessera.session import scratch_path
         state_path = scratch_path(spark, "closure")
     store = RoundStore(spark, state_path)
     e = store.save_static("edges", distinct_edges(edges)).persist()

@@ -32,11 +32,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import dense_dot, sigmoid, sparse_dot
+from tessera.session import path_exists
 
 LOSSES = ("logistic", "hinge")
 
@@ -183,13 +183,9 @@ def gradient_sums(data: DataFrame, design: Design, loss: str, weights: Sequence[
 
 
 def _load_state(spark: SparkSession, state_path: str | None):
-    if not state_path:
+    if not state_path or not path_exists(spark, state_path):
         return None
-    try:
-        row = spark.read.parquet(state_path).orderBy(F.desc("t")).first()
-    except AnalysisException:
-        return None
-    return row
+    return spark.read.parquet(state_path).orderBy(F.desc("t")).first()
 
 
 def _save_state(spark: SparkSession, state_path: str, t: int, w: np.ndarray, b: float | None,

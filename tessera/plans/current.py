@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +21,15 @@ from tessera.operators import stats
 from tessera.plans.models import STANDARDISED_MODEL, saved_model
 from tessera.plans.profiles import PROFILE_POINTS_CTE
 from tessera.plans.readlogs import EVENTS_CTE, events
-from tessera.session import scratch_path
+from tessera.session import path_exists, scratch_path
 from tessera.sources import profiles as prof
 from tessera.sources.profiles import PROFILE_WIDTH
 from tessera.sources.tables import read_table
 
 
+POINTS_TABLE_SCHEMA = "period string, id string, label double, features array<double>, snapshot string"
+
+
 def valid_period_records(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
     """Valid records of one period with ``id, snapshot, label, features, key, value``."""
     recs = (read_table(spark, data_dir, "profile_records").where(F.col("period") == period)
@@ -82,10 +84,10 @@ def publish(df: DataFrame, table_path: str, meta: dict[str, str] | None = None)
 
 
 def current_version(spark: SparkSession, table_path: str):
-    try:
-        return spark.read.parquet(f"{table_path}/_log").orderBy(F.desc("published_at"), F.desc("version")).first()
-    except AnalysisException:
+    """The log entry of the current version, or None before the first publish."""
+    if not path_exists(spark, f"{table_path}/_log"):
         return None
+    return spark.read.parquet(f"{table_path}/_log").orderBy(F.desc("published_at"), F.desc("version")).first()
 
 
 def read_published(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -133,7 +135,9 @@ def materialize_profile_points(spark: SparkSession, data_dir: str, points_path:
          .partitionBy("snapshot").parquet(quarantine_path))
     finally:
         classified.unpersist()
-    return spark.read.parquet(points_path).select("snapshot", "period", "id", "label", "features")
+    # Partition values look numeric; the schema keeps the snapshot a string.
+    return (spark.read.schema(POINTS_TABLE_SCHEMA).parquet(points_path)
+            .select("snapshot", "period", "id", "label", "features"))
 
 
 def all_snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:

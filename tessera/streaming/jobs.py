@@ -25,20 +25,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tessera.functions.columns import tidy
 from tessera.plans.current import current_version, merge_current, publish, read_published
 from tessera.plans.models import RAW_MODEL, saved_model
-from tessera.session import scratch_path
+from tessera.session import is_directory, scratch_path
 from tessera.sources import links, readlogs
 from tessera.sources import profiles as prof
 from tessera.sources.profiles import PROFILE_WIDTH
 from tessera.sources.tables import table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table as a file stream (its folder, or its single file within the data folder)."""
     path = table_path(data_dir, name)
@@ -46,7 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as the exports write it: optional sign, digits with an
@@ -24,9 +24,18 @@ def strip_trailing(col: Column | str, chars: str = TAB) -> Column:
     return F.regexp_replace(_c(col), f"[{chars}]+$", "")
 
 
+# White space as regular expressions' \s knows it: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def trim_space(col: Column | str) -> Column:
-    """Trim white space, including tabs and carriage returns, from both ends."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """Trim white space, including tabs and carriage returns, from both ends.
+
+    A character-set trim is linear in the line length, unlike an anchored
+    regular expression, which backtracks on long runs of spaces.
+    """
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def split_keep_empty(col: Column | str, sep: str = TAB) -> Column:
@@ -114,5 +123,17 @@ def tidy(col: Column | str, digits: int = 6) -> Column:
     return F.round(_c(col), digits) + F.lit(0.0)
 
 
+def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions Spark evaluates exactly once per row.
+
+    The expressions are produced by a one-element generator, so filters and
+    projections that use them many times read the generated columns instead
+    of the optimizer inlining (and re-running) an expensive expression such
+    as a regular-expression split at every use.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

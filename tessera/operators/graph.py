@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import path_exists, scratch_path
+from tessera.session import glob_paths, path_exists, scratch_path
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -85,6 +85,11 @@ class RoundStore:
                .orderBy(F.desc("round"), F.desc("finished")).first())
         return None if row is None else (row["round"], row["finished"])
 
+    def completed_rounds(self, name: str) -> list[int]:
+        """Rounds of ``name`` whose write committed (their folder has ``_SUCCESS``)."""
+        found = glob_paths(self.spark, f"{self.table(name)}/round=*/_SUCCESS")
+        return sorted(int(p.rstrip("/").split("/")[-2].split("=", 1)[1]) for p in found)
+
     def read_round(self, name: str, r: int) -> DataFrame:
         return self.spark.read.parquet(self.round_path(name, r))
 
@@ -99,27 +104,39 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
+def _partitioned_by_source(weighted: DataFrame) -> DataFrame:
+    """Edges hash-partitioned by source and cached: every round's join then
+    shuffles only the ranks (or newest paths), never the edge table."""
+    n = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return weighted.repartition(n, "src").persist()
+
+
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_path: str | None = None) -> DataFrame:
     """Ranks after ``rounds`` rounds: ``node, rank``.
 
-    With ``state_path`` the ranks of every round are written there and a rerun
-    resumes after the last completed round.
+    The ranks of every round are written under ``state_path`` (a fresh
+    folder by default); a rerun with the same path resumes after the last
+    round whose write completed.
     """
     spark = edges.sparkSession
     if state_path is None:
         state_path = scratch_path(spark, "pagerank")
     store = RoundStore(spark, state_path)
-    weighted = store.save_static("edges", weighted_edges(edges))
-    done = store.last_done()
-    start = done[0] if done else 0
-    ranks = store.read_round("ranks", start) if done else store.write_round("ranks", 0, initial_ranks(weighted))
-    if not done:
-        store.mark_done(0)
-    for r in range(start + 1, rounds + 1):
-        new = rank_update(contributions(weighted, ranks), damping).select("node", "rank")
-        ranks = store.write_round("ranks", r, new)
-        store.mark_done(r)
-    return ranks
+    done = [r for r in store.completed_rounds("ranks") if r <= rounds]
+    if done and done[-1] == rounds:
+        return store.read_round("ranks", rounds)
+    weighted = _partitioned_by_source(store.save_static("edges", weighted_edges(edges)))
+    try:
+        if done:
+            start, ranks = done[-1], store.read_round("ranks", done[-1])
+        else:
+            start, ranks = 0, store.write_round("ranks", 0, initial_ranks(weighted))
+        for r in range(start + 1, rounds + 1):
+            new = rank_update(contributions(weighted, ranks), damping).select("node", "rank")
+            ranks = store.write_round("ranks", r, new)
+        return ranks
+    finally:
+        weighted.unpersist()
 
 
 def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -135,7 +152,7 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     if state_path is None:
         state_path = scratch_path(spark, "pagerank-stable")
     store = RoundStore(spark, state_path)
-    weighted = store.save_static("edges", weighted_edges(edges)).persist()
+    weighted = _partitioned_by_source(store.save_static("edges", weighted_edges(edges)))
     done = store.last_done()
     if done and done[1]:
         return store.read_round("ranks", done[0])
@@ -186,18 +203,17 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
     if state_path is None:
         state_path = scratch_path(spark, "closure")
     store = RoundStore(spark, state_path)
-    e = store.save_static("edges", distinct_edges(edges)).persist()
+    e = _partitioned_by_source(store.save_static("edges", distinct_edges(edges)))
     try:
-        done = store.last_done()
-        if done and done[1]:
-            return store.read_rounds("paths", done[0])
+        done = store.completed_rounds("paths")
         if done:
-            r = done[0]
+            r = done[-1]
             delta = store.read_round("paths", r)
+            if r > 0 and delta.isEmpty():
+                return store.read_rounds("paths", r)
         else:
             r = 0
-            delta = store.write_round("paths", 0, e)
-            store.mark_done(0)
+            delta = store.write_round("paths", 0, e.select("src", "dst"))
         while True:
             if r >= max_rounds:
                 raise RuntimeError(f"transitive closure not complete after {max_rounds} rounds")
@@ -206,9 +222,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
             new = step.join(known, ["src", "dst"], "left_anti")
             r += 1
             delta = store.write_round("paths", r, new)
-            finished = delta.isEmpty()
-            store.mark_done(r, finished)
-            if finished:
+            if delta.isEmpty():
                 return store.read_rounds("paths", r)
     finally:
         e.unpersist()

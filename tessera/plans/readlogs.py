@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
+from tessera.functions.columns import tidy, trim_space
 from tessera.sources import readlogs as rl
 from tessera.sources.tables import RAW_TEXT_TABLES, read_table
 
@@ -33,7 +33,7 @@ def read_log_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and blank lines per folder day."""
     return (read_logs(spark, data_dir).groupBy("day")
             .agg(F.count("*").alias("lines"),
-                 F.count_if(F.regexp_replace("line", r"^\s+|\s+$", "") == "").alias("blank")))
+                 F.count_if(trim_space("line") == "").alias("blank")))
 
 
 def read_log_events(spark: SparkSession, data_dir: str, events_path: str | None = None,

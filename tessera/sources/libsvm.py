@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import DECIMAL_PATTERN, decimal_or_null, split_whitespace, trim_space
+from tessera.functions.columns import (
+    DECIMAL_PATTERN, decimal_or_null, split_whitespace, trim_space, with_computed_once)
 
 LIBSVM_WIDTH = 1000
 ENTRY_PATTERN = r"^[0-9]+:[^:]+$"
@@ -24,7 +25,8 @@ def classify_libsvm_lines(lines: DataFrame, width: int = LIBSVM_WIDTH, line: str
     """Every non-blank, non-comment line with its parse and ``reason`` (NULL when valid)."""
     text = trim_space(line)
     kept = lines.select(text.alias("id")).where((F.col("id") != "") & ~F.col("id").startswith("#"))
-    tokens = split_whitespace("id")
+    kept = with_computed_once(kept, _tok=split_whitespace("id")).select("id", "_tok")
+    tokens = F.col("_tok")
     label = decimal_or_null(tokens[0])
     entries = F.slice(tokens, 2, F.size(tokens))
     idx = F.transform(entries, lambda e: F.substring_index(e, ":", 1).try_cast("int"))

@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import split_whitespace, trim_space
+from tessera.functions.columns import split_whitespace, trim_space, with_computed_once
 
 
 def classify_link_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every line with ``src``, ``dst`` and ``reason`` (NULL for an edge)."""
-    tokens = split_whitespace(trim_space(line))
-    blank = trim_space(line) == ""
-    return lines.select(
-        F.col(line).alias("line"),
+    staged = with_computed_once(lines.select(F.col(line).alias("line")),
+                                _tok=split_whitespace(trim_space("line")))
+    tokens = F.col("_tok")
+    blank = trim_space("line") == ""
+    return staged.select(
+        "line",
         F.when(~blank, tokens[0]).alias("src"),
         F.get(tokens, 1).alias("dst"),
         F.when(blank, F.lit("blank")).when(F.size(tokens) < 2, F.lit("single_token")).alias("reason"))

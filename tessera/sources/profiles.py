@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
-    DECIMAL_PATTERN, decimal_or_null, split_keep_empty, strip_trailing)
+    DECIMAL_PATTERN, decimal_or_null, split_keep_empty, strip_trailing, with_computed_once)
 
 PROFILE_WIDTH = 25
 POSITIVE_SEX = "male"
@@ -31,23 +31,20 @@ REASONS = ("no_label_field", "empty_value", "bad_number", "bad_width")
 
 
 def _parsed(records: DataFrame, mask_first: bool, width: int) -> DataFrame:
-    key = strip_trailing("key")
+    """Split key and value once, in their own projection, then apply the rules."""
     value = strip_trailing("value")
-    kf = split_keep_empty(key)
-    vf = split_keep_empty(value)
+    staged = with_computed_once(records, _kf=split_keep_empty(strip_trailing("key")),
+                                _empty=value == "", _vf=split_keep_empty(value))
+    kf, vf = F.col("_kf"), F.col("_vf")
     checked = F.slice(vf, 2, F.size(vf)) if mask_first else vf
-    has_bad = F.exists(checked, _bad_field)
-    reason = (F.when(F.size(kf) < 2, F.lit("no_label_field"))
-              .when(value == "", F.lit("empty_value"))
-              .when(has_bad, F.lit("bad_number"))
-              .when(F.size(vf) != width, F.lit("bad_width")))
-    value_reason = (F.when(value == "", F.lit("empty_value"))
+    staged = staged.select("*", F.exists(checked, _bad_field).alias("_bad"))
+    has_bad = F.col("_bad")
+    value_reason = (F.when(F.col("_empty"), F.lit("empty_value"))
                     .when(has_bad, F.lit("bad_number"))
                     .when(F.size(vf) != width, F.lit("bad_width")))
-    return records.select(
-        "*",
-        kf.alias("_kf"),
-        vf.alias("_vf"),
+    reason = F.when(F.size(kf) < 2, F.lit("no_label_field")).otherwise(value_reason)
+    return staged.select(
+        *records.columns, "_kf", "_vf",
         reason.alias("reason"),
         value_reason.alias("value_reason"),
     )

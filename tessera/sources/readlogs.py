@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import split_whitespace, trim_space
+from tessera.functions.columns import split_whitespace, trim_space, with_computed_once
 
 CLIENTS = ("android", "iphone", "web", "ipad")
 HEX16 = r"^[0-9A-Fa-f]{16}$"
@@ -30,18 +30,28 @@ def folder_date(day: Column | str = "day") -> Column:
 
 
 def classify_lines(logs: DataFrame) -> DataFrame:
-    """Every line with its parsed fields and ``reason`` (NULL for a valid event)."""
-    tokens = split_whitespace(trim_space("line"))
+    """Every line with its parsed fields and ``reason`` (NULL for a valid event).
+
+    The token array is computed once in its own projection; every field and
+    rule below reads that column instead of splitting the line again.
+    """
+    trimmed = trim_space("line")
+    staged = with_computed_once(logs.select("day", "line"), _blank=trimmed == "",
+                                _tok=split_whitespace(trimmed))
+    tokens = F.col("_tok")
     t0, t1, t2, t3 = (F.get(tokens, i) for i in range(4))
-    ms = F.when(t2.rlike(INTEGER), t2.try_cast("bigint"))
-    reason = (F.when(trim_space("line") == "", F.lit("blank"))
+    ms = F.col("_ms")
+    staged = staged.select("day", "line", "_blank", "_tok",
+                           F.when(t2.rlike(INTEGER), t2.try_cast("bigint")).alias("_ms"))
+    reason = (F.when(F.col("_blank"), F.lit("blank"))
               .when(F.size(tokens) != 4, F.lit("token_count"))
               .when(~t0.rlike(HEX16), F.lit("bad_user_id"))
               .when(~t1.rlike(HEX16), F.lit("bad_doc_id"))
               .when(ms.isNull() | (ms < MIN_MS) | (ms > MAX_MS), F.lit("bad_time"))
               .when(~t3.isin(*CLIENTS), F.lit("bad_client")))
-    valid = reason.isNull()
-    return logs.select(
+    staged = staged.select("day", "line", "_tok", "_ms", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return staged.select(
         "day", "line",
         F.when(valid, F.lower(t0)).alias("user_id"),
         F.when(valid, F.upper(t1)).alias("doc_id"),
@@ -49,7 +59,7 @@ def classify_lines(logs: DataFrame) -> DataFrame:
         F.when(valid, F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))).alias("event_day"),
         F.when(valid, t3).alias("client"),
         folder_date("day").alias("folder_day"),
-        reason.alias("reason"))
+        "reason")
 
 
 def read_events(logs: DataFrame) -> DataFrame:

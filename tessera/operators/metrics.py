@@ -66,16 +66,27 @@ def _bucket_of(col: str, cuts: list[float]):
     return F.size(F.filter(arr, lambda c: c <= F.col(col)))
 
 
+# Distinct scores per range when the number of ranges is chosen automatically.
+SCORES_PER_RANGE = 200_000
+MAX_RANGES = 4096
+
+
 def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: str = "label",
-                buckets: int = 64) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked right, ties half.
 
     Returns ``by..., positives, negatives, auc`` (AUC NULL without both labels).
+    ``buckets`` is the number of score ranges ranked in parallel; by default
+    one per ``SCORES_PER_RANGE`` distinct scores.
     """
     by = list(by)
+    spark = scored.sparkSession
+    # Distinct scores per group, cached: read once for the cut points, once for the area.
     per = (scored.groupBy(*by, F.col(score).alias("s"))
            .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
-                F.count_if(F.col(label) == 0.0).alias("neg")))
+                F.count_if(F.col(label) == 0.0).alias("neg"))).persist()
+    if buckets is None:
+        buckets = min(MAX_RANGES, max(1, -(-per.count() // SCORES_PER_RANGE)))
     cuts = _range_cuts(per, "s", buckets)
     per = per.withColumn("bucket", _bucket_of("s", cuts))
     within = Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,9 +102,14 @@ def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: st
         joined.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                    F.sum(pairs).alias("_pairs"))
     p, n = F.col("positives"), F.col("negatives")
-    return agg.select(*by, F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
-                      F.when((p > 0) & (n > 0), F.col("_pairs") / (p * n)).alias("auc"))
+    result = agg.select(*by, F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
+                        F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
+                        F.when((p > 0) & (n > 0), F.col("_pairs") / (p * n)).alias("auc"))
+    # One row per group: small enough to hand back as a local table, so the
+    # cached scores can be released now.
+    rows, schema = result.collect(), result.schema
+    per.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 def binned_auc(scored: DataFrame, score: str, label: str = "label", bins: int = 1000) -> DataFrame:
@@ -103,7 +119,8 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", bins: int =
     one half. With quantile ranges each range holds about 1/bins of the rows,
     which bounds the error. Returns ``positives, negatives, auc_est``.
     """
-    s = scored.select(F.col(score).alias("s"), F.col(label).alias("y"))
+    spark = scored.sparkSession
+    s = scored.select(F.col(score).alias("s"), F.col(label).alias("y")).persist()
     cuts = _range_cuts(s, "s", bins)
     per = (s.withColumn("bucket", _bucket_of("s", cuts))
            .groupBy("bucket")
@@ -114,6 +131,9 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", bins: int =
     agg = per.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"),
                   F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("pairs"))
     p, n = F.col("p"), F.col("n")
-    return agg.select(F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
-                      F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
-                      F.when((p > 0) & (n > 0), F.col("pairs") / (p * n)).alias("auc_est"))
+    result = agg.select(F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
+                        F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
+                        F.when((p > 0) & (n > 0), F.col("pairs") / (p * n)).alias("auc_est"))
+    rows, schema = result.collect(), result.schema
+    s.unpersist()
+    return spark.createDataFrame(rows, schema)

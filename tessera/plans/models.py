@@ -163,7 +163,8 @@ def compare_saved_models(spark: SparkSession, data_dir: str, snapshot: str = DEF
     and accuracy, hard AUC and ranking AUC of the margin are aggregated per model.
     """
     models = usable_models(spark, data_dir)
-    test = splits.with_side(snapshot_points(spark, data_dir, snapshot)).where(F.col("side") == "test")
+    test = (splits.with_side(snapshot_points(spark, data_dir, snapshot)).where(F.col("side") == "test")
+            .select("label", "features").persist())
     results = []
     for start in range(0, len(models), models_per_pass):
         group = models[start:start + models_per_pass]
@@ -185,7 +186,10 @@ def compare_saved_models(spark: SparkSession, data_dir: str, snapshot: str = DEF
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    # One row per model: collected so the cached held-out rows can be released.
+    rows, schema = out.collect(), out.schema
+    test.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 def logistic_gradient(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,

@@ -57,13 +57,10 @@ def _bad_field(f: Column) -> Column:
 
 
 def _features(vf: Column, mask_first: bool, width: int) -> Column:
-    elems = []
-    for i in range(width):
-        if mask_first and i == 0:
-            elems.append(F.lit(0.0))
-        else:
-            elems.append(decimal_or_null(F.trim(F.get(vf, i))))
-    return F.array(*elems)
+    """The parsed fields (only used for records that passed validation)."""
+    if mask_first:
+        return F.transform(vf, lambda f, i: F.when(i == 0, F.lit(0.0)).otherwise(decimal_or_null(F.trim(f))))
+    return F.transform(vf, lambda f: decimal_or_null(F.trim(f)))
 
 
 def classify_records(records: DataFrame, mask_first: bool = False,

@@ -1,6 +1,6 @@
 """Run any job as a submitted application.
 
-    spark-submit --py-files tessera.zip -m tessera.jobs pagerank_link_lines \\
+    spark-submit --py-files tessera.zip tessera/jobs.py pagerank_link_lines \\
         --data hdfs:///exports/2026-03 --output hdfs:///reports/ranks \\
         --set rounds=20 --set state_path=hdfs:///state/ranks
 

@@ -35,7 +35,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import dense_dot, sigmoid, sparse_dot
+from tessera.functions.columns import dense_dot, sigmoid
 from tessera.session import path_exists
 
 LOSSES = ("logistic", "hinge")
@@ -65,17 +65,6 @@ class Design:
     def columns(self) -> list[str]:
         return [self.indices, self.values] if self.sparse else [self.features]
 
-    def dot(self, w: Sequence[float]) -> Column:
-        if self.sparse:
-            return sparse_dot(self.indices, self.values, w)
-        return dense_dot(self.features, w)
-
-    def entries(self) -> Column:
-        """``array<struct<i:int, v:double>>`` of the stored entries."""
-        if self.sparse:
-            return F.arrays_zip(F.col(self.indices).alias("i"), F.col(self.values).alias("v"))
-        return F.transform(F.col(self.features), lambda v, i: F.struct(i.alias("i"), v.alias("v")))
-
 
 def residual(loss: str, margin: Column, label: Column) -> Column:
     """Per-row factor of the loss gradient: gradient = residual * x."""

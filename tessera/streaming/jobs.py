@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tessera.functions.columns import tidy
-from tessera.plans.current import current_version, merge_current, publish, read_published
+from tessera.plans.current import current_version, publish, read_published
 from tessera.plans.models import RAW_MODEL, saved_model
 from tessera.session import is_directory, scratch_path
 from tessera.sources import links, readlogs
@@ -91,29 +91,38 @@ def stream_link_edges_dedup(spark: SparkSession, data_dir: str, output: str | No
     return spark.read.parquet(output).select("src", "dst")
 
 
-def _merge_doc_partials(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    part = (readlogs.read_events(batch).groupBy("doc_id", "user_id")
-            .agg(F.count("*").alias("reads"), F.min("event_time").alias("first_read"),
-                 F.max("event_time").alias("last_read")))
-    rows = part if current is None else current.unionByName(part)
-    return (rows.groupBy("doc_id", "user_id")
-            .agg(F.sum("reads").alias("reads"), F.min("first_read").alias("first_read"),
-                 F.max("last_read").alias("last_read")))
+def _write_batches(path: str):
+    """A foreachBatch function writing each batch to its own folder (replays overwrite it)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write
+
+
+def _latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """For each key, the values written by the latest batch that changed it."""
+    changes = spark.read.parquet(path)
+    latest = F.max_by(F.struct(*values), F.col("batch"))
+    return changes.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def stream_doc_popularity(spark: SparkSession, data_dir: str, output: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Reads, distinct readers, first and last read per document, updated every batch.
 
-    The state is one row per (document, reader), merged with each batch's
-    partial aggregate; the per-document table is derived from it.
+    A stateful streaming aggregation keeps one running row per (document,
+    reader) in the state store; in update mode each batch emits only the rows
+    it changed, which are written as that batch's changes. The per-document
+    table is derived from the latest change of every (document, reader).
     """
     output, checkpoint = _paths(spark, "stream-doc-popularity", output, checkpoint)
-    state = f"{output}/state"
-    run_available(stream_table(spark, data_dir, "read_logs").writeStream
-                  .foreachBatch(_merging(state, _merge_doc_partials)), checkpoint)
-    per_reader = read_published(spark, state)
-    return (per_reader.groupBy("doc_id")
+    changes = f"{output}/changes"
+    per_reader = (readlogs.read_events(stream_table(spark, data_dir, "read_logs"))
+                  .groupBy("doc_id", "user_id")
+                  .agg(F.count("*").alias("reads"), F.min("event_time").alias("first_read"),
+                       F.max("event_time").alias("last_read")))
+    run_available(per_reader.writeStream.outputMode("update").foreachBatch(_write_batches(changes)), checkpoint)
+    current = _latest_per_key(spark, changes, ["doc_id", "user_id"], ["reads", "first_read", "last_read"])
+    return (current.groupBy("doc_id")
             .agg(F.sum("reads").alias("reads"), F.count("*").alias("readers"),
                  F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")))
 
@@ -123,39 +132,44 @@ def stream_daily_readers_watermark(spark: SparkSession, data_dir: str, output: s
     """Distinct readers and reads per event day, dropping lines more than two folder days late.
 
     Lateness is judged by the folder day (``folder_day > event_day + 2`` is
-    late), so the result does not depend on arrival order. Late lines go to a
-    side table; a day's row is emitted to ``closed`` once a folder more than
-    two days after it has arrived, since no on-time line can follow.
+    late), so the result does not depend on arrival order. Each batch writes
+    its late lines to a side table and its on-time reads per (day, reader)
+    as partials partitioned by event day; no state is rewritten. A day is
+    emitted to ``closed`` by the batch in which a folder more than two days
+    after it first arrives, since no on-time line can follow.
     """
     output, checkpoint = _paths(spark, "stream-daily-readers", output, checkpoint)
-    state, late, closed = f"{output}/state", f"{output}/late", f"{output}/closed"
+    late, partials, seen, closed = (f"{output}/{n}" for n in ("late", "partials", "seen", "closed"))
     limit = allowed_lateness_days
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         ev = readlogs.read_events(batch).persist()
         try:
             on_time = F.col("folder_day") <= F.date_add("event_day", limit)
-            (ev.where(~on_time).write.mode("overwrite").parquet(f"{late}/batch={batch_id}"))
-
-            def merge(current, b):
-                part = (b.where(on_time).groupBy("event_day", "user_id").agg(F.count("*").alias("reads"),
-                                                                         F.max("folder_day").alias("seen")))
-                rows = part if current is None else current.unionByName(part)
-                return rows.groupBy("event_day", "user_id").agg(F.sum("reads").alias("reads"),
-                                                                F.max("seen").alias("seen"))
-            _merging(state, merge)(ev, batch_id)
-            st = read_published(batch.sparkSession, state)
-            newest = ev.agg(F.max("folder_day")).first()[0]
-            if newest is not None:
-                done = (st.where(F.date_add("event_day", limit) < F.lit(newest))
-                        .groupBy("event_day").agg(F.count("*").alias("readers"), F.sum("reads").alias("reads")))
-                done.write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
+            ev.where(~on_time).write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
+            (ev.where(on_time).groupBy("event_day", "user_id").agg(F.count("*").alias("reads"))
+             .write.mode("overwrite").partitionBy("event_day").parquet(f"{partials}/batch={batch_id}"))
+            ev.agg(F.max("folder_day").alias("newest")).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+            history = session.read.parquet(seen)
+            before = history.where(F.col("batch") < batch_id).agg(F.max("newest")).first()[0]
+            now = history.agg(F.max("newest")).first()[0]
+            if now is None or (before is not None and now <= before):
+                return
+            closes = F.date_add("event_day", limit) < F.lit(now)
+            if before is not None:
+                closes = closes & (F.date_add("event_day", limit) >= F.lit(before))
+            newly = (session.read.parquet(partials).where(closes)
+                     .groupBy("event_day").agg(F.count_distinct("user_id").alias("readers"),
+                                               F.sum("reads").alias("reads")))
+            newly.write.mode("overwrite").parquet(f"{closed}/batch={batch_id}")
         finally:
             ev.unpersist()
 
     run_available(stream_table(spark, data_dir, "read_logs").writeStream.foreachBatch(process), checkpoint)
-    st = read_published(spark, state)
-    return st.groupBy("event_day").agg(F.count("*").alias("readers"), F.sum("reads").cast("bigint").alias("reads"))
+    per_reader = spark.read.parquet(partials).groupBy("event_day", "user_id").agg(F.sum("reads").alias("reads"))
+    return per_reader.groupBy("event_day").agg(F.count("*").alias("readers"),
+                                               F.sum("reads").cast("bigint").alias("reads"))
 
 
 def stream_score_profiles(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -187,14 +201,21 @@ def stream_score_profiles(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None,
                           checkpoint: str | None = None, period: str = "month") -> DataFrame:
-    """Keep the current-profile table up to date as snapshot records stream in."""
-    output, checkpoint = _paths(spark, "stream-profile-upsert", output, checkpoint)
+    """Keep the current-profile table up to date as snapshot records stream in.
 
-    def merge(current, batch):
-        valid = (prof.classify_records(batch.where(F.col("period") == period)).where(F.col("reason").isNull())
-                 .select("id", "snapshot", "label", "features", "key", "value"))
-        return merge_current(current, valid)
-
-    source = stream_table(spark, data_dir, "profile_records").select("key", "value", "period", "snapshot")
-    run_available(source.writeStream.foreachBatch(_merging(output, merge)), checkpoint)
-    return read_published(spark, output).select("id", "snapshot", "label", "features")
+    The state store holds each user's winning record (latest snapshot, then
+    smallest value and key), so a record of an older snapshot arriving later
+    changes nothing. Each batch writes only the users whose winner changed;
+    the current table is every user's latest change.
+    """
+    output, checkpoint = _paths(spark, "stream-profile-upsert", output, checkpoint)
+    changes = f"{output}/changes"
+    source = (stream_table(spark, data_dir, "profile_records").where(F.col("period") == period)
+              .select("key", "value", "snapshot"))
+    valid = prof.classify_records(source).where(F.col("reason").isNull())
+    order = F.struct((-F.col("snapshot").cast("bigint")).alias("s"), F.col("value"), F.col("key"))
+    winners = (valid.groupBy("id")
+               .agg(F.min_by(F.struct("snapshot", "label", "features"), order).alias("w"))
+               .select("id", "w.snapshot", "w.label", "w.features"))
+    run_available(winners.writeStream.outputMode("update").foreachBatch(_write_batches(changes)), checkpoint)
+    return _latest_per_key(spark, changes, ["id"], ["snapshot", "label", "features"])

@@ -52,6 +52,8 @@ def test_daily_readers_watermark(spark, odd):
     assert got == exp
     full = {r.event_day: (r.readers, r.reads) for r in L.daily_active_readers(spark, odd).collect()}
     assert all(v[0] <= full[k][0] and v[1] <= full[k][1] for k, v in got.items())
+    closed = {r.event_day: (r.readers, r.reads) for r in spark.read.parquet(os.path.join(out, "closed")).collect()}
+    assert closed and all(got[day] == value for day, value in closed.items())
     late = spark.read.parquet(os.path.join(out, "late")).count()
     assert late + sum(v[1] for v in got.values()) == L.events(spark, odd).count()
 

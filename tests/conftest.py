@@ -23,7 +23,8 @@ def data_root() -> str:
 def spark():
     s = build_session("tessera-tests", master="local[4]", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g"})
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir"):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
     yield s
     s.stop()
 

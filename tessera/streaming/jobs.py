@@ -200,7 +200,8 @@ def stream_score_profiles(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None,
-                          checkpoint: str | None = None, period: str = "month") -> DataFrame:
+                          checkpoint: str | None = None, period: str = "month",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-profile table up to date as snapshot records stream in.
 
     The state store holds each user's winning record (latest snapshot, then
@@ -210,7 +211,8 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str, output: str | None
     """
     output, checkpoint = _paths(spark, "stream-profile-upsert", output, checkpoint)
     changes = f"{output}/changes"
-    source = (stream_table(spark, data_dir, "profile_records").where(F.col("period") == period)
+    source = (stream_table(spark, data_dir, "profile_records", max_files_per_trigger)
+              .where(F.col("period") == period)
               .select("key", "value", "snapshot"))
     valid = prof.classify_records(source).where(F.col("reason").isNull())
     order = F.struct((-F.col("snapshot").cast("bigint")).alias("s"), F.col("value"), F.col("key"))

@@ -72,3 +72,20 @@ def test_profile_upsert(spark, odd):
     out, ck = _dirs()
     got = S.stream_profile_upsert(spark, odd, out, ck)
     assert_same_rows(spark_rows(got), spark_rows(C.profile_latest_upsert(spark, odd)))
+
+
+def test_profile_upsert_ignores_older_snapshot_arriving_later(spark, odd):
+    records = spark.read.parquet(os.path.join(odd, "profile_records.parquet"))
+    data = tempfile.mkdtemp(prefix="upsert-data-")
+    table = os.path.join(data, "profile_records.parquet")
+    # Newest month first, then the older months: one file per batch.
+    months = sorted(r.snapshot for r in records.where("period = 'month'").select("snapshot").distinct().collect())
+    for i, snap in enumerate(reversed(months)):
+        (records.where(F.col("snapshot") == snap).coalesce(1)
+         .write.mode("append").parquet(table))
+        assert len([f for f in os.listdir(table) if f.endswith(".parquet")]) == i + 1
+    out, ck = _dirs()
+    got = S.stream_profile_upsert(spark, data, out, ck, max_files_per_trigger=1)
+    batches = [d for d in os.listdir(os.path.join(out, "changes")) if d.startswith("batch=")]
+    assert len(batches) == len(months)
+    assert_same_rows(spark_rows(got), spark_rows(C.profile_latest_upsert(spark, odd)))

@@ -107,3 +107,16 @@ def test_link_line_parsing(spark):
     assert c[""][2] == "blank" and c["   "][2] == "blank"
     assert c["solo"][2] == "single_token"
     assert c["x x"] == ("x", "x", None)
+
+
+def test_pagerank_rewrites_an_unfinished_round(spark):
+    state = os.path.join(tempfile.mkdtemp(prefix="pr-"), "s")
+    graph.pagerank(_edges(spark, SMALL), 2, state_path=state)
+    # A stopped run leaves round 3 half-written: a folder without its commit marker.
+    broken = os.path.join(state, "ranks", "round=3")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "w") as f:
+        f.write("not parquet")
+    got = {r.node: r.rank for r in graph.pagerank(_edges(spark, SMALL), 3, state_path=state).collect()}
+    fresh = {r.node: r.rank for r in graph.pagerank(_edges(spark, SMALL), 3).collect()}
+    assert got == pytest.approx(fresh)

@@ -120,3 +120,13 @@ def test_pagerank_rewrites_an_unfinished_round(spark):
     got = {r.node: r.rank for r in graph.pagerank(_edges(spark, SMALL), 3, state_path=state).collect()}
     fresh = {r.node: r.rank for r in graph.pagerank(_edges(spark, SMALL), 3).collect()}
     assert got == pytest.approx(fresh)
+
+
+def test_closure_resumes_after_round_limit(spark):
+    e = spark.createDataFrame([(i, i + 1) for i in range(6)] + [(6, 0)], "src int, dst int")
+    state = os.path.join(tempfile.mkdtemp(prefix="tc-"), "s")
+    with pytest.raises(RuntimeError):
+        graph.transitive_closure(e, max_rounds=2, state_path=state)
+    resumed = sorted(spark_rows(graph.transitive_closure(e, state_path=state)))
+    assert resumed == sorted(spark_rows(graph.transitive_closure(e)))
+    assert len(resumed) == 49

@@ -91,5 +91,28 @@ def test_next_month_quality(spark, sf001):
 
 
 def test_minibatch_accuracy_recomputable(spark, sf001):
+    from tessera.sources.models import LinearModel
+
     row = T.train_logistic_minibatch(spark, sf001, iterations=40).first()
     assert row.test_accuracy >= 0.85
+    pts, _ = T._standardised_sides(spark, sf001, "20260301")
+    again = LinearModel("logistic", tuple(row.weights), 0.0, 0.5).transform(pts.where("side = 'test'"))
+    assert T.accuracy_of(again) == pytest.approx(row.test_accuracy)
+
+
+def test_saved_svm_scores_like_the_trained_one(spark, sf0001):
+    from tessera.plans.profiles import snapshot_points
+    from tessera.sources.models import LinearModel, load_model
+
+    root = tempfile.mkdtemp(prefix="svm-")
+    weights = T.train_save_profile_svm(spark, sf0001, iterations=20, model_path=os.path.join(root, "m"),
+                                       state_path=os.path.join(root, "s"))
+    trained = LinearModel("svm", tuple(r.weight for r in weights.orderBy("feature_idx").collect()), 0.0, 0.0)
+    saved = load_model(spark, os.path.join(root, "m"))
+    assert (saved.kind, saved.threshold, saved.weights) == ("svm", 0.0, trained.weights)
+    pts = snapshot_points(spark, sf0001, "20260326")
+    a = sorted((r.id, r.prediction) for r in trained.transform(pts).collect())
+    b = sorted((r.id, r.prediction) for r in saved.transform(pts).collect())
+    assert a == b
+    with pytest.raises(Exception):
+        T.train_save_profile_svm(spark, sf0001, iterations=2, model_path=os.path.join(root, "m"))

@@ -81,7 +81,14 @@ def test_materialize_replaces_only_its_partition(spark, sf001):
 
 
 def test_score_latest_profiles(spark, sf001):
-    out = C.score_latest_profiles(spark, sf001, output_path=os.path.join(tempfile.mkdtemp(prefix="sc-"), "o"))
+    path = os.path.join(tempfile.mkdtemp(prefix="sc-"), "o")
+    out = C.score_latest_profiles(spark, sf001, output_path=path)
     assert out.count() == C.profile_latest_upsert(spark, sf001).count()
     assert out.groupBy("id").count().where("count > 1").count() == 0
     assert out.where(F.col("score").isNull()).count() == 0
+    first = sorted(spark_rows(out))
+    again = C.score_latest_profiles(spark, sf001, output_path=path)
+    assert sorted(spark_rows(again)) == first
+    log = spark.read.parquet(os.path.join(path, "_log")).collect()
+    assert len(log) == 2 and {r.model_id for r in log} == {"lr-month-standardised"}
+    assert all(r.saved_at.startswith("2026-04-01") for r in log)

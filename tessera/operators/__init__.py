@@ -1,0 +1 @@
+"""Operators on DataFrames: statistics, splits, training, metrics and graph algorithms."""

@@ -1,0 +1 @@
+"""Readers and parsers of the raw exports, and the saved-model registry."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs, exactly once across restarts."""

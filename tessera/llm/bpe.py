@@ -1,146 +1,81 @@
 """Byte-level pair encoding and decoding of texts by a file of merge ranks.
 
-Documents are handled in batches. A batch lists its distinct words once, Spark's
-higher-order functions fold the ranked merges over the bytes of each, with the
-rank table as a literal in the plan, and the batch's texts are put together from
-the results. Nothing is shuffled.
+A task lists the distinct words of its texts, folds the ranked merges over the bytes
+of each once, and puts the texts together from the results. Decoding joins the
+pieces' bytes. Documents don't wait for each other, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.subwords import SPLIT, Cuts, Ragged
+from tessera.llm.subwords import SPLIT, Ragged, TextEncoder
 from tessera.llm.texts import read_documents, whole_text
 
-#: Characters of text in one batch; a longer text is a batch of its own.
-BATCH_CHARS = 24 << 20
-
-
-def default_rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
 
 def load_ranks(rank_file: str | None = None) -> dict[bytes, int]:
-    """Ranks from a file on the machine that starts the job."""
-    with open(rank_file or default_rank_file(), "rb") as lines:
+    """Byte strings and their ranks from a rank file, by default the one in ``TOKENIZER_DIR``."""
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
-class RankTable:
-    """The ranks as literals in the plan: an array of pieces and one of their ranks.
-
-    A literal map would be searched from end to end. Here a piece lies in one of two
-    places that its hash names; placing one moves another on until all have a place.
-    Pieces are strings with one character per byte.
-    """
-
-    SEED = 42  # of Spark's xxhash64
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ranks of a word's pieces after all merges.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        size = 1 << max(4, (2 * len(ranks)).bit_length())
-        pieces: list[str | None] = [None] * size
-        for piece in (p.decode("latin-1") for p in ranks):
-            place = self._places(piece, size)[0]
-            while piece is not None:
-                pieces[place], piece = piece, pieces[place]
-                if piece is not None:
-                    first, second = self._places(piece, size)
-                    place = second if place == first else first
-        self.size = size
-        self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-        self.ranks = F.from_json(F.lit(json.dumps([p and ranks[p.encode("latin-1")] for p in pieces])), "array<int>")
-
-    def _places(self, piece: str, size: int) -> tuple[int, int]:
-        h = xxhash.xxh64_intdigest(piece.encode(), self.SEED)
-        return h & size - 1, h >> 32 & size - 1
-
-    def rank(self, piece: Column) -> Column:
-        """The rank of a piece, or null."""
-        h, last = F.xxhash64(piece), F.lit(self.size - 1)
-        first, second = h.bitwiseAND(last).cast("int"), F.shiftright(h, 32).bitwiseAND(last).cast("int")
-        return (F.when(F.get(self.pieces, first) == piece, F.get(self.ranks, first))
-                .when(F.get(self.pieces, second) == piece, F.get(self.ranks, second)))
-
-
-def merged_pieces(word: Column, table: RankTable) -> Column:
-    """Fold the ranked merges over a word with one character per byte: its final pieces.
-
-    Each step joins the neighbours whose union has the lowest rank, the leftmost of equals.
+    Of all neighbours, those whose union has the lowest rank merge first, the leftmost of equals.
     """
-    def step(pieces: Column, _: Column) -> Column:
-        unions = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda a, b: table.rank(F.concat(a, b)))
-        # Arrays of one element name a value that the next expression uses more than once.
-        lowest = F.transform(F.array(unions), lambda r: F.array_position(r, F.array_min(r)).cast("int"))
-        return F.get(F.transform(lowest, lambda i: F.when(i.isNull() | (i == 0), pieces).otherwise(F.concat(
-            F.slice(pieces, 1, i - 1), F.array(F.concat(F.get(pieces, i - 1), F.get(pieces, i))),
-            F.slice(pieces, i + 2, F.size(pieces))))), F.lit(0))
-
-    steps = F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1)))
-    return F.when(table.rank(word).isNotNull(), F.array(word)).otherwise(F.aggregate(steps, F.split(word, ""), step))
-
-
-def _list_words(batches):
-    """Batches of texts with their distinct words, as strings with one character per byte."""
-    def packed():
-        words, position, cuts_words = [], {}, []
-        for cut in cuts.all:
-            here = []
-            for piece in SPLIT.findall(cut):
-                key = piece.encode().decode("latin-1")
-                at = position.get(key)
-                if at is None:
-                    at = position[key] = len(words)
-                    words.append(key)
-                here.append(at)
-            cuts_words.append(here)
-        parts = Ragged(np.fromiter((w for c in cuts_words for w in c), np.int32),
-                       np.array([len(c) for c in cuts_words], np.int64))
-        found = [parts.pick(t) for t in texts]
-        return pa.record_batch({
-            "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-            "sizes": pa.array([[len(f) for f in found]], pa.list_(pa.int32())),
-            "places": pa.array([np.concatenate(found)], pa.list_(pa.int32())),
-            "words": pa.array([words], pa.list_(pa.string()))})
-
-    cuts, ids, texts, size = Cuts(), [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids.append(doc_id)
-            texts.append(cuts.of(text))
-            size += len(text)
-            if size >= BATCH_CHARS:
-                yield packed()
-                cuts, ids, texts, size = Cuts(), [], [], 0
-    if ids:
-        yield packed()
-
-
-def _flat_ids(batch, ranks: dict[str, int]):
-    """For each document of a batch: its id and token ids."""
-    for row in range(batch.num_rows):
-        pieces = batch["pieces"][row].values
-        sizes = np.diff(pieces.offsets.to_numpy())
-        flat = pieces.flatten().dictionary_encode()
-        rank = np.array([ranks[p] for p in flat.dictionary.to_pylist()], np.uint32)
-        words = Ragged(rank[flat.indices.to_numpy()] if len(flat) else np.zeros(0, np.uint32), sizes)
-        places, start = batch["places"][row].values.to_numpy(), 0
-        for doc_id, size in zip(batch["doc_ids"][row].as_py(), batch["sizes"][row].as_py()):
-            yield doc_id, words.pick(places[start:start + size])
-            start += size
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    end, start = list(range(1, size + 1)), list(range(-1, size))  # of the piece from a byte, of the piece up to one
+    unions = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(unions)
+    while unions:
+        _, a, c = heappop(unions)
+        b = end[a]
+        if not b or b >= size or end[b] != c:
+            continue  # one of the two has merged with another piece since
+        end[a], end[b], start[c] = c, 0, a
+        if c < size and (wider := word[a:end[c]]) in ranks:
+            heappush(unions, (ranks[wider], a, end[c]))
+        if a and (wider := word[start[a]:c]) in ranks:
+            heappush(unions, (ranks[wider], start[a], c))
+    found, a = [], 0
+    while a < size:
+        found.append(ranks[word[a:end[a]]])
+        a = end[a]
+    return found
+
+
+def rank_encoder(ranks: dict[bytes, int]) -> TextEncoder:
+    known: dict[str, list[int]] = {}
+
+    def encode_cuts(cuts: list[str]) -> list[list[int]]:
+        if len(known) > TextEncoder.REMEMBERED:
+            known.clear()
+        found = []
+        for cut in cuts:
+            ids: list[int] = []
+            for word in SPLIT.findall(cut):
+                if word not in known:
+                    known[word] = merge_word(word.encode(), ranks)
+                ids += known[word]
+            found.append(ids)
+        return found
+
+    return TextEncoder(encode_cuts)
 
 
 class Decoder:
-    """Puts token ids back together to bytes."""
+    """Joins the bytes of token ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         pieces = [b""] * (max(ranks.values(), default=-1) + 1)
@@ -152,31 +87,25 @@ class Decoder:
         return self.pieces.pick(ids).tobytes()
 
 
-def _folded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    table = RankTable(ranks)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(
-        _list_words, "doc_ids array<long>, sizes array<int>, places array<int>, words array<string>").select(
-        "doc_ids", "sizes", "places", F.transform("words", lambda w: merged_pieces(w, table)).alias("pieces"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and the token ids (``ids``) of every text; a null text has none. Rows stay, repeated ones too."""
-    by_name = {p.decode("latin-1"): r for p, r in ranks.items()}
-
     def run(batches):
+        encoder = rank_encoder(ranks)
         for batch in batches:
-            found = list(_flat_ids(batch, by_name))
-            yield pa.record_batch({"doc_id": pa.array([d for d, _ in found], pa.int64()),
-                                   "ids": pa.array([i for _, i in found], pa.list_(pa.int32()))})
+            found = encoder(batch["text"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(found, pa.list_(pa.int32()))})
 
-    return _folded(docs, ranks).mapInArrow(run, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and the decoded bytes (``bytes``) of every row of ``doc_id`` and ``ids``."""
-    decoder = Decoder(ranks)
-
+    """``doc_id`` and the decoded bytes (``bytes``) of every row of ``doc_id`` and ``ids``; null ids give no bytes."""
     def run(batches):
+        decoder = Decoder(ranks)
         for batch in batches:
             texts = [decoder(np.array(i or [], np.int64)) for i in batch["ids"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "bytes": pa.array(texts, pa.binary())})
@@ -186,18 +115,16 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Number and digest of every text's token ids, and the digest of the bytes that they decode to."""
-    by_name, decoder = {p.decode("latin-1"): r for p, r in ranks.items()}, Decoder(ranks)
-
     def run(batches):
+        encoder, decoder = rank_encoder(ranks), Decoder(ranks)
         for batch in batches:
-            rows = [(d, len(i), sha256(i.astype("<u4")).hexdigest(), sha256(decoder(i)).hexdigest())
-                    for d, i in _flat_ids(batch, by_name)]
-            columns = list(zip(*rows)) or [(), (), (), ()]
+            found = encoder(batch["text"].to_pylist())
             yield pa.record_batch({
-                "doc_id": pa.array(columns[0], pa.int64()), "n_tokens": pa.array(columns[1], pa.int64()),
-                "ids_sha256": pa.array(columns[2], pa.string()), "decoded_sha256": pa.array(columns[3], pa.string())})
+                "doc_id": batch["doc_id"], "n_tokens": pa.array([len(i) for i in found], pa.int64()),
+                "ids_sha256": pa.array([sha256(i.astype("<u4")).hexdigest() for i in found], pa.string()),
+                "decoded_sha256": pa.array([sha256(decoder(i)).hexdigest() for i in found], pa.string())})
 
-    return _folded(docs, ranks).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _texts(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

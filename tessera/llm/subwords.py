@@ -7,6 +7,8 @@ cut there, and the pattern runs once for each distinct cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import regex
 
@@ -64,3 +66,29 @@ class Ragged:
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[rows] - (ends - sizes), sizes)
         return self.values[at]
+
+
+class TextEncoder:
+    """Encodes texts with a function that encodes a list of cuts; it sees each distinct cut once.
+
+    Cuts are remembered from batch to batch, up to ``REMEMBERED`` of them.
+    """
+
+    REMEMBERED = 1 << 20
+
+    def __init__(self, encode_cuts: Callable[[list[str]], list[list[int]]]):
+        self.encode_cuts = encode_cuts
+        self.forget()
+
+    def forget(self) -> None:
+        self.cuts, self.ids, self.sizes = Cuts(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.cuts.all) > self.REMEMBERED:
+            self.forget()
+        found = [self.cuts.of(t) for t in texts]
+        new = self.encode_cuts(self.cuts.all[len(self.sizes):])
+        self.sizes = np.concatenate([self.sizes, np.array([len(i) for i in new], np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32)])
+        words = Ragged(self.ids, self.sizes)
+        return [words.pick(f) for f in found]

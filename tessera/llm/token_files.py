@@ -19,8 +19,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tessera.llm.subwords import Cuts, Ragged
+from tessera.llm.subwords import TextEncoder
 from tessera.llm.texts import read_documents, whole_text
 from tessera.session import scratch_path
 
@@ -31,8 +32,6 @@ END_ID = 0
 RECORD = ("part int, start long, doc_ids array<long>, sizes array<int>, "
           "blocks array<struct<n: int, planes: array<binary>>>")
 BLOCKS = pa.list_(pa.struct([("n", pa.int32()), ("planes", pa.list_(pa.binary()))]))
-#: Distinct word encodings that a worker remembers at most.
-REMEMBERED = 1 << 20
 
 
 def pack_block(ids: np.ndarray) -> dict:
@@ -49,33 +48,12 @@ def unpack_block(block: dict) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-class WordEncoder:
-    """Encodes texts by a tokenizer file; the tokenizer sees each distinct word once.
-
-    Words are remembered from batch to batch, up to ``REMEMBERED`` of them.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.cuts, self.known, self.sizes = Cuts(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.cuts.all) > REMEMBERED:
-            self.forget()
-        found = [self.cuts.of(t) for t in texts]
-        new = self.cuts.all[len(self.sizes):]
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.sizes = np.concatenate([self.sizes, np.array([len(i) for i in ids], np.int64)])
-            self.known = np.concatenate([self.known, np.fromiter((i for e in ids for i in e), np.uint32)])
-        words = Ragged(self.known, self.sizes)
-        return [words.pick(f) for f in found]
+def tokenizer_encoder(definition: str) -> TextEncoder:
+    """An encoder by a tokenizer definition (JSON); names of special tokens in a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return TextEncoder(lambda cuts: [e.ids for e in tokenizer.encode_batch_fast(cuts, add_special_tokens=False)])
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
@@ -85,7 +63,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_
     come first, repeated rows stay. An existing path is an error.
     """
     def records(batches):
-        encoder, start, part = WordEncoder(definition), 0, 0
+        encoder, start, part = tokenizer_encoder(definition), 0, 0
         doc_ids, found, size = [], [], 0
 
         def record():

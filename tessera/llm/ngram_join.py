@@ -56,7 +56,7 @@ def shingles(text: bytes, words: int, hashes: dict[bytes, int]) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int, members: bool) -> DataFrame:
-    """Each text's set (``set_id``, ``n``): with ``doc_id`` for members, else with the ``shingles`` themselves."""
+    """Each text's set (``set_id``): with ``doc_id`` and size ``n`` for members, else with the ``shingles`` themselves."""
     def run(batches):
         hashes = _WordHashes()
         for batch in batches:
@@ -64,17 +64,18 @@ def shingle_sets(docs: DataFrame, words: int, members: bool) -> DataFrame:
                 hashes.clear()
             sets = [shingles(t, words, hashes) for t in as_bytes(batch["text"])]
             ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            columns = {"set_id": pa.array(ids, pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64())}
             if members:
-                yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+                yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array(ids, pa.int64()),
+                                       "n": pa.array([len(s) for s in sets], pa.int64())})
             else:
                 ends = np.cumsum([0, *(len(s) for s in sets)])
                 flat = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-                yield pa.record_batch({**columns, "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+                yield pa.record_batch({"set_id": pa.array(ids, pa.int64()),
+                                       "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(run, ("doc_id long, " if members else "") + "set_id long, n long"
-                            + ("" if members else ", shingles array<long>"))
+    return texts.mapInArrow(run, ("doc_id long, " if members else "") + "set_id long, "
+                            + ("n long" if members else "shingles array<long>"))
 
 
 def prefix_length(percent: int):
@@ -82,14 +83,19 @@ def prefix_length(percent: int):
     return F.expr(f"n - CAST(ceil({percent} * n / 100.0) AS LONG) + 1")
 
 
-def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The n-grams that two or more sets have, of the sets that may have a similar one (``set_id``, ``n``, ``shingle``, ``spread``)."""
-    rows = sets.where("set_id IS NOT NULL").select("set_id", "n", F.explode("shingles").alias("shingle")).repartition("shingle")
+def shared_shingles(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The n-grams that two or more sets have, of the sets that may have a similar one.
+
+    Returns ``set_id``, ``shingle``, ``spread`` (rows that have the n-gram), ``n`` (size of
+    the set) and ``shared`` (how many of its n-grams another set has). The n-grams are
+    shuffled once: both sides of the join have the same columns and so read the same exchange.
+    """
+    rows = sets.where("set_id IS NOT NULL").select("set_id", F.explode("shingles").alias("shingle")).repartition("shingle")
     spread = (rows.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
                                           F.count("*").alias("spread")).where("low < high").select("shingle", "spread"))
     shared = written(rows.join(spread.hint("shuffle_hash"), "shingle").distinct(), "shared-shingles")
-    hopeful = (shared.groupBy("set_id", "n").agg(F.count("*").alias("shared"))
-               .where(F.col("n") - F.col("shared") < prefix_length(percent)).select("set_id", "shared"))
+    hopeful = (shared.groupBy("set_id").agg(F.count("*").alias("shared")).join(sizes, "set_id")
+               .where(F.col("n") - F.col("shared") < prefix_length(percent)))
     return written(shared.join(hopeful, "set_id"), "hopeful-sets")
 
 
@@ -185,8 +191,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     """
     members = written(shingle_sets(docs, words, members=True), "set-members")
     copies = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first"))
-    shared = shared_shingles(shingle_sets(docs, words, members=False), percent)
+        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("n").alias("n"))
+    shared = shared_shingles(shingle_sets(docs, words, members=False), copies.select("set_id", "n"), percent)
     found = written(similar_sets(shared, candidate_groups(shared, percent), copies.select("set_id", "copies"), percent),
                     "similar-sets")
     joined = connected_components(found.select("set_id", "lead"), "similar-texts").withColumnRenamed("node", "set_id")

@@ -93,10 +93,11 @@ def shared_shingles(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFram
     rows = sets.where("set_id IS NOT NULL").select("set_id", F.explode("shingles").alias("shingle")).repartition("shingle")
     spread = (rows.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
                                           F.count("*").alias("spread")).where("low < high").select("shingle", "spread"))
-    shared = written(rows.join(spread.hint("shuffle_hash"), "shingle").distinct(), "shared-shingles")
-    hopeful = (shared.groupBy("set_id").agg(F.count("*").alias("shared")).join(sizes, "set_id")
-               .where(F.col("n") - F.col("shared") < prefix_length(percent)))
-    return written(shared.join(hopeful, "set_id"), "hopeful-sets")
+    shared = rows.join(spread.hint("shuffle_hash"), "shingle").distinct()
+    found = (shared.groupBy("set_id").agg(F.collect_list(F.struct("shingle", "spread")).alias("found"))
+             .withColumn("shared", F.size("found").cast("long")).join(sizes, "set_id")
+             .where(F.col("n") - F.col("shared") < prefix_length(percent)))
+    return written(found.select("set_id", "n", "shared", F.inline("found")), "hopeful-sets")
 
 
 def candidate_groups(shared: DataFrame, percent: int) -> DataFrame:

@@ -136,11 +136,12 @@ def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 def same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The digests of ``pairs`` (``digest``, ``old``, ``new``) whose two texts really are equal.
 
-    Ids without a text, such as null, are equal by their digests alone.
+    Ids without a text, such as null, are equal by their digests alone. The texts are
+    joined by a shuffle at every size, as the number of copies has no bound.
     """
     bare = F.translate(whole_text(), BLANKS.decode(), "")
     ids = written(pairs.select("digest", F.explode(F.array("old", "new")).alias("doc_id")), "texts-to-compare")
-    texts = docs.select("doc_id", bare.alias("bare")).join(ids, "doc_id")
+    texts = docs.select("doc_id", bare.alias("bare")).join(ids.hint("merge"), "doc_id")
     differ = texts.groupBy("digest").agg((F.min("bare") != F.max("bare")).alias("differ")).where("differ")
     return pairs.select("digest").join(differ, "digest", "left_anti")
 

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.llm.texts import read_documents, spare_name
 
@@ -21,7 +22,7 @@ from tessera.llm.texts import read_documents, spare_name
 TEMPERATURE = 0.7
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(means: pd.Series) -> pd.Series:
     """Cumulative Poisson probabilities of 0, 1, 2, ... copies, up to where none is left."""
     def steps(mean: float) -> np.ndarray:

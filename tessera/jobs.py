@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import ast
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -38,7 +39,11 @@ def available_jobs() -> dict[str, Callable]:
     return found
 
 
-def _value(text: str):
+def _value(job: Callable, name: str, text: str):
+    """A parameter's value: text where the job wants text (``day=20260302``), else a Python literal."""
+    wanted = str(inspect.signature(job).parameters[name].annotation)
+    if "str" in wanted and "Sequence" not in wanted and "list" not in wanted:
+        return text
     try:
         return ast.literal_eval(text)
     except (ValueError, SyntaxError):
@@ -58,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     params = dict(kv.split("=", 1) for kv in args.set)
     spark = build_session(f"tessera-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.data, **{k: _value(v) for k, v in params.items()})
+    result = jobs[args.job](spark, args.data, **{k: _value(jobs[args.job], k, v) for k, v in params.items()})
     if args.output:
         result.write.mode("error").parquet(args.output)
     else:

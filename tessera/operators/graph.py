@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import glob_paths, path_exists, scratch_path
+from tessera.session import bind_state, glob_paths, path_exists, scratch_path
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -116,11 +116,13 @@ def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_pa
 
     The ranks of every round are written under ``state_path`` (a fresh
     folder by default); a rerun with the same path resumes after the last
-    round whose write completed.
+    round whose write completed, and fails if the edges or the damping differ.
     """
     spark = edges.sparkSession
     if state_path is None:
         state_path = scratch_path(spark, "pagerank")
+    else:
+        bind_state(edges, state_path, damping=damping)
     store = RoundStore(spark, state_path)
     done = [r for r in store.completed_rounds("ranks") if r <= rounds]
     if done and done[-1] == rounds:
@@ -151,6 +153,8 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     spark = edges.sparkSession
     if state_path is None:
         state_path = scratch_path(spark, "pagerank-stable")
+    else:
+        bind_state(edges, state_path, damping=damping, tolerance=tolerance)
     store = RoundStore(spark, state_path)
     weighted = _partitioned_by_source(store.save_static("edges", weighted_edges(edges)))
     done = store.last_done()
@@ -202,6 +206,8 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
     spark = edges.sparkSession
     if state_path is None:
         state_path = scratch_path(spark, "closure")
+    else:
+        bind_state(edges, state_path)
     store = RoundStore(spark, state_path)
     e = _partitioned_by_source(store.save_static("edges", distinct_edges(edges)))
     try:

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import dense_dot, sigmoid
-from tessera.session import path_exists
+from tessera.session import bind_state, glob_paths
 
 LOSSES = ("logistic", "hinge")
 
@@ -172,7 +172,7 @@ def gradient_sums(data: DataFrame, design: Design, loss: str, weights: Sequence[
 
 
 def _load_state(spark: SparkSession, state_path: str | None):
-    if not state_path or not path_exists(spark, state_path):
+    if not state_path or not glob_paths(spark, f"{state_path}/part-*"):
         return None
     return spark.read.parquet(state_path).orderBy(F.desc("t")).first()
 
@@ -199,6 +199,9 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
         w = np.zeros(design.width)
         b = 1.0 if intercept else None
         start, done = 1, False
+        if state_path:
+            bind_state(data, state_path, loss=loss, width=design.width, step=step, reg=reg, tol=tol,
+                       intercept=intercept, batch_fraction=batch_fraction, seed=seed)
         state = _load_state(spark, state_path)
         if state is not None:
             w = np.array(state["weights"], dtype=float)
@@ -210,6 +213,9 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
             batch = data if batch_fraction >= 1.0 else data.sample(False, batch_fraction, seed + t)
             g, gb, n = gradient_sums(batch, design, loss, w, b, partitions=partitions)
             if n == 0:
+                if batch is data:  # no rows at all: nothing to update
+                    t -= 1
+                    break
                 continue
             eta = step / math.sqrt(t)
             shrink = 1.0 - eta * reg

@@ -95,7 +95,7 @@ def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: st
     totals = per.groupBy(*by, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     before = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_neg").over(before), F.lit(0)))
-    pairs = F.col("pos") * (F.col("offset") + F.col("neg_below") + F.col("neg") * 0.5)
+    pairs = F.col("pos").cast("double") * (F.col("offset") + F.col("neg_below") + F.col("neg") * 0.5)
     joined = per.join(offsets.select(*by, "bucket", "offset"), [*by, "bucket"])
     agg = joined.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                                   F.sum(pairs).alias("_pairs")) if by else \
@@ -104,7 +104,7 @@ def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: st
     p, n = F.col("positives"), F.col("negatives")
     result = agg.select(*by, F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
                         F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
-                        F.when((p > 0) & (n > 0), F.col("_pairs") / (p * n)).alias("auc"))
+                        F.when((p > 0) & (n > 0), F.col("_pairs") / (p.cast("double") * n)).alias("auc"))
     # One row per group: small enough to hand back as a local table, so the
     # cached scores can be released now.
     rows, schema = result.collect(), result.schema
@@ -129,11 +129,11 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", bins: int =
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(before), F.lit(0)))
     agg = per.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"),
-                  F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("pairs"))
+                  F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("pairs"))
     p, n = F.col("p"), F.col("n")
     result = agg.select(F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
                         F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),
-                        F.when((p > 0) & (n > 0), F.col("pairs") / (p * n)).alias("auc_est"))
+                        F.when((p > 0) & (n > 0), F.col("pairs") / (p.cast("double") * n)).alias("auc_est"))
     rows, schema = result.collect(), result.schema
     s.unpersist()
     return spark.createDataFrame(rows, schema)

@@ -9,10 +9,12 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,6 +78,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def bind_state(data: DataFrame, path: str, **params) -> None:
+    """Tie the state kept in ``path`` to the data and parameters that it comes from.
+
+    The first run notes them; a later one with other rows or parameters fails instead of
+    going on from another table's state. The order of the rows doesn't matter.
+    """
+    spark = data.sparkSession
+    row = data.select(F.xxhash64(*data.columns).alias("h")).agg(
+        F.count("*"), F.coalesce(F.sum(F.col("h").cast("decimal(38,0)")), F.lit(0))).first()
+    found = json.dumps({"rows": row[0], "sum": str(row[1]), **params}, sort_keys=True)
+    note = f"{path.rstrip('/')}/_inputs"
+    if path_exists(spark, f"{note}/_SUCCESS"):
+        noted = spark.read.text(note).first()[0]
+        if noted != found:
+            raise ValueError(f"the state in {path} comes from other data or parameters: {noted}, not {found}")
+    else:
+        spark.createDataFrame([(found,)], "value string").coalesce(1).write.mode("overwrite").text(note)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

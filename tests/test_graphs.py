@@ -130,3 +130,20 @@ def test_closure_resumes_after_round_limit(spark):
     resumed = sorted(spark_rows(graph.transitive_closure(e, state_path=state)))
     assert resumed == sorted(spark_rows(graph.transitive_closure(e)))
     assert len(resumed) == 49
+
+
+def test_state_of_another_graph_is_refused(spark, tmp_path):
+    first = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    other = spark.createDataFrame([("x", "y")], "src string, dst string")
+    for name, run in (("ranks", graph.pagerank), ("paths", graph.transitive_closure)):
+        path = str(tmp_path / name)
+        rows = sorted(map(tuple, run(first, state_path=path).collect()))
+        assert sorted(map(tuple, run(first, state_path=path).collect())) == rows
+        with pytest.raises(ValueError, match="other data"):
+            run(other, state_path=path)
+
+
+def test_connected_components(spark):
+    chain = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7), (None, 5), (200, 200)]
+    rows = graph.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
+    assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.subwords import SPLIT, Ragged, TextEncoder
+from tessera.llm.subwords import Ragged, TextEncoder
 from tessera.llm.texts import read_documents, whole_text
 
 
@@ -56,22 +56,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def rank_encoder(ranks: dict[bytes, int]) -> TextEncoder:
-    known: dict[str, list[int]] = {}
-
-    def encode_cuts(cuts: list[str]) -> list[list[int]]:
-        if len(known) > TextEncoder.REMEMBERED:
-            known.clear()
-        found = []
-        for cut in cuts:
-            ids: list[int] = []
-            for word in SPLIT.findall(cut):
-                if word not in known:
-                    known[word] = merge_word(word.encode(), ranks)
-                ids += known[word]
-            found.append(ids)
-        return found
-
-    return TextEncoder(encode_cuts)
+    return TextEncoder(lambda words: [merge_word(w.encode(), ranks) for w in words])
 
 
 class Decoder:

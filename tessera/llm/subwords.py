@@ -69,19 +69,29 @@ class Ragged:
 
 
 class TextEncoder:
-    """Encodes texts with a function that encodes a list of cuts; it sees each distinct cut once.
+    """Encodes texts with a function that encodes a list of pieces; it sees each distinct piece once.
 
-    Cuts are remembered from batch to batch, up to ``REMEMBERED`` of them.
+    Cuts and pieces are remembered from batch to batch, up to ``REMEMBERED`` cuts.
     """
 
     REMEMBERED = 1 << 20
+    AT_ONCE = 4096
 
-    def __init__(self, encode_cuts: Callable[[list[str]], list[list[int]]]):
-        self.encode_cuts = encode_cuts
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]):
+        self.encode_pieces = encode_pieces
         self.forget()
 
     def forget(self) -> None:
         self.cuts, self.ids, self.sizes = Cuts(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.known: dict[str, list[int]] = {}
+
+    def encode_cuts(self, cuts: list[str]) -> list[list[int]]:
+        pieces = [SPLIT.findall(c) for c in cuts]
+        new = list({p for found in pieces for p in found if p not in self.known})
+        for start in range(0, len(new), self.AT_ONCE):
+            some = new[start:start + self.AT_ONCE]
+            self.known.update(zip(some, self.encode_pieces(some)))
+        return [self.known[found[0]] if len(found) == 1 else [i for p in found for i in self.known[p]] for found in pieces]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.cuts.all) > self.REMEMBERED:

@@ -53,7 +53,7 @@ def tokenizer_encoder(definition: str) -> TextEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda cuts: [e.ids for e in tokenizer.encode_batch_fast(cuts, add_special_tokens=False)])
+    return TextEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:

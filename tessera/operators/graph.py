@@ -10,9 +10,9 @@ on, so mass leaks and an acyclic graph ends up empty.
 Both iterative algorithms write their state to a folder every round (or every
 few rounds). Reading it back cuts the lineage, so plans stay small however
 many rounds run, and a stopped run resumes from the last completed round.
-Edges stay flat (one row per edge): a hub's out-links spread over many tasks,
-AQE splits skewed join partitions, and contributions are summed map-side
-before the shuffle by destination.
+Edges stay flat (one row per edge). PageRank cuts the out-links of a hub into
+pieces that lie in different partitions, sends the hub's rank to each piece, and
+sums contributions map-side before the shuffle by destination.
 """
 
 from __future__ import annotations
@@ -104,11 +104,46 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
-def _partitioned_by_source(weighted: DataFrame) -> DataFrame:
+def _partitioned_by_source(edges: DataFrame) -> DataFrame:
     """Edges hash-partitioned by source and cached: every round's join then
-    shuffles only the ranks (or newest paths), never the edge table."""
-    n = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return weighted.repartition(n, "src").persist()
+    shuffles only the newest paths, never the edge table."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, "src").persist()
+
+
+#: Out-links of one page that stay together in a partition.
+EDGES_PER_PIECE = 100_000
+
+
+class SpreadEdges:
+    """Weighted edges, cached in partitions by source and piece of its out-links.
+
+    Every round's join then shuffles only the ranks, and no task holds all
+    out-links of a hub. ``hubs`` lists the pages with several pieces; only their
+    rank rows are repeated, once a piece.
+    """
+
+    def __init__(self, weighted: DataFrame, per_piece: int = EDGES_PER_PIECE):
+        n = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = F.ceil(F.lit(1.0) / F.col("share") / per_piece)
+        self.edges = (weighted.withColumn("pieces", pieces)
+                      .withColumn("piece", F.pmod(F.xxhash64("dst"), "pieces"))
+                      .repartition(n, "src", "piece").persist())
+        self.hubs = (self.edges.where("pieces > 1")
+                     .groupBy(F.col("src").alias("node")).agg(F.first("pieces").alias("pieces")).persist())
+
+    def next_ranks(self, ranks: DataFrame, damping: float) -> DataFrame:
+        """``node, rank`` after one more round."""
+        last = F.coalesce(F.col("pieces"), F.lit(1)) - 1
+        pieces = F.explode(F.sequence(F.lit(0).cast("long"), last))
+        sent = ranks.join(self.hubs, "node", "left").select(F.col("node").alias("src"), "rank", pieces.alias("piece"))
+        carried = self.edges.join(sent, ["src", "piece"]).select(
+            "src", "dst", (F.col("rank") * F.col("share")).alias("contribution"))
+        return rank_update(carried, damping).select("node", "rank")
+
+    def release(self) -> None:
+        self.hubs.unpersist()
+        self.edges.unpersist()
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_path: str | None = None) -> DataFrame:
@@ -127,18 +162,18 @@ def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85, state_pa
     done = [r for r in store.completed_rounds("ranks") if r <= rounds]
     if done and done[-1] == rounds:
         return store.read_round("ranks", rounds)
-    weighted = _partitioned_by_source(store.save_static("edges", weighted_edges(edges)))
+    weighted = store.save_static("edges", weighted_edges(edges))
+    spread = SpreadEdges(weighted)
     try:
         if done:
             start, ranks = done[-1], store.read_round("ranks", done[-1])
         else:
             start, ranks = 0, store.write_round("ranks", 0, initial_ranks(weighted))
         for r in range(start + 1, rounds + 1):
-            new = rank_update(contributions(weighted, ranks), damping).select("node", "rank")
-            ranks = store.write_round("ranks", r, new)
+            ranks = store.write_round("ranks", r, spread.next_ranks(ranks, damping))
         return ranks
     finally:
-        weighted.unpersist()
+        spread.release()
 
 
 def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -156,10 +191,11 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     else:
         bind_state(edges, state_path, damping=damping, tolerance=tolerance)
     store = RoundStore(spark, state_path)
-    weighted = _partitioned_by_source(store.save_static("edges", weighted_edges(edges)))
     done = store.last_done()
     if done and done[1]:
         return store.read_round("ranks", done[0])
+    weighted = store.save_static("edges", weighted_edges(edges))
+    spread = SpreadEdges(weighted)
     start = done[0] if done else 0
     ranks = store.read_round("ranks", start) if done else store.write_round("ranks", 0, initial_ranks(weighted))
     if not done:
@@ -167,7 +203,7 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     ranks = ranks.persist()
     try:
         for r in range(start + 1, max_rounds + 1):
-            new = rank_update(contributions(weighted, ranks), damping).select("node", "rank").persist()
+            new = spread.next_ranks(ranks, damping).persist()
             cmp = (new.alias("n").join(ranks.alias("o"), F.col("n.node") == F.col("o.node"), "full_outer")
                    .agg(F.count_if(F.col("n.node").isNull() | F.col("o.node").isNull()).alias("changed_set"),
                         F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("moved"))
@@ -184,7 +220,7 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
                 return ranks
         raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
     finally:
-        weighted.unpersist()
+        spread.release()
 
 
 def extend_paths(edges: DataFrame, paths: DataFrame) -> DataFrame:

@@ -147,3 +147,20 @@ def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7), (None, 5), (200, 200)]
     rows = graph.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
+
+
+def test_out_links_of_a_hub_lie_in_several_partitions(spark):
+    pairs = [("hub", f"p{i}") for i in range(200)] + [(f"p{i}", "hub" if i % 3 else "p0") for i in range(200)]
+    weighted = graph.weighted_edges(_edges(spark, pairs))
+    whole, split = graph.SpreadEdges(weighted), graph.SpreadEdges(weighted, per_piece=20)
+    assert whole.hubs.count() == 0 and [tuple(r) for r in split.hubs.collect()] == [("hub", 10)]
+    tasks = split.edges.where("src = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 120
+    ranks = graph.initial_ranks(weighted)
+    a, b = ({r.node: r.rank for r in s.next_ranks(ranks, 0.85).collect()} for s in (whole, split))
+    assert a == pytest.approx(b, rel=1e-12) and len(a) == 201
+
+
+def test_contributions_of_a_page_sum_to_one(spark, sf001):
+    sums = G.rank_contributions_round(spark, sf001).groupBy("src").agg(F.sum("contribution").alias("s"))
+    assert sums.where("abs(s - 1) > 1e-9").count() == 0

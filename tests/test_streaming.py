@@ -52,7 +52,7 @@ def test_daily_readers_watermark(spark, odd):
     assert got == exp
     full = {r.event_day: (r.readers, r.reads) for r in L.daily_active_readers(spark, odd).collect()}
     assert all(v[0] <= full[k][0] and v[1] <= full[k][1] for k, v in got.items())
-    closed = {r.event_day: (r.readers, r.reads) for r in spark.read.parquet(os.path.join(out, "closed")).collect()}
+    closed = {r.event_day: (r.readers, r.reads) for r in S.closed_days(spark, out).collect()}
     assert closed and all(got[day] == value for day, value in closed.items())
     late = spark.read.parquet(os.path.join(out, "late")).count()
     assert late + sum(v[1] for v in got.values()) == L.events(spark, odd).count()
@@ -63,7 +63,7 @@ def test_score_profiles(spark, odd):
     got = S.stream_score_profiles(spark, odd, out, ck)
     raw = M.saved_model(spark, odd, M.RAW_MODEL)
     pts = C.all_snapshot_points(spark, odd)
-    exp = raw.transform(pts).selectExpr("snapshot", "id", "label", "round(score, 6) + 0.0 AS score", "prediction")
+    exp = raw.transform(pts).selectExpr("snapshot", "id", "label", "score", "prediction")
     assert_same_rows(spark_rows(got), spark_rows(exp))
     assert_same_rows(spark_rows(S.stream_score_profiles(spark, odd, out, ck)), spark_rows(got))
 
@@ -86,6 +86,21 @@ def test_profile_upsert_ignores_older_snapshot_arriving_later(spark, odd):
         assert len([f for f in os.listdir(table) if f.endswith(".parquet")]) == i + 1
     out, ck = _dirs()
     got = S.stream_profile_upsert(spark, data, out, ck, max_files_per_trigger=1)
-    batches = [d for d in os.listdir(os.path.join(out, "changes")) if d.startswith("batch=")]
-    assert len(batches) == len(months)
+    assert len(os.listdir(os.path.join(out, "versions"))) == len(months)
+    assert_same_rows(spark_rows(C.read_published(spark, out)), spark_rows(got))
     assert_same_rows(spark_rows(got), spark_rows(C.profile_latest_upsert(spark, odd)))
+
+
+def test_folders_that_arrive_late_or_out_of_order(spark, tmp_path):
+    """A first batch of only late lines, then a folder older than the newest: closed days stay right."""
+    table = str(tmp_path / "data" / "read_logs.parquet")
+    noon = 1772452800000  # 2 March 2026, 12:00 UTC
+    # Made-up log lines: (folder day, days after 2 March, user).
+    folders = [[("20260310", 0, "a")], [("20260309", 6, "b")], [("20260303", 0, "c"), ("20260302", 0, "d")]]
+    out, ck = _dirs()
+    for lines in folders:
+        rows = [(day, f"{user * 16}\t{'AB' * 8}\t{noon + after * 86_400_000}\tweb") for day, after, user in lines]
+        spark.createDataFrame(rows, "day string, line string").coalesce(1).write.mode("append").parquet(table)
+        got = S.stream_daily_readers_watermark(spark, str(tmp_path / "data"), out, ck).collect()
+    assert sorted((str(r.event_day), r.readers, r.reads) for r in got) == [("2026-03-02", 2, 2), ("2026-03-08", 1, 1)]
+    assert [(str(r.event_day), r.readers, r.reads) for r in S.closed_days(spark, out).collect()] == [("2026-03-02", 2, 2)]

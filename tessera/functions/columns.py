@@ -82,19 +82,10 @@ def balanced_sum(terms: Sequence[Column]) -> Column:
     return terms[0]
 
 
-# Widths up to this are unrolled into plain arithmetic, which Spark compiles;
-# wider vectors use higher-order array functions instead of huge expressions.
-UNROLL_LIMIT = 64
-
-
 def dense_dot(features: Column | str, weights: Sequence[float]) -> Column:
     """Dot product of an ``array<double>`` column with a constant weight vector."""
     x = _c(features)
-    w = [float(v) for v in weights]
-    if len(w) <= UNROLL_LIMIT:
-        return balanced_sum([x[i] * F.lit(wi) for i, wi in enumerate(w) if wi != 0.0])
-    w_arr = F.array(*[F.lit(v) for v in w])
-    return F.aggregate(F.zip_with(x, w_arr, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    return balanced_sum([x[i] * F.lit(float(w)) for i, w in enumerate(weights) if w != 0.0])
 
 
 def sparse_dot(indices: Column | str, values: Column | str, weights: Sequence[float]) -> Column:
@@ -108,19 +99,8 @@ def sparse_dot(indices: Column | str, values: Column | str, weights: Sequence[fl
 def standardize(features: Column | str, mean: Sequence[float], std: Sequence[float]) -> Column:
     """Element i becomes ``(x_i - mean_i) / std_i``, or 0.0 when ``std_i`` is 0.0."""
     x = _c(features)
-    if len(mean) <= UNROLL_LIMIT:
-        return F.array(*[
-            F.lit(0.0) if float(s) == 0.0 else (x[i] - F.lit(float(m))) / F.lit(float(s))
-            for i, (m, s) in enumerate(zip(mean, std))])
-    pairs = F.arrays_zip(F.array(*[F.lit(float(m)) for m in mean]).alias("m"),
-                         F.array(*[F.lit(float(s)) for s in std]).alias("s"))
-    return F.zip_with(x, pairs, lambda v, p: F.when(p["s"] == 0.0, F.lit(0.0))
-                      .otherwise((v - p["m"]) / p["s"]))
-
-
-def tidy(col: Column | str, digits: int = 6) -> Column:
-    """Round a computed double for reporting and clear negative zero."""
-    return F.round(_c(col), digits) + F.lit(0.0)
+    return F.array(*[F.lit(0.0) if float(s) == 0.0 else (x[i] - F.lit(float(m))) / F.lit(float(s))
+                     for i, (m, s) in enumerate(zip(mean, std))])
 
 
 def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -26,13 +26,19 @@ from tessera.streaming import jobs as streaming
 JOB_MODULES = (profiles, models, training, graphs, readlogs, current, libsvm, streaming)
 
 
+#: Functions of these modules that only prepare the input of jobs.
+INPUTS = {"all_snapshot_points", "doc_edges", "events", "held_out_scored", "link_lines", "page_edges", "points",
+          "read_logs", "registry", "saved_model", "snapshot_points", "snapshot_records", "standardized_points",
+          "stream_table", "usable_models", "valid_period_records"}
+
+
 def available_jobs() -> dict[str, Callable]:
     """Every public job function of ``(spark, data_dir, **params)``."""
     found: dict[str, Callable] = {}
     for module in JOB_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if callable(fn) and name[0] != "_" and name not in INPUTS and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
                 if code and code.co_varnames[:2] == ("spark", "data_dir"):
                     found[name] = fn

@@ -138,28 +138,19 @@ def _partial_gradients(design: Design, loss: str, weights: np.ndarray, intercept
     return run
 
 
-# Partial gradients are fetched straight to the driver while there are at most
-# this many of them (partitions x (width + 1)); beyond it Spark sums them first.
-DIRECT_PARTIALS_LIMIT = 200_000
-
-
 def gradient_sums(data: DataFrame, design: Design, loss: str, weights: Sequence[float],
-                  intercept: float | None, label: str = "label",
-                  partitions: int | None = None) -> tuple[np.ndarray, float, int]:
+                  intercept: float | None, label: str = "label") -> tuple[np.ndarray, float, int]:
     """``(sum of residual * x, sum of residual, rows)`` for the given weights.
 
     Each partition folds its rows into one partial gradient with NumPy over
-    Arrow buffers, giving at most width + 1 small rows per partition. When the
-    partition count is known and the partials are few, they are summed on the
-    driver (one stage); otherwise one small aggregation by feature index sums them.
+    Arrow buffers, giving at most width + 1 small rows per partition, which
+    one small aggregation by feature index sums.
     """
     w = np.asarray(weights, dtype=float)
     cols = [*design.columns(), F.col(label).cast("double").alias("label")]
     fn = _partial_gradients(design, loss, w, intercept)
     partials = data.select(*cols).mapInArrow(fn, "i int, g double, c long")
-    direct = partitions is not None and partitions * (design.width + 1) <= DIRECT_PARTIALS_LIMIT
-    if not direct:
-        partials = partials.groupBy("i").agg(F.sum("g").alias("g"), F.sum("c").alias("c"))
+    partials = partials.groupBy("i").agg(F.sum("g").alias("g"), F.sum("c").alias("c"))
     g = np.zeros(design.width)
     n, rs = 0, 0.0
     for row in partials.collect():
@@ -195,7 +186,6 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
     spark = points.sparkSession
     data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
     try:
-        partitions = data.rdd.getNumPartitions()
         w = np.zeros(design.width)
         b = 1.0 if intercept else None
         start, done = 1, False
@@ -211,7 +201,7 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
         while not done and t < iterations:
             t += 1
             batch = data if batch_fraction >= 1.0 else data.sample(False, batch_fraction, seed + t)
-            g, gb, n = gradient_sums(batch, design, loss, w, b, partitions=partitions)
+            g, gb, n = gradient_sums(batch, design, loss, w, b)
             if n == 0:
                 if batch is data:  # no rows at all: nothing to update
                     t -= 1
@@ -238,10 +228,9 @@ def summed_gradient_descent(points: DataFrame, design: Design, rounds: int = 5,
     """Rounds of ``w -= sum(x * y * (sigmoid(y * w.x) - 1))``: no averaging, step or stopping."""
     data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
     try:
-        partitions = data.rdd.getNumPartitions()
         w = np.zeros(design.width) if initial is None else np.array(initial, dtype=float)
         for _ in range(rounds):
-            g, _, _ = gradient_sums(data, design, "summed_logistic", w, None, partitions=partitions)
+            g, _, _ = gradient_sums(data, design, "summed_logistic", w, None)
             w = w - g
         return TrainResult(tuple(float(v) for v in w), 0.0, rounds)
     finally:

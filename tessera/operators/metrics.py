@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def confusion_counts(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """Rows per ``(prediction, label)``; empty cells are absent."""
     return (scored.groupBy(F.col(prediction).alias("prediction"), F.col(label).alias("label"))
@@ -58,26 +61,21 @@ def _range_cuts(values: DataFrame, col: str, buckets: int) -> list[float]:
     return sorted({float(v) for v in qs})
 
 
-def _bucket_of(col: str, cuts: list[float]):
-    """Index of the range holding ``col``: the number of cut points at or below it."""
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= F.col(col)))
-
+def _bucket_of(col: str, cuts: list[float]) -> Column:
+    """Index of the range holding ``col``: the number of cut points at or below it (missing: 0)."""
+    @F.pandas_udf("int")
+    def search(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, values, side="right").astype("int32"))
 
-# Distinct scores per range when the number of ranges is chosen automatically.
-SCORES_PER_RANGE = 200_000
-MAX_RANGES = 4096
+    return F.when(F.col(col).isNull(), 0).otherwise(search(col))
 
 
 def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: str = "label",
-                buckets: int | None = None) -> DataFrame:
+                buckets: int = 1000) -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked right, ties half.
 
     Returns ``by..., positives, negatives, auc`` (AUC NULL without both labels).
-    ``buckets`` is the number of score ranges ranked in parallel; by default
-    one per ``SCORES_PER_RANGE`` distinct scores.
+    ``buckets`` is the number of score ranges, which are ranked in parallel.
     """
     by = list(by)
     spark = scored.sparkSession
@@ -85,8 +83,6 @@ def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: st
     per = (scored.groupBy(*by, F.col(score).alias("s"))
            .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
                 F.count_if(F.col(label) == 0.0).alias("neg"))).persist()
-    if buckets is None:
-        buckets = min(MAX_RANGES, max(1, -(-per.count() // SCORES_PER_RANGE)))
     cuts = _range_cuts(per, "s", buckets)
     per = per.withColumn("bucket", _bucket_of("s", cuts))
     within = Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import stats
 from tessera.plans.models import STANDARDISED_MODEL, saved_model
 from tessera.plans.profiles import PROFILE_POINTS_CTE
@@ -39,11 +38,13 @@ def valid_period_records(spark: SparkSession, data_dir: str, period: str = "mont
 
 
 def latest_per_id(records: DataFrame) -> DataFrame:
-    """One row per id from its latest snapshot; ties go to the smallest ``(value, key)``."""
-    order = F.struct((-F.col("snapshot").cast("bigint")).alias("s"), F.col("value"), F.col("key"))
-    pick = F.min_by(F.struct("snapshot", "label", "features", "key", "value"), order)
-    return records.groupBy("id").agg(pick.alias("p")).select(
-        "id", "p.snapshot", "p.label", "p.features", "p.key", "p.value")
+    """One row per id from its latest snapshot; ties go to the smallest ``(value, key)``.
+
+    Only the raw record is shuffled; the winner is parsed again afterwards.
+    """
+    order = F.struct((-F.col("snapshot").cast("bigint")).alias("age"), "value", "key", "snapshot")
+    winners = records.groupBy("id").agg(F.min(order).alias("w")).select("w.key", "w.value", "w.snapshot")
+    return prof.classify_records(winners).select("id", "snapshot", "label", "features", "key", "value")
 
 
 def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def score_latest_profiles(spark: SparkSession, data_dir: str, output_path: str |
     model = saved_model(spark, data_dir, model_id).require_kind("logistic").check_width(PROFILE_WIDTH)
     current = profile_latest_upsert(spark, data_dir, "month")
     scored = model.transform(current).select(
-        "id", "snapshot", F.col("label").alias("reported_label"), tidy("score").alias("score"), "prediction")
+        "id", "snapshot", F.col("label").alias("reported_label"), "score", "prediction")
     output_path = output_path or scratch_path(spark, "profile-predictions")
     publish(scored, output_path, {"model_id": model_id, "saved_at": str(model.saved_at)})
     return read_published(spark, output_path)
@@ -114,8 +115,8 @@ def materialize_profile_points(spark: SparkSession, data_dir: str, points_path:
                                quarantine_path: str | None = None, snapshots: list[str] | None = None) -> DataFrame:
     """Parse every snapshot into a points table partitioned by snapshot, with a quarantine.
 
-    Writing overwrites only the partitions (snapshots) being written, so a
-    rerun of one snapshot replaces just its partition.
+    A rerun of a snapshot replaces its partition in both tables, also when it
+    has no rows for one of them any more; other snapshots stay as they are.
     """
     recs = read_table(spark, data_dir, "profile_records").select("key", "value", "period", "snapshot")
     if snapshots:
@@ -133,6 +134,18 @@ def materialize_profile_points(spark: SparkSession, data_dir: str, points_path:
          .select("snapshot", "period", "key", "value", "reason")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot").parquet(quarantine_path))
+        # The writes above leave the partitions alone for which they have no rows.
+        found = {r.snapshot: r for r in classified.groupBy("snapshot").agg(
+            F.count_if(F.col("reason").isNull()).alias("valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected")).collect()}
+        nothing = classified.where(F.lit(False))
+        for snapshot in {*found, *(snapshots or [])}:
+            row = found.get(snapshot)
+            for path, columns, rows in (
+                    (points_path, ["period", "id", "label", "features"], row.valid if row else 0),
+                    (quarantine_path, ["period", "key", "value", "reason"], row.rejected if row else 0)):
+                if not rows and path_exists(spark, f"{path}/snapshot={snapshot}"):
+                    nothing.select(*columns).write.mode("overwrite").parquet(f"{path}/snapshot={snapshot}")
     finally:
         classified.unpersist()
     # Partition values look numeric; the schema keeps the snapshot a string.
@@ -149,8 +162,7 @@ def all_snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, class and feature: row count, mean and sample variance."""
     s = stats.feature_summary(all_snapshot_points(spark, data_dir), by=["snapshot", "period", "label"])
-    return s.select("snapshot", "period", "label", "feature_idx", "n", tidy("mean").alias("mean"),
-                    tidy("variance").alias("variance"))
+    return s.select("snapshot", "period", "label", "feature_idx", "n", "mean", "variance")
 
 
 def daily_reads_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +199,7 @@ FEATURE_SUMMARY_BY_SNAPSHOT_SQL = f"""
 WITH {_ALL_POINTS},
 ex AS (SELECT snapshot, period, label, unnest(features) AS x, unnest(range(len(features))) AS i FROM pts)
 SELECT snapshot, period, label, i::INTEGER AS feature_idx, count(*) AS n,
-       round(avg(x), 6) + 0.0 AS mean, round(coalesce(var_samp(x), 0.0), 6) + 0.0 AS variance
+       avg(x) AS mean, coalesce(var_samp(x), 0.0) AS variance
 FROM ex GROUP BY ALL
 """
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import graph
 from tessera.sources import links
 from tessera.sources.tables import read_table
@@ -45,14 +44,14 @@ def rank_contributions_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each distinct edge carries in round one: ``1 / out_degree(src)``."""
     w = graph.weighted_edges(page_edges(spark, data_dir))
     c = graph.contributions(w, graph.initial_ranks(w))
-    return c.select("src", "dst", tidy("contribution").alias("contribution"))
+    return c.select("src", "dst", "contribution")
 
 
 def rank_update_round(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Ranks after one round from ranks of 1.0: ``node, received, rank``."""
     w = graph.weighted_edges(page_edges(spark, data_dir))
     u = graph.rank_update(graph.contributions(w, graph.initial_ranks(w)), damping)
-    return u.select("node", tidy("received").alias("received"), tidy("rank").alias("rank"))
+    return u.select("node", "received", "rank")
 
 
 def pagerank_link_lines(spark: SparkSession, data_dir: str, rounds: int = 10, damping: float = 0.85,
@@ -61,7 +60,7 @@ def pagerank_link_lines(spark: SparkSession, data_dir: str, rounds: int = 10, da
     ranks = graph.pagerank(page_edges(spark, data_dir), rounds, damping, state_path)
     if output_path:
         ranks.write.mode("error").parquet(output_path)
-    return ranks.select("node", tidy("rank").alias("rank"))
+    return ranks.select("node", "rank")
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str, damping: float = 0.85,
@@ -74,7 +73,7 @@ def pagerank_doc_links(spark: SparkSession, data_dir: str, rounds: int = 10, dam
                        state_path: str | None = None) -> DataFrame:
     """The same PageRank over the document-link table."""
     ranks = graph.pagerank(doc_edges(spark, data_dir), rounds, damping, state_path)
-    return ranks.select("node", tidy("rank").alias("rank"))
+    return ranks.select("node", "rank")
 
 
 def pagerank_top_pages(spark: SparkSession, data_dir: str, top: int = 20, rounds: int = 10) -> DataFrame:
@@ -84,8 +83,8 @@ def pagerank_top_pages(spark: SparkSession, data_dir: str, top: int = 20, rounds
     best = ranks.orderBy(F.desc("rank"), F.asc("node")).limit(top)
     # The window sees at most `top` rows.
     pos = F.row_number().over(Window.orderBy(F.desc("rank"), F.asc("node")))
-    return best.select(pos.cast("int").alias("position"), "node", tidy("rank").alias("rank"),
-                       tidy(F.col("rank") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"))
+    return best.select(pos.cast("int").alias("position"), "node", "rank",
+                       (F.col("rank") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"))
 
 
 def doc_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ SELECT src, list_sort(list(dst)) AS neighbors, count(*) AS out_degree FROM e GRO
 RANK_CONTRIBUTIONS_ROUND_SQL = f"""
 WITH {LINK_EDGES_CTE}, e AS (SELECT DISTINCT src, dst FROM le),
 d AS (SELECT src, count(*) AS deg FROM e GROUP BY src)
-SELECT e.src, e.dst, round(1.0 / d.deg, 6) + 0.0 AS contribution FROM e JOIN d USING (src)
+SELECT e.src, e.dst, 1.0 / d.deg AS contribution FROM e JOIN d USING (src)
 """
 
 
@@ -164,14 +163,14 @@ def pagerank_sql(edges_cte: str, edges_query: str, rounds: int, damping: float =
             f"r{i} AS (SELECT e.dst AS node, {1 - damping} + {damping} * sum(p.rank / d.deg) AS rank "
             f"FROM r{i - 1} p JOIN e ON e.src = p.node JOIN d ON d.src = p.node GROUP BY e.dst)")
     return "WITH " + ",\n".join(p.strip().rstrip(",") for p in parts if p.strip()) + \
-        f"\nSELECT node, round(rank, 6) + 0.0 AS rank FROM r{rounds}"
+        f"\nSELECT node, rank FROM r{rounds}"
 
 
 RANK_UPDATE_ROUND_SQL = f"""
 WITH {LINK_EDGES_CTE}, e AS (SELECT DISTINCT src, dst FROM le),
 d AS (SELECT src, count(*) AS deg FROM e GROUP BY src)
-SELECT e.dst AS node, round(sum(1.0 / d.deg), 6) + 0.0 AS received,
-       round(0.15 + 0.85 * sum(1.0 / d.deg), 6) + 0.0 AS rank
+SELECT e.dst AS node, sum(1.0 / d.deg) AS received,
+       0.15 + 0.85 * sum(1.0 / d.deg) AS rank
 FROM e JOIN d USING (src) GROUP BY e.dst
 """
 
@@ -217,7 +216,7 @@ SELECT src AS src_doc, dst AS dst_doc, min(length)::INTEGER AS length FROM u GRO
 """
 
 PAGERANK_TOP_PAGES_SQL = PAGERANK_LINK_LINES_SQL.replace(
-    "SELECT node, round(rank, 6) + 0.0 AS rank FROM r10",
+    "SELECT node, rank FROM r10",
     "SELECT (row_number() OVER (ORDER BY rank DESC, node ASC))::INTEGER AS position, node, "
-    "round(rank, 6) + 0.0 AS rank, round(rank / sum(rank) OVER (), 6) + 0.0 AS share "
+    "rank, rank / sum(rank) OVER () AS share "
     "FROM r10 ORDER BY rank DESC, node ASC LIMIT 20")

@@ -11,11 +11,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import linear, metrics, stats
 from tessera.operators import split as splits
 from tessera.plans.models import saved_model
 from tessera.plans.profiles import DEFAULT_SNAPSHOT, snapshot_points
+from tessera.plans.training import require_converged
 from tessera.session import scratch_path
 from tessera.sources import libsvm as ls
 from tessera.sources.models import LinearModel, load_model
@@ -38,8 +38,7 @@ def libsvm_points(spark: SparkSession, data_dir: str, quarantine_path: str | Non
 def libsvm_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label and feature: count, mean, sample variance, non-zeros (absent entries are 0.0)."""
     s = stats.sparse_feature_summary(points(spark, data_dir), ls.LIBSVM_WIDTH)
-    return s.select("label", "feature_idx", "n", tidy("mean").alias("mean"), tidy("variance").alias("variance"),
-                    "nonzero")
+    return s.select("label", "feature_idx", "n", "mean", "variance", "nonzero")
 
 
 def _sides(spark, data_dir):
@@ -56,7 +55,7 @@ def libsvm_logistic_weights(spark: SparkSession, data_dir: str, iterations: int
 
 def _precision(scored: DataFrame) -> DataFrame:
     c = metrics.binary_counts(scored)
-    return c.select(F.col("rows").alias("n_test"), tidy(metrics.accuracy_col()).alias("precision"))
+    return c.select(F.col("rows").alias("n_test"), metrics.accuracy_col().alias("precision"))
 
 
 def libsvm_logistic_round_trip(spark: SparkSession, data_dir: str, iterations: int = 1000,
@@ -82,13 +81,15 @@ def libsvm_evaluate_saved_logistic(spark: SparkSession, data_dir: str, model_id:
     return _precision(scored).select(F.lit(model_id).alias("model_id"), "n_test", "precision")
 
 
-def libsvm_classifier_converged(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
+def libsvm_classifier_converged(spark: SparkSession, data_dir: str, reg: float = 0.01,
+                                max_iter: int = 1000) -> DataFrame:
     """Converged L2 logistic regression with intercept on sparse vectors; test-side scores."""
     sides = _sides(spark, data_dir)
     train = ls.write_sparse_vectors(sides.where(F.col("side") == "train"),
                                     scratch_path(spark, "libsvm-train"), ls.LIBSVM_WIDTH, ["label"])
     m = LogisticRegression(regParam=reg, elasticNetParam=0.0, fitIntercept=True, standardization=True,
-                           maxIter=200, tol=1e-9).fit(train)
+                           maxIter=max_iter, tol=1e-9).fit(train)
+    require_converged(m.summary.totalIterations, max_iter)
     model = LinearModel("logistic", tuple(m.coefficients.toArray().tolist()), float(m.intercept), 0.5)
     out = model.transform(sides.where(F.col("side") == "test"), sparse=True)
     return out.select("id", "label", "score", "prediction")
@@ -136,8 +137,8 @@ st AS (SELECT label, i, sum(v) AS s1, sum(v * v) AS s2, count(*) FILTER (WHERE v
 grid AS (SELECT label, n, unnest(range(1000)) AS i FROM cnt),
 dense AS (SELECT g.label, g.i, g.n, coalesce(st.s1, 0) AS s1, coalesce(st.s2, 0) AS s2, coalesce(st.nz, 0) AS nz
           FROM grid g LEFT JOIN st ON st.label = g.label AND st.i = g.i)
-SELECT label, i::INTEGER AS feature_idx, n, round(s1 / n, 6) + 0.0 AS mean,
-       round(CASE WHEN n > 1 THEN greatest(0.0, (s2 - s1 * s1 / n) / (n - 1)) ELSE 0.0 END, 6) + 0.0 AS variance,
+SELECT label, i::INTEGER AS feature_idx, n, s1 / n AS mean,
+       CASE WHEN n > 1 THEN greatest(0.0, (s2 - s1 * s1 / n) / (n - 1)) ELSE 0.0 END AS variance,
        nz::BIGINT AS nonzero
 FROM dense
 """
@@ -153,8 +154,8 @@ sc AS (SELECT te.label,
               coalesce(m.threshold, 0.5) AS t
        FROM te CROSS JOIN m)
 SELECT 'lr-libsvm' AS model_id, count(*) AS n_test,
-       CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE
-            (CASE WHEN 1 / (1 + exp(-coalesce(margin, 0.0))) > t THEN 1.0 ELSE 0.0 END) = label) / count(*), 6) + 0.0
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE
+            (CASE WHEN 1 / (1 + exp(-coalesce(margin, 0.0))) > t THEN 1.0 ELSE 0.0 END) = label) / count(*)
        END AS precision
 FROM sc
 """

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import linear, metrics
 from tessera.operators import split as splits
 from tessera.plans.profiles import DEFAULT_SNAPSHOT, PROFILE_POINTS_CTE, SPLIT_SIDE_EXPR, snapshot_points
@@ -30,6 +29,9 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_id: str) -> mdl.LinearModel:
+    """The registry's latest save of ``model_id``, or the model in a folder when it is a path."""
+    if "/" in model_id:
+        return mdl.load_model(spark, model_id)
     return mdl.registry_model(registry(spark, data_dir), model_id)
 
 
@@ -76,8 +78,7 @@ def predict_logistic(spark: SparkSession, data_dir: str, model_id: str = STANDAR
     """Margin, probability and thresholded prediction of a saved logistic model."""
     model = saved_model(spark, data_dir, model_id).require_kind("logistic")
     s = _scored_snapshot(spark, data_dir, model, snapshot)
-    return s.select("id", "label", tidy("margin").alias("margin"), tidy("score").alias("score"),
-                    "prediction")
+    return s.select("id", "label", "margin", "score", "prediction")
 
 
 def predict_svm(spark: SparkSession, data_dir: str, model_id: str = WEEKLY_SVM,
@@ -85,7 +86,7 @@ def predict_svm(spark: SparkSession, data_dir: str, model_id: str = WEEKLY_SVM,
     """Margin and thresholded prediction of a saved linear SVM."""
     model = saved_model(spark, data_dir, model_id).require_kind("svm")
     s = _scored_snapshot(spark, data_dir, model, snapshot)
-    return s.select("id", "label", tidy("margin").alias("margin"), "prediction")
+    return s.select("id", "label", "margin", "prediction")
 
 
 def held_out_scored(spark: SparkSession, data_dir: str, model_id: str = RAW_MODEL,
@@ -98,7 +99,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rows, correct, accuracy`` of the raw monthly model on held-out rows."""
     c = metrics.binary_counts(held_out_scored(spark, data_dir))
     return c.select("rows", (F.col("tp") + F.col("tn")).alias("correct"),
-                    tidy(metrics.accuracy_col()).alias("accuracy"))
+                    metrics.accuracy_col().alias("accuracy"))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,26 +109,26 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of the hard 0/1 predictions: the mean of TPR and TNR."""
     c = metrics.binary_counts(held_out_scored(spark, data_dir))
-    return c.select(tidy(metrics.hard_auc_col()).alias("auc"))
+    return c.select(metrics.hard_auc_col().alias("auc"))
 
 
 def roc_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ranking ROC area of the held-out probabilities, ties counting half."""
     a = metrics.ranking_auc(held_out_scored(spark, data_dir), "score")
-    return a.select("positives", "negatives", tidy("auc").alias("auc"))
+    return a.select("positives", "negatives", "auc")
 
 
 def approx_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """ROC area of the held-out probabilities over at most ``bins`` score ranges."""
     a = metrics.binned_auc(held_out_scored(spark, data_dir), "score", bins=bins)
-    return a.select("positives", "negatives", tidy("auc_est").alias("auc_est"))
+    return a.select("positives", "negatives", "auc_est")
 
 
 def micro_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision pooled over both classes (equal to accuracy) and of class 1 alone."""
     c = metrics.binary_counts(held_out_scored(spark, data_dir))
-    return c.select(tidy(metrics.accuracy_col()).alias("precision"),
-                    tidy(F.when(F.col("rows") > 0, metrics.positive_precision_col())).alias("positive_precision"))
+    return c.select(metrics.accuracy_col().alias("precision"),
+                    F.when(F.col("rows") > 0, metrics.positive_precision_col()).alias("positive_precision"))
 
 
 def evaluate_saved_model_profiles(spark: SparkSession, data_dir: str, model_id: str = RAW_MODEL,
@@ -136,15 +137,16 @@ def evaluate_saved_model_profiles(spark: SparkSession, data_dir: str, model_id:
     model = saved_model(spark, data_dir, model_id).check_width(PROFILE_WIDTH)
     s = _scored_snapshot(spark, data_dir, model, snapshot, "test", default_threshold=True)
     c = metrics.binary_counts(s)
-    acc = tidy(metrics.accuracy_col())
+    acc = metrics.accuracy_col()
     return c.select(F.lit(model_id).alias("model_id"), "tp", "tn", "fp", "fn",
-                    acc.alias("accuracy"), tidy(metrics.hard_auc_col()).alias("auc"),
+                    acc.alias("accuracy"), metrics.hard_auc_col().alias("auc"),
                     acc.alias("precision"))
 
 
-def evaluate_saved_svm_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_svm_profiles(spark: SparkSession, data_dir: str, model_id: str = WEEKLY_SVM,
+                                snapshot: str = WEEKLY_SNAPSHOT) -> DataFrame:
     """The weekly SVM evaluated on the held-out rows of the last weekly snapshot."""
-    return evaluate_saved_model_profiles(spark, data_dir, WEEKLY_SVM, WEEKLY_SNAPSHOT)
+    return evaluate_saved_model_profiles(spark, data_dir, model_id, snapshot)
 
 
 def usable_models(spark: SparkSession, data_dir: str, width: int = PROFILE_WIDTH) -> list[mdl.LinearModel]:
@@ -178,8 +180,8 @@ def compare_saved_models(spark: SparkSession, data_dir: str, snapshot: str = DEF
         counts = metrics.binary_counts(long, by=["model_id", "kind"])
         aucs = metrics.ranking_auc(long, "margin", by=["model_id"])
         results.append(counts.join(aucs, "model_id", "left").select(
-            "model_id", "kind", "rows", tidy(metrics.accuracy_col()).alias("accuracy"),
-            tidy(metrics.hard_auc_col()).alias("auc_hard"), tidy("auc").alias("auc_margin")))
+            "model_id", "kind", "rows", metrics.accuracy_col().alias("accuracy"),
+            metrics.hard_auc_col().alias("auc_hard"), F.col("auc").alias("auc_margin")))
     if not results:
         return spark.createDataFrame([], "model_id string, kind string, rows bigint, accuracy double, "
                                          "auc_hard double, auc_margin double")
@@ -197,7 +199,7 @@ def logistic_gradient(spark: SparkSession, data_dir: str, snapshot: str = DEFAUL
     """Summed logistic gradient of a saved raw-feature model over a snapshot's points."""
     model = saved_model(spark, data_dir, model_id).check_width(PROFILE_WIDTH)
     g = linear.gradient_table(snapshot_points(spark, data_dir, snapshot), PROFILE_WIDTH, model.weights)
-    return g.select("feature_idx", tidy("gradient").alias("gradient"), "rows")
+    return g.select("feature_idx", "gradient", "rows")
 
 
 def write_profile_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -277,12 +279,12 @@ sc AS (
 
 PREDICT_LOGISTIC_SQL = f"""
 WITH {_scored_cte(STANDARDISED_MODEL, DEFAULT_SNAPSHOT, False)}
-SELECT id, label, round(margin, 6) + 0.0 AS margin, round(score, 6) + 0.0 AS score, prediction FROM sc
+SELECT id, label, margin, score, prediction FROM sc
 """
 
 PREDICT_SVM_SQL = f"""
 WITH {_scored_cte(WEEKLY_SVM, WEEKLY_SNAPSHOT, False)}
-SELECT id, label, round(margin, 6) + 0.0 AS margin, prediction FROM sc
+SELECT id, label, margin, prediction FROM sc
 """
 
 _HELD_OUT = _scored_cte(RAW_MODEL, DEFAULT_SNAPSHOT, True)
@@ -297,7 +299,7 @@ counts AS (SELECT count(*) AS rows,
 
 ACCURACY_SQL = f"""
 WITH {_HELD_OUT}, {_COUNTS}
-SELECT rows, tp + tn AS correct, CASE WHEN rows > 0 THEN round((tp + tn) / rows, 6) + 0.0 END AS accuracy
+SELECT rows, tp + tn AS correct, CASE WHEN rows > 0 THEN (tp + tn) / rows END AS accuracy
 FROM counts
 """
 
@@ -309,7 +311,7 @@ SELECT prediction, label, count(*) AS n FROM sc GROUP BY ALL
 ROC_AUC_HARD_SQL = f"""
 WITH {_HELD_OUT}, {_COUNTS}
 SELECT CASE WHEN tp + fn > 0 AND tn + fp > 0
-            THEN round((tp / (tp + fn) + tn / (tn + fp)) / 2, 6) + 0.0 END AS auc FROM counts
+            THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc FROM counts
 """
 
 ROC_AUC_SCORES_SQL = f"""
@@ -320,14 +322,14 @@ cum AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED
           AS below FROM per)
 SELECT coalesce(sum(pos), 0)::BIGINT AS positives, coalesce(sum(neg), 0)::BIGINT AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
-            THEN round(sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)), 6) + 0.0 END AS auc
+            THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
 FROM cum
 """
 
 MICRO_PRECISION_SQL = f"""
 WITH {_HELD_OUT}, {_COUNTS}
-SELECT CASE WHEN rows > 0 THEN round((tp + tn) / rows, 6) + 0.0 END AS precision,
-       CASE WHEN rows > 0 AND tp + fp > 0 THEN round(tp / (tp + fp), 6) + 0.0 END AS positive_precision
+SELECT CASE WHEN rows > 0 THEN (tp + tn) / rows END AS precision,
+       CASE WHEN rows > 0 AND tp + fp > 0 THEN tp / (tp + fp) END AS positive_precision
 FROM counts
 """
 
@@ -336,10 +338,10 @@ def _evaluate_sql(model_id: str, snapshot: str) -> str:
     return f"""
 WITH {_scored_cte(model_id, snapshot, True, default_threshold=True)}, {_COUNTS}
 SELECT '{model_id}' AS model_id, tp, tn, fp, fn,
-       CASE WHEN rows > 0 THEN round((tp + tn) / rows, 6) + 0.0 END AS accuracy,
+       CASE WHEN rows > 0 THEN (tp + tn) / rows END AS accuracy,
        CASE WHEN tp + fn > 0 AND tn + fp > 0
-            THEN round((tp / (tp + fn) + tn / (tn + fp)) / 2, 6) + 0.0 END AS auc,
-       CASE WHEN rows > 0 THEN round((tp + tn) / rows, 6) + 0.0 END AS precision
+            THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc,
+       CASE WHEN rows > 0 THEN (tp + tn) / rows END AS precision
 FROM counts
 """
 
@@ -354,7 +356,7 @@ g AS (SELECT label * 2 - 1 AS y, features,
       FROM pts CROSS JOIN m),
 ex AS (SELECT unnest(range(25)) AS i, unnest(list_transform(features, lambda x: x * y * (1.0 / (1.0 + exp(-y * wx)) - 1.0))) AS term
        FROM g)
-SELECT r.i::INTEGER AS feature_idx, round(coalesce(sum(term), 0.0), 6) + 0.0 AS gradient,
+SELECT r.i::INTEGER AS feature_idx, coalesce(sum(term), 0.0) AS gradient,
        (SELECT count(*) FROM pts) AS rows
 FROM range(25) r(i) LEFT JOIN ex ON ex.i = r.i GROUP BY r.i
 """

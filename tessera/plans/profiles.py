@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import split as splits
 from tessera.operators import stats
 from tessera.sources import profiles as prof
@@ -83,8 +82,7 @@ def profile_class_statistics(spark: SparkSession, data_dir: str,
     sample variance and non-zero count.
     """
     s = stats.feature_summary(snapshot_points(spark, data_dir, snapshot))
-    return s.select("label", "feature_idx", "n", tidy("mean").alias("mean"),
-                    tidy("variance").alias("variance"), "nonzero")
+    return s.select("label", "feature_idx", "n", "mean", "variance", "nonzero")
 
 
 def profile_class_counts(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
@@ -111,7 +109,7 @@ def class_features(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_S
 def scaler_fit(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Per feature: mean, sample standard deviation (0.0 when constant) and row count."""
     t = stats.scaler_table(snapshot_points(spark, data_dir, snapshot))
-    return t.select("feature_idx", tidy("mean").alias("mean"), tidy("std").alias("std"), "n")
+    return t.select("feature_idx", "mean", "std", "n")
 
 
 def standardized_points(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
@@ -208,8 +206,8 @@ PROFILE_CLASS_STATISTICS_SQL = f"""
 WITH {PROFILE_POINTS_CTE},
 ex AS (SELECT label, unnest(features) AS x, unnest(range(len(features))) AS i FROM pts)
 SELECT label, i::INTEGER AS feature_idx, count(*) AS n,
-       round(avg(x), 6) + 0.0 AS mean,
-       round(coalesce(var_samp(x), 0.0), 6) + 0.0 AS variance,
+       avg(x) AS mean,
+       coalesce(var_samp(x), 0.0) AS variance,
        count(*) FILTER (WHERE x <> 0) AS nonzero
 FROM ex GROUP BY label, i
 """
@@ -232,8 +230,8 @@ CLASS_FEATURES_SQL = f"WITH {PROFILE_POINTS_CTE} SELECT id, features FROM pts WH
 SCALER_FIT_SQL = f"""
 WITH {PROFILE_POINTS_CTE},
 ex AS (SELECT unnest(features) AS x, unnest(range(len(features))) AS i FROM pts)
-SELECT i::INTEGER AS feature_idx, round(avg(x), 6) + 0.0 AS mean,
-       round(coalesce(stddev_samp(x), 0.0), 6) + 0.0 AS std, count(*) AS n
+SELECT i::INTEGER AS feature_idx, avg(x) AS mean,
+       coalesce(stddev_samp(x), 0.0) AS std, count(*) AS n
 FROM ex GROUP BY i
 """
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy, trim_space
+from tessera.functions.columns import trim_space
 from tessera.sources import readlogs as rl
 from tessera.sources.tables import RAW_TEXT_TABLES, read_table
 
@@ -81,11 +81,10 @@ def _top(counts: DataFrame, key: str, value: str, top: int, rank_name: str) -> D
 
 def top_readers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The users with the most read events, with their share of all events."""
-    ev = events(spark, data_dir)
-    total = ev.count()
-    per_user = ev.groupBy("user_id").agg(F.count("*").alias("reads"))
+    per_user = events(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("reads"))
+    total = per_user.agg(F.sum("reads")).scalar()  # Spark reuses the shuffle of per_user
     best = _top(per_user, "user_id", "reads", top, "rank")
-    return best.select("rank", "user_id", "reads", tidy(F.col("reads") / F.lit(total)).alias("share"))
+    return best.select("rank", "user_id", "reads", (F.col("reads") / total).alias("share"))
 
 
 def doc_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("events")))
     # One row per distinct lag: a handful of rows, so one unpartitioned window is bounded.
     total = F.sum("events").over(Window.partitionBy())
-    return lags.select("lag_days", "events", tidy(F.col("events") / total).alias("share"))
+    return lags.select("lag_days", "events", (F.col("events") / total).alias("share"))
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +163,7 @@ TOP_READERS_SQL = f"""
 WITH {EVENTS_CTE},
 u AS (SELECT user_id, count(*) AS reads FROM ev GROUP BY user_id)
 SELECT (row_number() OVER (ORDER BY reads DESC, user_id))::INTEGER AS rank, user_id, reads,
-       round(reads / (SELECT count(*) FROM ev), 6) + 0.0 AS share
+       reads / (SELECT count(*) FROM ev) AS share
 FROM u ORDER BY reads DESC, user_id LIMIT 10
 """
 
@@ -178,7 +177,7 @@ FROM ev GROUP BY doc_id
 LATE_ARRIVALS_SQL = f"""
 WITH {EVENTS_CTE},
 l AS (SELECT (folder_day - event_day)::INTEGER AS lag_days, count(*) AS events FROM ev GROUP BY ALL)
-SELECT lag_days, events, round(events / sum(events) OVER (), 6) + 0.0 AS share FROM l
+SELECT lag_days, events, events / sum(events) OVER () AS share FROM l
 """
 
 RECORD_COUNT_SQL = """

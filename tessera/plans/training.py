@@ -15,12 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import tidy
 from tessera.operators import linear, metrics, stats
 from tessera.operators import split as splits
 from tessera.plans.models import WEEKLY_SNAPSHOT
 from tessera.plans.profiles import DEFAULT_SNAPSHOT, snapshot_points, snapshot_records
-from tessera.session import scratch_path
+from tessera.session import path_exists, scratch_path
 from tessera.sources import profiles as prof
 from tessera.sources.models import LinearModel
 from tessera.sources.profiles import PROFILE_WIDTH
@@ -76,10 +75,10 @@ def train_svm(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSH
 
 
 def train_logistic_summed(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
-                          rounds: int = 5) -> DataFrame:
-    """Rounds of subtracting the summed, unaveraged logistic gradient, from zero weights."""
+                          rounds: int = 5, initial: list[float] | None = None) -> DataFrame:
+    """Rounds of subtracting the summed, unaveraged logistic gradient, from ``initial`` (else zero) weights."""
     pts, _ = _standardised_sides(spark, data_dir, snapshot)
-    r = linear.summed_gradient_descent(pts, DENSE, rounds)
+    r = linear.summed_gradient_descent(pts, DENSE, rounds, initial)
     return spark.createDataFrame([(list(r.weights),)], "weights array<double>")
 
 
@@ -97,6 +96,18 @@ def train_logistic_minibatch(spark: SparkSession, data_dir: str, snapshot: str =
                     metrics.accuracy_col().alias("test_accuracy"))
 
 
+def _require_new(spark: SparkSession, path: str | None) -> None:
+    """Fail before a long training run when its model could not be saved."""
+    if path and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already; models are saved to new folders")
+
+
+def _write_quarantine(records: DataFrame, path: str, resumable: bool, mask_first: bool = False) -> None:
+    """Write the rejected records once; a resumed run keeps what a stopped one completed."""
+    if not (resumable and path_exists(records.sparkSession, f"{path}/_SUCCESS")):
+        prof.profile_quarantine(records, mask_first=mask_first).write.mode("error").parquet(path)
+
+
 def train_evaluate_profile_logistic(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
                                     iterations: int = 1000, step: float = 1.0, tol: float = 1e-3,
                                     model_path: str | None = None, quarantine_path: str | None = None,
@@ -105,9 +116,9 @@ def train_evaluate_profile_logistic(spark: SparkSession, data_dir: str, snapshot
 
     Returns one row: ``tp, tn, fp, fn, accuracy, auc`` (hard), ``weights``.
     """
-    if quarantine_path:
-        (prof.profile_quarantine(snapshot_records(spark, data_dir, snapshot), mask_first=True)
-         .write.mode("error").parquet(quarantine_path))
+    _require_new(spark, model_path)
+    _write_quarantine(snapshot_records(spark, data_dir, snapshot),
+                      quarantine_path or scratch_path(spark, "train-evaluate-quarantine"), bool(state_path), True)
     pts, scaler = _standardised_sides(spark, data_dir, snapshot, mask_first=True)
     state_path = state_path or scratch_path(spark, "train-evaluate-state")
     r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "logistic", iterations,
@@ -117,8 +128,8 @@ def train_evaluate_profile_logistic(spark: SparkSession, data_dir: str, snapshot
     # The training rows are already standardised; score them with the bare weights.
     bare = LinearModel("logistic", r.weights, 0.0, 0.5)
     c = metrics.binary_counts(bare.transform(pts.where(F.col("side") == "test")))
-    return c.select("tp", "tn", "fp", "fn", tidy(metrics.accuracy_col()).alias("accuracy"),
-                    tidy(metrics.hard_auc_col()).alias("auc"),
+    return c.select("tp", "tn", "fp", "fn", metrics.accuracy_col().alias("accuracy"),
+                    metrics.hard_auc_col().alias("auc"),
                     F.array(*[F.lit(float(w)) for w in r.weights]).alias("weights"))
 
 
@@ -127,9 +138,9 @@ def train_save_profile_svm(spark: SparkSession, data_dir: str, snapshot: str = W
                            model_path: str | None = None, quarantine_path: str | None = None,
                            state_path: str | None = None) -> DataFrame:
     """Train a linear SVM on all unscaled points of a weekly snapshot and save it (threshold 0.0)."""
-    if quarantine_path:
-        (prof.profile_quarantine(snapshot_records(spark, data_dir, snapshot))
-         .write.mode("error").parquet(quarantine_path))
+    _require_new(spark, model_path)
+    _write_quarantine(snapshot_records(spark, data_dir, snapshot),
+                      quarantine_path or scratch_path(spark, "train-svm-quarantine"), bool(state_path))
     pts = snapshot_points(spark, data_dir, snapshot)
     state_path = state_path or scratch_path(spark, "train-svm-state")
     r = linear.gradient_descent(pts, DENSE, "hinge", iterations, step, reg, tol, state_path=state_path)
@@ -142,19 +153,27 @@ def train_save_profile_svm(spark: SparkSession, data_dir: str, snapshot: str = W
 # Converged, regularised classifiers (Spark ML solvers).
 
 
-def fit_logistic_converged(train: DataFrame, reg: float = 0.001, max_iter: int = 200) -> LinearModel:
+def require_converged(iterations: int, limit: int) -> None:
+    """Fail when a solver stopped at its iteration limit instead of by its tolerance."""
+    if iterations >= limit:
+        raise RuntimeError(f"the fit did not converge within {limit} iterations")
+
+
+def fit_logistic_converged(train: DataFrame, reg: float = 0.001, max_iter: int = 1000) -> LinearModel:
     """L2-penalised logistic regression with intercept, fitted to convergence (L-BFGS)."""
     data = train.select(array_to_vector("features").alias("fv"), F.col("label").cast("double"))
     m = LogisticRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=0.0,
                            fitIntercept=True, standardization=True, maxIter=max_iter, tol=1e-9).fit(data)
+    require_converged(m.summary.totalIterations, max_iter)
     return LinearModel("logistic", tuple(m.coefficients.toArray().tolist()), float(m.intercept), 0.5)
 
 
-def fit_svm_converged(train: DataFrame, reg: float = 0.001, max_iter: int = 200) -> LinearModel:
+def fit_svm_converged(train: DataFrame, reg: float = 0.001, max_iter: int = 1000) -> LinearModel:
     """L2-penalised linear SVM with intercept, fitted to convergence (OWL-QN)."""
     data = train.select(array_to_vector("features").alias("fv"), F.col("label").cast("double"))
     m = LinearSVC(featuresCol="fv", labelCol="label", regParam=reg, fitIntercept=True,
                   standardization=True, maxIter=max_iter, tol=1e-9).fit(data)
+    require_converged(m.summary().totalIterations, max_iter)
     return LinearModel("svm", tuple(m.coefficients.toArray().tolist()), float(m.intercept), 0.0)
 
 

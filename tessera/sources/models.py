@@ -12,6 +12,7 @@ huge number of times is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import dense_dot, sigmoid, sparse_dot, standardize
+from tessera.session import path_exists
 
 KINDS = ("logistic", "svm")
 MODEL_COLUMNS = ("model_id", "kind", "num_features", "weights", "intercept", "threshold",
@@ -124,7 +126,20 @@ class LinearModel:
             model_id=d.get("model_id"), saved_at=d.get("saved_at"))
 
 
+def load_mllib_model(spark: SparkSession, path: str) -> LinearModel:
+    """A binary linear classifier that Spark's MLlib saved: ``metadata`` (JSON) and ``data`` (Parquet)."""
+    about = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    kind = {"LogisticRegressionModel": "logistic", "SVMModel": "svm"}.get(about["class"].split(".")[-1])
+    if kind is None or about.get("numClasses", 2) != 2:
+        raise ValueError(f"{path} holds no binary linear classifier, but {about['class']}")
+    row = spark.read.parquet(f"{path}/data").select("weights", "intercept", "threshold").first()
+    return LinearModel(kind, tuple(row.weights.toArray().tolist()), row.intercept, row.threshold, model_id=path)
+
+
 def load_model(spark: SparkSession, path: str) -> LinearModel:
+    """The model saved in a folder, by this library or by MLlib."""
+    if path_exists(spark, f"{path}/metadata"):
+        return load_mllib_model(spark, path)
     rows = spark.read.parquet(path).select(*MODEL_COLUMNS).take(2)
     if len(rows) != 1:
         raise ValueError(f"{path} holds {len(rows)} models, expected one")

@@ -1,13 +1,23 @@
 """Reading the raw tables of a data folder.
 
-A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
-Columns are selected by the callers, so scans read only what a job needs.
+A data folder holds one dataset per table: Parquet in ``<table>.parquet``, or the
+raw exports as they come: text lines in ``<table>.txt`` (reading logs in folders
+``day=yyyyMMdd``), and profile records as SequenceFiles in
+``profile_records.seq/period=month/snapshot=yyyyMMdd``. Columns are selected by the
+callers, so scans read only what a job needs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import glob_paths, path_exists
 
+#: Tables that are exported as text, with their columns.
+TEXT_TABLES = {"read_logs": "line string, day string", "link_lines": "line string", "libsvm_lines": "line string"}
 RAW_TEXT_TABLES = ("read_logs", "link_lines", "libsvm_lines", "profile_records")
 
 
@@ -16,9 +26,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, from its text or SequenceFile export where there is one, else from Parquet."""
+    export = f"{data_dir.rstrip('/')}/{name}"
+    if name in TEXT_TABLES and path_exists(spark, f"{export}.txt"):
+        return spark.read.schema(TEXT_TABLES[name]).text(f"{export}.txt")
+    if name == "profile_records" and path_exists(spark, f"{export}.seq"):
+        return read_record_folders(spark, f"{export}.seq")
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_record_folders(spark: SparkSession, path: str) -> DataFrame:
+    """SequenceFile folders ``period=.../snapshot=...`` as ``key, value, period, snapshot``."""
+    folders = glob_paths(spark, f"{path}/period=*/snapshot=*")
+    if not folders:
+        raise FileNotFoundError(f"{path} has no folders period=.../snapshot=...")
+    tables = []
+    for folder in folders:
+        period, snapshot = (part.split("=", 1)[1] for part in folder.rstrip("/").split("/")[-2:])
+        tables.append(read_sequence_file(spark, folder).select(
+            "key", "value", F.lit(period).alias("period"), F.lit(snapshot).alias("snapshot")))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder (``value STRING``), blank lines kept."""
     return spark.read.text(path)

@@ -91,12 +91,8 @@ def _close(a, b, rel, abs_tol) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: list, expected: list, rel: float = 1e-9, abs_tol: float = 1.5e-6) -> None:
-    """Multiset equality of rows, numbers compared with a tolerance.
-
-    Both engines round reported doubles to six decimals, and ties may round
-    either way, so one unit in the sixth decimal is allowed.
-    """
+def assert_same_rows(actual: list, expected: list, rel: float = 1e-9, abs_tol: float = 1e-12) -> None:
+    """Multiset equality of rows; numbers may differ by the order in which they were summed."""
     a = sorted((_norm(tuple(r)) for r in actual), key=_sort_key)
     e = sorted((_norm(tuple(r)) for r in expected), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"

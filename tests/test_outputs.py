@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tessera.plans import graphs, libsvm, profiles, readlogs
+from tessera.plans import current, graphs, libsvm, profiles, readlogs
 from tessera.sources import readlogs as rl
 
 
@@ -50,3 +50,17 @@ def test_libsvm_quarantine(spark, odd):
     q = spark.read.parquet(quarantine)
     assert q.count() > 0 and pts.count() > 0
     assert q.where("reason IS NULL").count() == 0
+
+
+def test_rerun_of_a_repaired_snapshot_leaves_no_stale_rows(spark, tmp_path):
+    points, quarantine = _dirs()
+    good, bad = "\t".join(["1"] * 25), "broken"
+    for values in ([good, bad], [good, good], [bad, bad]):
+        data = tempfile.mkdtemp(dir=tmp_path)
+        rows = [(f"{i:016x}\tmale", value, "month", "20260301") for i, value in enumerate(values)]
+        spark.createDataFrame(rows, "key string, value string, period string, snapshot string").write.parquet(
+            f"{data}/profile_records.parquet")
+        kept = current.materialize_profile_points(spark, data, points, quarantine)
+        assert kept.count() == values.count(good)
+        rejected = spark.read.schema("key string, snapshot string").parquet(quarantine)
+        assert rejected.count() == values.count(bad)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -116,3 +117,69 @@ def test_saved_svm_scores_like_the_trained_one(spark, sf0001):
     assert a == b
     with pytest.raises(Exception):
         T.train_save_profile_svm(spark, sf0001, iterations=2, model_path=os.path.join(root, "m"))
+
+
+def _rows(spark, data, snapshot="20260301", mask_first=False):
+    """The snapshot's points standardised with NumPy, labels, and which rows are on the training side."""
+    from tessera.plans.profiles import snapshot_points
+
+    rows = snapshot_points(spark, data, snapshot, mask_first).collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    spread = x.std(axis=0, ddof=1)
+    x = np.where(spread > 0, (x - x.mean(axis=0)) / np.where(spread > 0, spread, 1), 0.0)
+    side = [int(hashlib.md5(f"11:{r.id}".encode()).hexdigest()[:8], 16) / 2**32 < 0.6 for r in rows]
+    return x, y, np.array(side)
+
+
+def _descend(x, y, loss, iterations, step, reg=0.0, tol=1e-3, w=None):
+    """The update rule, written out for one machine."""
+    w = np.zeros(x.shape[1]) if w is None else w
+    for t in range(1, iterations + 1):
+        m = x @ w
+        r = 1 / (1 + np.exp(-m)) - y if loss == "logistic" else np.where((2 * y - 1) * m < 1, 1 - 2 * y, 0)
+        new = w * (1 - step / t ** 0.5 * reg) - step / t ** 0.5 * (x.T @ r) / len(y)
+        moved, w = np.linalg.norm(new - w), new
+        if t > 1 and moved < tol * max(np.linalg.norm(w), 1):
+            break
+    return w, t
+
+
+def test_training_jobs_match_numpy(spark, sf0001):
+    x, y, train = _rows(spark, sf0001)
+    for job, loss, reg in ((T.train_logistic, "logistic", 0.0), (T.train_svm, "hinge", 0.01)):
+        got = job(spark, sf0001, iterations=15).first()
+        w, made = _descend(x[train], y[train], loss, 15, 1.0, reg)
+        assert np.allclose(got.weights, w, atol=1e-9) and got.iterations == made
+    got = T.train_logistic_l2_intercept(spark, sf0001, iterations=15).first()
+    one = np.column_stack([x, np.ones(len(y))])[train]
+    w, _ = _descend(one, y[train], "logistic", 15, 0.01, 0.01, w=np.append(np.zeros(25), 1.0))
+    assert np.allclose([*got.weights, got.intercept], w, atol=1e-9)
+    got, w = T.train_logistic_summed(spark, sf0001, rounds=2, initial=[0.1] * 25).first(), np.full(25, 0.1)
+    for _ in range(2):
+        w = w - x.T @ (1 / (1 + np.exp(-(x @ w))) - y)
+    assert np.allclose(got.weights, w, rtol=1e-6)
+
+
+def test_training_workflow_resumes_and_scores_the_test_side(spark, sf0001, tmp_path):
+    paths = {"state_path": f"{tmp_path}/state", "quarantine_path": f"{tmp_path}/rejected"}
+    T.train_evaluate_profile_logistic(spark, sf0001, iterations=10, model_path=f"{tmp_path}/first", **paths)
+    got = T.train_evaluate_profile_logistic(spark, sf0001, iterations=20, model_path=f"{tmp_path}/m", **paths).first()
+    x, y, train = _rows(spark, sf0001, mask_first=True)
+    w, _ = _descend(x[train], y[train], "logistic", 20, 1.0)
+    guess = x[~train] @ w > 0
+    assert np.allclose(got.weights, w, atol=1e-9) and got.weights[0] == 0.0
+    assert (got.tp, got.fp) == (int((guess & (y[~train] == 1)).sum()), int((guess & (y[~train] == 0)).sum()))
+    assert got.accuracy == pytest.approx((guess == y[~train]).mean())
+    with pytest.raises(FileExistsError):
+        T.train_evaluate_profile_logistic(spark, sf0001, model_path=f"{tmp_path}/m", **paths)
+
+
+def test_unknown_sex_is_predicted_for_the_right_records(spark, tmp_path):
+    value = "\t".join(["5"] + ["{}"] * 24)
+    keys = ["{:016x}\tmale", "{:016x}\tFemale", "{:016x}\tunknown", "{:016x}\t", "{:016x}"]
+    rows = [(k.format(i * 5 + j), value.format(*[i % 7 + j * (c % 3) for c in range(24)]), "month", "20260301")
+            for i in range(30) for j, k in enumerate(keys)]
+    spark.createDataFrame(rows, "key string, value string, period string, snapshot string").write.parquet(
+        f"{tmp_path}/profile_records.parquet")
+    got = {r.id for r in T.predict_unknown_sex(spark, str(tmp_path)).collect()}
+    assert got == {f"{i * 5 + j:016x}" for i in range(30) for j in (2, 3, 4)}

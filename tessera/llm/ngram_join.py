@@ -1,6 +1,8 @@
 """Join texts whose sets of word n-grams overlap strongly (Jaccard similarity).
 
 1. Texts with the same set form one class, so exact copies never meet each other.
+   Sets that share too few n-grams with any other are settled by looking at a
+   quarter of their n-grams; only one text of each other set is read again.
 2. N-grams are put in one global order, rarest first. Two sets can only be similar
    if they share one of their first few n-grams; sets without such an n-gram that
    another set has too are settled at once. The others fall into candidate groups.
@@ -20,20 +22,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import as_bytes, read_documents, spare_name, whole_text, written
+from tessera.llm.texts import as_bytes, read_documents, slices, spare_name, whole_text, written
 from tessera.operators.graph import connected_components
 
 FRAGMENTS = 4
 BLOCK_SETS = 512
 COLUMNS = 4096
-#: Hashes of distinct words that a task remembers at most.
-REMEMBERED = 1 << 20
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+#: One n-gram in so many is looked at first, to settle the sets that share too little.
+PART = 4
+BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -42,40 +40,74 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def shingles(text: bytes, words: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Hashes of a text's distinct runs of so many words, sorted; of all its words if it has fewer."""
-    found = text.lower().split()
-    h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    run = min(words, len(h))
-    if not run:
-        return h.astype(np.int64)
-    n, out = len(h) - run + 1, np.full(len(h) - run + 1, run, np.uint64)
-    for i in range(run):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + h[i:i + n])
-    return np.unique(out.view(np.int64))
+def shingles(texts: list[bytes], words: int) -> list[np.ndarray]:
+    """Hashes of each text's distinct runs of so many words, sorted; of all its words if it has fewer."""
+    data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
+    inside = ~BLANK[data]
+    edges = np.diff(inside.astype(np.int8), prepend=0)
+    starts, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if not len(starts):
+        return [np.zeros(0, np.int64)] * len(texts)
+    # A word's hash is the sum of the hashes of its bytes with their places.
+    place = (np.flatnonzero(inside) - np.repeat(starts, stops - starts)).astype(np.uint64)
+    lengths = stops - starts
+    word = np.add.reduceat(_mix((place << np.uint64(8) | data[inside]) * STEP), np.cumsum(lengths) - lengths)
+
+    before = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+    n = np.diff(before)
+    run = np.minimum(n, words)
+    count = np.where(n > 0, n - run + 1, 0)
+    ends = np.cumsum(count)
+    at = np.arange(ends[-1]) + np.repeat(before[:-1] - (ends - count), count)
+    run = np.repeat(run, count)
+    out = run.astype(np.uint64)
+    for i in range(words):
+        out = np.where(i < run, _mix(out * STEP + word[np.minimum(at + i, len(word) - 1)]), out)
+    return [np.unique(x) for x in np.split(out.view(np.int64), ends[:-1])]
+
+
+def _in_part(hashes: np.ndarray) -> np.ndarray:
+    return hashes[hashes % PART == 0]
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and the id that a row is looked up by (``row_id``), which is never null."""
+    text, doc_id = whole_text(), F.col("doc_id").cast("long")
+    return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text)).alias("row_id"), text.alias("text"))
+
+
+def _sets(batch: pa.RecordBatch, words: int):
+    """Sets of a batch's texts with their ids, some texts at a time."""
+    texts = as_bytes(batch["text"])
+    for a, b in slices(texts):
+        sets = shingles(texts[a:b], words)
+        yield a, b, sets, pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
+
+
+def set_members(texts: DataFrame, words: int) -> DataFrame:
+    """Each text's set (``set_id``, null without words), its size ``n``, and how many of its n-grams are looked at first."""
+    def run(batches):
+        for batch in batches:
+            for a, b, sets, ids in _sets(batch, words):
+                yield pa.record_batch({"doc_id": batch["doc_id"][a:b], "row_id": batch["row_id"][a:b], "set_id": ids,
+                                       "n": pa.array([len(s) for s in sets], pa.int64()),
+                                       "in_part": pa.array([len(_in_part(s)) for s in sets], pa.int64())})
+
+    return texts.mapInArrow(run, "doc_id long, row_id long, set_id long, n long, in_part long")
 
 
-def shingle_sets(docs: DataFrame, words: int, members: bool) -> DataFrame:
-    """Each text's set (``set_id``): with ``doc_id`` and size ``n`` for members, else with the ``shingles`` themselves."""
+def set_shingles(texts: DataFrame, words: int, part: bool) -> DataFrame:
+    """One row per text and n-gram (``set_id``, ``shingle``); with ``part``, only for the n-grams looked at first."""
     def run(batches):
-        hashes = _WordHashes()
         for batch in batches:
-            if len(hashes) > REMEMBERED:
-                hashes.clear()
-            sets = [shingles(t, words, hashes) for t in as_bytes(batch["text"])]
-            ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            if members:
-                yield pa.record_batch({"doc_id": batch["doc_id"], "set_id": pa.array(ids, pa.int64()),
-                                       "n": pa.array([len(s) for s in sets], pa.int64())})
-            else:
+            for _, _, sets, ids in _sets(batch, words):
+                sets = [_in_part(s) for s in sets] if part else sets
                 ends = np.cumsum([0, *(len(s) for s in sets)])
-                flat = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-                yield pa.record_batch({"set_id": pa.array(ids, pa.int64()),
-                                       "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+                yield pa.record_batch({"set_id": ids, "shingles": pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), np.concatenate(sets))})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(run, ("doc_id long, " if members else "") + "set_id long, "
-                            + ("n long" if members else "shingles array<long>"))
+    sets = texts.mapInArrow(run, "set_id long, shingles array<long>")
+    return sets.where("set_id IS NOT NULL").select("set_id", F.explode("shingles").alias("shingle"))
 
 
 def prefix_length(percent: int):
@@ -83,21 +115,38 @@ def prefix_length(percent: int):
     return F.expr(f"n - CAST(ceil({percent} * n / 100.0) AS LONG) + 1")
 
 
-def shared_shingles(sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The n-grams that two or more sets have, of the sets that may have a similar one.
+def repeated_shingles(rows: DataFrame) -> DataFrame:
+    """The rows whose n-gram two or more sets have, once each, with ``spread`` (rows that have the n-gram).
 
-    Returns ``set_id``, ``shingle``, ``spread`` (rows that have the n-gram), ``n`` (size of
-    the set) and ``shared`` (how many of its n-grams another set has). The n-grams are
-    shuffled once: both sides of the join have the same columns and so read the same exchange.
+    The rows are shuffled once: both sides of the join have the same columns and so read the same exchange.
     """
-    rows = sets.where("set_id IS NOT NULL").select("set_id", F.explode("shingles").alias("shingle")).repartition("shingle")
+    rows = rows.repartition("shingle")
     spread = (rows.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
                                           F.count("*").alias("spread")).where("low < high").select("shingle", "spread"))
-    shared = rows.join(spread.hint("shuffle_hash"), "shingle").distinct()
-    found = (shared.groupBy("set_id").agg(F.collect_list(F.struct("shingle", "spread")).alias("found"))
+    return rows.join(spread.hint("shuffle_hash"), "shingle").distinct()
+
+
+def hopeful_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` that may have a similar one, judged by a part of their n-grams.
+
+    A set differs from a similar one in fewer n-grams than ``prefix_length``, so no part of
+    it can hold more that are its own alone.
+    """
+    shared = repeated_shingles(rows).groupBy("set_id").agg(F.count("*").alias("shared"))
+    own = F.col("in_part") - F.coalesce("shared", F.lit(0))
+    return sets.join(shared, "set_id", "left").where(own < prefix_length(percent)).select("set_id", "n", "row_id")
+
+
+def shared_shingles(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The n-grams that two or more sets have, of the sets that may have a similar one.
+
+    Returns ``set_id``, ``shingle``, ``spread`` (rows that have the n-gram), ``n`` (size of
+    the set) and ``shared`` (how many of its n-grams another set has).
+    """
+    found = (repeated_shingles(rows).groupBy("set_id").agg(F.collect_list(F.struct("shingle", "spread")).alias("found"))
              .withColumn("shared", F.size("found").cast("long")).join(sizes, "set_id")
              .where(F.col("n") - F.col("shared") < prefix_length(percent)))
-    return written(found.select("set_id", "n", "shared", F.inline("found")), "hopeful-sets")
+    return written(found.select("set_id", "n", "shared", F.inline("found")), "shared-ngrams")
 
 
 def candidate_groups(shared: DataFrame, percent: int) -> DataFrame:
@@ -190,10 +239,14 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     lower-cased (A-Z); a text with fewer words than an n-gram counts as one n-gram. A
     null or blank text has no n-gram and no link. Repeated rows are copies of each other.
     """
-    members = written(shingle_sets(docs, words, members=True), "set-members")
+    texts = _texts(docs)
+    members = written(set_members(texts, words), "set-members")
     copies = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("n").alias("n"))
-    shared = shared_shingles(shingle_sets(docs, words, members=False), copies.select("set_id", "n"), percent)
+        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("row_id").alias("row_id"),
+        F.min("n").alias("n"), F.min("in_part").alias("in_part"))
+    hopeful = written(hopeful_sets(set_shingles(texts, words, part=True), copies, percent), "hopeful-sets")
+    one_each = texts.join(hopeful.select("row_id"), "row_id", "left_semi")
+    shared = shared_shingles(set_shingles(one_each, words, part=False), hopeful.select("set_id", "n"), percent)
     found = written(similar_sets(shared, candidate_groups(shared, percent), copies.select("set_id", "copies"), percent),
                     "similar-sets")
     joined = connected_components(found.select("set_id", "lead"), "similar-texts").withColumnRenamed("node", "set_id")

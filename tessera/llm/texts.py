@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
+SLICE_BYTES = 1 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -32,6 +36,16 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [v or b"" for v in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of about SLICE_BYTES (a longer text may end a slice)."""
+    start, size = 0, 0
+    for i, t in enumerate(texts):
+        size += len(t)
+        if size >= SLICE_BYTES or i - start >= 65_535 or i == len(texts) - 1:
+            yield start, i + 1
+            start, size = i + 1, 0
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later steps reuse it."""
     spark = df.sparkSession

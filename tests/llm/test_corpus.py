@@ -162,6 +162,14 @@ def test_copies_across_snapshot_and_batch(spark):
         assert r.text_sha256 == hashlib.sha256(bare.encode()).hexdigest() and r.kept == (r.keep_id == r.doc_id)
 
 
+def test_ngrams_of_odd_texts():
+    texts = [(t or "").encode() for t in ODD] + [b"A b\x1cc d", b"a B\x1cc D ", b"ab ba ab ba ab ba", b"\0 a", b"\0\0 a", b"d c b a"]
+    words = [t.lower().split() for t in texts]
+    plain = [{tuple(w[i:i + 3]) for i in range(max(len(w) - 2, min(len(w), 1)))} for w in words]
+    found = [set(s.tolist()) for s in ngram_join.shingles(texts, 3)]
+    assert [[len(a & b) for b in found] for a in found] == [[len(a & b) for b in plain] for a in plain]
+
+
 def test_near_copies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 8)  # so that the group below needs several blocks
     rng = np.random.default_rng(4)

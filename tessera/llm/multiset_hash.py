@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Numbers that hold three places of 16 bits each, 20 bits apart, so that no carry reaches the next place.
-WORDS = 16
+#: The likeness of unrelated documents strays from 0 by about one over the root of the number of places, here 258.
+WORDS = 86
 SHIFTS = (0, 20, 40)
 PLACES = sum(0xFFFF << s for s in SHIFTS)
 VALUES = sum(0xFF << s for s in SHIFTS)

@@ -132,6 +132,12 @@ def test_fingerprints_add_up(spark):
     assert got[5] > 0.6 > 0.4 > got[6]
 
 
+def test_fingerprints_of_unrelated_texts_are_far_apart(spark):
+    vector = [multiset_hash.bag_vector(F.array(F.concat(F.lit(k), F.col("id").cast("string")))) for k in "ab"]
+    pairs = spark.range(300).select(vector[0].alias("a"), vector[1].alias("b"))
+    assert pairs.select(F.max(multiset_hash.likeness(F.col("a"), F.col("b")))).first()[0] < 0.3
+
+
 def test_encoding_agrees_with_library_and_decodes(spark):
     import tiktoken
     ranks = bpe.load_ranks()

@@ -1,7 +1,9 @@
 """Fingerprints of documents that add up paragraph by paragraph.
 
 Each paragraph hashes to a wide vector of small numbers, and a document's
-fingerprint is the sum of its paragraphs' vectors, each place modulo 2^16. Equal
+fingerprint is the sum of its paragraphs' vectors, each place modulo 2^16. The
+sentences of a paragraph can join the sum, so that a paragraph changed in part
+still counts for the sentences that it keeps. Equal
 bags of paragraphs have equal sums in whatever order, and a paragraph is added or
 taken away by adding or subtracting its vector. Sums of unrelated paragraphs are
 nearly orthogonal, so the angle between two fingerprints also estimates how much
@@ -21,6 +23,7 @@ PLACES = sum(0xFFFF << s for s in SHIFTS)
 VALUES = sum(0xFF << s for s in SHIFTS)
 #: Subtracting modulo 2^16 borrows from a bit above each place.
 BORROWS = sum(0x10000 << s for s in SHIFTS)
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
 
 
 def paragraphs(text: Column) -> Column:
@@ -28,10 +31,16 @@ def paragraphs(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
 
 
+def paragraphs_and_sentences(text: Column) -> Column:
+    """Non-empty lines of a text, each followed by its sentences if it has more than one."""
+    return F.flatten(F.transform(paragraphs(text), lambda p: F.concat(
+        F.array(p), F.filter(F.split(p, SENTENCE_END), lambda s: (s != "") & (s != p)))))
+
+
 def bag_vector(parts: Column) -> Column:
     """The sum of the vectors of an array of paragraphs; the last number counts them."""
     digests = F.transform(parts, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
-    places = F.array(*(F.lit(i) for i in range(WORDS)))
+    places = F.array(*(F.lit(i).cast("long") for i in range(WORDS)))
     zeros = F.array_repeat(F.lit(0).cast("long"), WORDS)
     sums = F.aggregate(digests, zeros, lambda total, d: F.zip_with(
         total, places, lambda t, i: (t + F.xxhash64(d["a"], d["b"], i).bitwiseAND(VALUES)).bitwiseAND(PLACES)))
@@ -62,8 +71,8 @@ def _centred(vector: Column) -> Column:
     """Each place less its mean over random paragraphs, as a signed number."""
     def signed(shift: int):
         def read(v: Column) -> Column:
-            less = F.shiftright(v, shift).bitwiseAND(0xFFFF) - F.pmod(vector[WORDS], F.lit(512)) * 128
-            return F.pmod(less + 32768, F.lit(65536)) - 32768
+            less = F.shiftright(v, shift).bitwiseAND(0xFFFF) - vector[WORDS].bitwiseAND(511) * 128
+            return (less + 32768).bitwiseAND(0xFFFF) - 32768
         return read
     return F.concat(*(F.transform(F.slice(vector, 1, WORDS), signed(s)) for s in SHIFTS))
 

@@ -138,6 +138,12 @@ def test_fingerprints_of_unrelated_texts_are_far_apart(spark):
     assert pairs.select(F.max(multiset_hash.likeness(F.col("a"), F.col("b")))).first()[0] < 0.3
 
 
+def test_fingerprints_see_kept_sentences(spark):
+    rows = spark.createDataFrame([(PROSE + " It rained.", PROSE + " The sun came out.")], "a string, b string")
+    vector = rows.select(*(multiset_hash.bag_vector(multiset_hash.paragraphs_and_sentences(F.col(c))).alias(c) for c in "ab"))
+    assert vector.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
+
+
 def test_encoding_agrees_with_library_and_decodes(spark):
     import tiktoken
     ranks = bpe.load_ranks()

@@ -19,9 +19,14 @@ MIN_SITES = 10
 DEVIATION, MARGIN = 0.1, 5
 
 
+def trimmed(line: Column) -> Column:
+    """A line without blanks at either end: spaces, tabs and the carriage return of a CRLF line end."""
+    return F.trim(line, F.lit(" \t\r"))
+
+
 def line_key(line: Column) -> Column:
     """What makes two lines equal: their characters without blanks at either end."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(trimmed(line))
 
 
 def text_lines(text: Column) -> Column:
@@ -49,13 +54,13 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text: str =
     owner, drop = spare_name(docs, "line_owner"), spare_name(docs, "lines_to_drop")
     keyed = docs.withColumn(owner, F.xxhash64(text))
     lines = keyed.select(F.col(owner).alias("owner"), F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site"),
-                         F.explode(text_lines(whole_text(text))).alias("line")).where(F.trim("line") != "")
+                         F.explode(text_lines(whole_text(text))).alias("line")).where(trimmed(F.col("line")) != "")
     lines = lines.withColumn("line", line_key(F.col("line")))
     found = shared_lines(lines.select("line", "site"), min_sites)
     drops = (lines.select("owner", "line").join(found, "line").groupBy("owner")
              .agg(F.collect_set("line").alias(drop)).withColumnRenamed("owner", owner))
     kept = F.array_join(F.filter(text_lines(F.col(text)),
-                                 lambda x: ~F.array_contains(F.col(drop), line_key(x)) | (F.trim(x) == "")), "\n")
+                                 lambda x: ~F.array_contains(F.col(drop), line_key(x)) | (trimmed(x) == "")), "\n")
     joined = keyed.join(drops, owner, "left")
     new = F.when(F.col(drop).isNull(), F.col(text)).otherwise(kept)
     return with_text(joined, text, new).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -80,6 +80,14 @@ def test_lines_of_many_sites_go(spark):
     assert kept == {i: f"own line {i}\nshared by {i % 2}\n" for i in range(12)}
 
 
+def test_lines_match_whatever_blanks_end_them(spark):
+    ends = ["", "\r", "\t", " \r"]
+    rows = [(i, f"own {i}\r\n\r\nshared{ends[i % 4]}", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs, min_sites=7).collect()}
+    assert kept == {i: f"own {i}\r\n\r" for i in range(12)}
+
+
 def test_context_tree_matches_plain_recursion():
     """One binary decision with contexts of up to two bytes, weighted by the definition."""
     counts = {(97, 98): (3, 1), (97, 99): (0, 2), (100, 98): (5, 5)}  # nearest byte first

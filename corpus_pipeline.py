@@ -33,8 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode(docs, bpe.load_ranks())
+    """Token ids of every document, and the digest of the text that they decode to."""
+    ranks = bpe.load_ranks()
+    return bpe.with_decoded_digest(bpe.encode(docs, ranks), ranks)
 
 
 STAGES = [

@@ -98,6 +98,18 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, bytes binary")
 
 
+def with_decoded_digest(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id`` and ``ids`` with the SHA-256 of the bytes that the ids decode to (``decoded_sha256``)."""
+    def run(batches):
+        decoder = Decoder(ranks)
+        for batch in batches:
+            digests = [sha256(decoder(np.array(i or [], np.int64))).hexdigest() for i in batch["ids"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"],
+                                   "decoded_sha256": pa.array(digests, pa.string())})
+
+    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded_sha256 string")
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Number and digest of every text's token ids, and the digest of the bytes that they decode to."""
     def run(batches):

@@ -162,6 +162,12 @@ def test_encoding_agrees_with_library_and_decodes(spark):
     assert {r.doc_id: bytes(r.bytes) for r in bpe.decode(tokens, ranks).collect()} == {i: t.encode() for i, t in enumerate(texts)}
 
 
+def test_tokens_carry_the_digest_of_their_text(odd_docs):
+    ranks = bpe.load_ranks()
+    rows = bpe.with_decoded_digest(bpe.encode(odd_docs.where("doc_id IS NOT NULL"), ranks), ranks).collect()
+    assert all(r.decoded_sha256 == hashlib.sha256((ODD[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
 def test_fuse_filter_knows_its_keys():
     keys = np.random.default_rng(3).integers(0, 1 << 63, 20_000).astype(np.uint64)
     for n in (0, 1, 2, 5, 100, len(keys)):

@@ -37,13 +37,19 @@ def paragraphs_and_sentences(text: Column) -> Column:
         F.array(p), F.filter(F.split(p, SENTENCE_END), lambda s: (s != "") & (s != p)))))
 
 
+def digest(part: Column) -> Column:
+    """Two hashes of a paragraph; the second reads it with another seed, so it doesn't follow from the first."""
+    return F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), part).alias("b"))
+
+
 def bag_vector(parts: Column) -> Column:
     """The sum of the vectors of an array of paragraphs; the last number counts them."""
-    digests = F.transform(parts, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
+    digests = F.transform(parts, digest)
+    # The place goes in before the second hash: hashed last, it would see only 64 bits of the pair.
     places = F.array(*(F.lit(i).cast("long") for i in range(WORDS)))
     zeros = F.array_repeat(F.lit(0).cast("long"), WORDS)
     sums = F.aggregate(digests, zeros, lambda total, d: F.zip_with(
-        total, places, lambda t, i: (t + F.xxhash64(d["a"], d["b"], i).bitwiseAND(VALUES)).bitwiseAND(PLACES)))
+        total, places, lambda t, i: (t + F.xxhash64(d["a"].bitwiseXOR(i), d["b"]).bitwiseAND(VALUES)).bitwiseAND(PLACES)))
     return F.concat(sums, F.array(F.size(parts).cast("long")))
 
 

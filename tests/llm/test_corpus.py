@@ -152,6 +152,12 @@ def test_fingerprints_see_kept_sentences(spark):
     assert vector.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
 
 
+def test_second_hash_does_not_follow_from_the_first(spark):
+    row = spark.createDataFrame([("river",)], "p string").select(
+        multiset_hash.digest(F.col("p")).alias("d"), F.xxhash64("p", F.lit(1)).alias("chained")).first()
+    assert row.d.b not in (row.d.a, row.chained)
+
+
 def test_encoding_agrees_with_library_and_decodes(spark):
     import tiktoken
     ranks = bpe.load_ranks()

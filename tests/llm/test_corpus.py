@@ -121,6 +121,13 @@ def test_scores_of_held_out_texts(spark, sf0001):
     assert np.mean([r.bits_per_byte for r in held if r.n_tokens > 20]) < 3
 
 
+def test_scores_learn_from_more_than_five_bytes(spark):
+    """The letter after each run of equal bytes follows from the byte seven places before it."""
+    texts = ["".join(f"{a}......{a}" for a in np.random.default_rng(i).choice(list("abcdefgh"), 40)) for i in range(60)]
+    held = context_tree.score_texts(documents(spark, texts), F.col("doc_id") < 50).where("held_out").collect()
+    assert np.mean([r.bits_per_byte for r in held]) < 0.55  # one free letter of three bits in every eight bytes
+
+
 def test_mix_meets_its_weights(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text", "IF(id % 10 < 9, 'a', 'b') AS source")
     mixed = mixing.mix_sources(docs, {"a": 1.0, "b": 1.0})

@@ -273,8 +273,8 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
 def connected_components(edges: DataFrame, name: str = "components", max_rounds: int = 60) -> DataFrame:
     """The smallest node that each node is linked with, directly or not (``node``, ``component``).
 
-    ``edges`` has two columns of BIGINT nodes; direction and repeats don't matter, rows
-    with a null are left out, and a node linked only with itself is its own component.
+    ``edges`` has two columns of BIGINT or STRING nodes; direction and repeats don't matter,
+    rows with a null are left out, and a node linked only with itself is its own component.
     Each round a node takes the smallest label around it, passes it on to its former
     label, and then skips to its label's label, so long chains shorten quickly. Labels
     are written to the shared folder after each round.
@@ -284,15 +284,16 @@ def connected_components(edges: DataFrame, name: str = "components", max_rounds:
     links = edges.where(f"`{left}` IS NOT NULL AND `{right}` IS NOT NULL")
     links = links.selectExpr(f"`{left}` AS node", f"`{right}` AS other").union(
         links.selectExpr(f"`{right}` AS node", f"`{left}` AS other")).distinct()
-    path = scratch_path(spark, name)
+    path, kind = scratch_path(spark, name), edges.schema[left].dataType.simpleString()
+    value = F.xxhash64("component") if kind == "string" else F.col("component")
     links.write.parquet(f"{path}/links")
-    links = spark.read.schema("node long, other long").parquet(f"{path}/links")
+    links = spark.read.schema(f"node {kind}, other {kind}").parquet(f"{path}/links")
     labels, total = links.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), None
     for number in range(max_rounds):
         labels.write.parquet(f"{path}/round={number}")
-        labels = spark.read.schema("node long, component long").parquet(f"{path}/round={number}")
-        # Labels only ever fall, so an equal sum means that none changed.
-        before, total = total, labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        labels = spark.read.schema(f"node {kind}, component {kind}").parquet(f"{path}/round={number}")
+        # Labels only ever fall, so an equal sum (of the hashes of strings) means that none changed.
+        before, total = total, labels.agg(F.sum(value.cast("decimal(38,0)"))).first()[0]
         if total == before:
             return labels
         heard = (links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node")

@@ -48,7 +48,7 @@ class Severity:
     """Weights by feature and ordered thresholds, fitted by gradient steps with per-feature rates."""
 
     def __init__(self, texts: list[np.ndarray], grades: np.ndarray, rounds: int = 60, penalty: float = 1e-3):
-        sizes = np.array([len(t) for t in texts])
+        sizes = np.array([len(t) for t in texts], np.int64)
         flat = np.concatenate(texts) if len(texts) else np.zeros(0, np.int32)
         row = np.repeat(np.arange(len(texts)), sizes)
         common = np.bincount(flat, minlength=BUCKETS) >= MIN_TEXTS
@@ -56,7 +56,7 @@ class Severity:
         names, column = np.unique(flat, return_inverse=True)
         levels = int(grades.max(initial=1))
         worse = (grades[:, None] > np.arange(levels)).astype(float)
-        share = np.clip(worse.mean(axis=0), 1e-4, 1 - 1e-4)
+        share = np.clip(worse.sum(axis=0) / max(1, len(texts)), 1e-4, 1 - 1e-4)
         self.cuts = np.log((1 - share) / share)
         toxic = grades > 0
         # Start from each feature's log odds where they are strong: most words say nothing.
@@ -93,7 +93,7 @@ def grade_toxic(texts: list[np.ndarray], toxic: np.ndarray, grades: int = GRADES
     seen = [np.bincount(np.concatenate([t for t, x in zip(texts, toxic) if x == kind] or [np.zeros(0, np.int32)]),
                         minlength=BUCKETS) for kind in (True, False)]
     marked = (seen[0] >= MIN_TEXTS) & (seen[0] > 20 * seen[1])
-    number = np.array([marked[t].sum() for t in texts])
+    number = np.array([marked[t].sum() for t in texts], np.int64)
     cuts = np.quantile(number[toxic], np.arange(1, grades - 1) / (grades - 1)) if toxic.any() else []
     return np.where(toxic, 1 + np.searchsorted(cuts, number, side="left"), 0)
 
@@ -105,7 +105,11 @@ def _features(batches):
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Severity:
-    """Fit on at most ``fit_texts`` labelled texts, chosen by a hash of their id; null labels don't count."""
+    """Fit on at most ``fit_texts`` labelled texts, chosen by a hash of their id; null labels don't count.
+
+    A repeated label counts once for each repeat. Without any labelled text, or without a
+    toxic one, the model finds no text toxic.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(fit_texts)
     rows = (docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("text", "toxic")

@@ -55,14 +55,18 @@ def decimal_or_null(text: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def split_key_hash(id_col: Column | str, seed: int) -> Column:
-    """Uniform number in [0, 1) from the MD5 of ``'<seed>:<id>'``.
+def key_number(id_col: Column | str, seed: int) -> Column:
+    """The first 8 hex digits of the MD5 of ``'<seed>:<id>'``, as an unsigned integer.
 
-    The first 8 hex digits of the digest, read as an unsigned 32-bit integer,
-    divided by 2^32. It depends only on the id, never on partitioning.
+    It depends only on the id, never on partitioning.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _c(id_col).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def split_key_hash(id_col: Column | str, seed: int) -> Column:
+    """:func:`key_number` as a uniform number in [0, 1)."""
+    return key_number(id_col, seed) / F.lit(4294967296.0)
 
 
 def sigmoid(margin: Column) -> Column:

@@ -17,7 +17,7 @@ sums contributions map-side before the shuffle by destination.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import bind_state, glob_paths, path_exists, scratch_path
@@ -104,6 +104,40 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
+class KnownRows:
+    """The rows of all rounds so far, cached in partitions by key, so that only new rows move to be compared.
+
+    Rounds gather like the digits of a binary counter: two pieces of as many rounds become
+    one. A row so changes its place about log2(rounds) times, and there are no more pieces.
+    """
+
+    def __init__(self, store: RoundStore, name: str, keys: list[str], upto: int):
+        self.store, self.name, self.keys = store, name, keys
+        self.partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.pieces: list[tuple[int, int, DataFrame]] = []
+        for r in range(upto + 1):
+            self.add(r)
+
+    def add(self, r: int) -> None:
+        first = r
+        while self.pieces and self.pieces[-1][1] - self.pieces[-1][0] == r - first:
+            first, _, piece = self.pieces.pop()
+            piece.unpersist()
+        rows = self.store.spark.read.parquet(*(self.store.round_path(self.name, i) for i in range(first, r + 1)))
+        self.pieces.append((first, r, rows.select(self.keys).repartition(self.partitions, *self.keys).persist()))
+
+    def new_among(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that no round has."""
+        rows = rows.select(self.keys).distinct()
+        for _, _, piece in self.pieces:
+            rows = rows.join(piece, self.keys, "left_anti")
+        return rows
+
+    def release(self) -> None:
+        for _, _, piece in self.pieces:
+            piece.unpersist()
+
+
 def _partitioned_by_source(edges: DataFrame) -> DataFrame:
     """Edges hash-partitioned by source and cached: every round's join then
     shuffles only the newest paths, never the edge table."""
@@ -132,13 +166,16 @@ class SpreadEdges:
         self.hubs = (self.edges.where("pieces > 1")
                      .groupBy(F.col("src").alias("node")).agg(F.first("pieces").alias("pieces")).persist())
 
+    def from_nodes(self, nodes: DataFrame) -> DataFrame:
+        """The out-links of ``nodes`` (``node`` and any other columns), with the other columns."""
+        last = F.coalesce(F.col("pieces"), F.lit(1)) - 1
+        pieces = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")
+        sent = nodes.join(self.hubs, "node", "left").select(*nodes.columns, pieces).withColumnRenamed("node", "src")
+        return self.edges.join(sent, ["src", "piece"])
+
     def next_ranks(self, ranks: DataFrame, damping: float) -> DataFrame:
         """``node, rank`` after one more round."""
-        last = F.coalesce(F.col("pieces"), F.lit(1)) - 1
-        pieces = F.explode(F.sequence(F.lit(0).cast("long"), last))
-        sent = ranks.join(self.hubs, "node", "left").select(F.col("node").alias("src"), "rank", pieces.alias("piece"))
-        carried = self.edges.join(sent, ["src", "piece"]).select(
-            "src", "dst", (F.col("rank") * F.col("share")).alias("contribution"))
+        carried = self.from_nodes(ranks).select("src", "dst", (F.col("rank") * F.col("share")).alias("contribution"))
         return rank_update(carried, damping).select("node", "rank")
 
     def release(self) -> None:
@@ -234,8 +271,8 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
     """All pairs joined by a directed path of one or more edges: ``src, dst``.
 
     Semi-naive iteration: each round extends only the paths found in the
-    previous round by one edge and keeps the pairs not known yet (an anti-join
-    against all known pairs). Each round's new pairs are written to
+    previous round by one edge and keeps the pairs not known yet; known pairs stay
+    where they are (see :class:`KnownRows`). Each round's new pairs are written to
     ``state_path`` as a partition; the closure is the union of all rounds.
     Raises instead of truncating when ``max_rounds`` is reached.
     """
@@ -245,7 +282,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
     else:
         bind_state(edges, state_path)
     store = RoundStore(spark, state_path)
-    e = _partitioned_by_source(store.save_static("edges", distinct_edges(edges)))
+    e, known = _partitioned_by_source(store.save_static("edges", distinct_edges(edges))), None
     try:
         done = store.completed_rounds("paths")
         if done:
@@ -256,18 +293,74 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000, state_path: str
         else:
             r = 0
             delta = store.write_round("paths", 0, e.select("src", "dst"))
+        known = KnownRows(store, "paths", ["src", "dst"], r)
         while True:
             if r >= max_rounds:
                 raise RuntimeError(f"transitive closure not complete after {max_rounds} rounds")
-            known = store.read_rounds("paths", r)
-            step = extend_paths(e, delta).select("src", "dst").distinct()
-            new = step.join(known, ["src", "dst"], "left_anti")
             r += 1
-            delta = store.write_round("paths", r, new)
+            delta = store.write_round("paths", r, known.new_among(extend_paths(e, delta)))
             if delta.isEmpty():
                 return store.read_rounds("paths", r)
+            known.add(r)
     finally:
         e.unpersist()
+        if known:
+            known.release()
+
+
+def link_depths(edges: DataFrame, start: str, max_rounds: int = 1000, state_path: str | None = None) -> DataFrame:
+    """Fewest edges from ``start`` to every node of the graph: ``node, depth``, null where no path leads.
+
+    A breadth-first search: each round follows only the out-links of the nodes that the
+    round before reached first. These nodes are written to ``state_path``, so a stopped run
+    goes on from its last round. Fails instead of stopping short at ``max_rounds``.
+    """
+    spark = edges.sparkSession
+    if state_path is None:
+        state_path = scratch_path(spark, "link-depths")
+    else:
+        bind_state(edges, state_path, start=start)
+    store = RoundStore(spark, state_path)
+    weighted = store.save_static("edges", weighted_edges(edges))
+    nodes = weighted.select(F.col("src").alias("node")).union(weighted.select("dst")).distinct()
+    spread, known = SpreadEdges(weighted), None
+    try:
+        done = store.completed_rounds("reached")
+        r = done[-1] if done else 0
+        newest = store.read_round("reached", r) if done else store.write_round("reached", 0, nodes.where(F.col("node") == start))
+        known = KnownRows(store, "reached", ["node"], r)
+        while not newest.isEmpty():
+            if r >= max_rounds:
+                raise RuntimeError(f"pages remain to be reached after {max_rounds} rounds")
+            r += 1
+            found = spread.from_nodes(newest).select(F.col("dst").alias("node"))
+            newest = store.write_round("reached", r, known.new_among(found))
+            known.add(r)
+    finally:
+        spread.release()
+        if known:
+            known.release()
+    depths = spark.read.parquet(store.table("reached")).select("node", F.col("round").cast("int").alias("depth"))
+    return nodes.join(depths, "node", "left")
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """``node, out_degree, in_degree`` over distinct edges; a self-link counts in both."""
+    ends = distinct_edges(edges).select(F.inline(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
+    return ends.groupBy("node").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
+
+
+def kth_largest(rows: DataFrame, column: str, k: int) -> int | None:
+    """The ``k``-th largest value of a column, equal values taking separate places; null if there are fewer rows.
+
+    Counts the rows of each distinct value first, so only the distinct values are put in
+    order. Degrees have few: their number grows with the square root of the edges.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("n"))
+    above = F.sum("n").over(Window.orderBy(F.desc(column)))
+    return counts.withColumn("above", above).where(F.col("above") >= k).agg(F.max(column)).first()[0]
 
 
 def connected_components(edges: DataFrame, name: str = "components", max_rounds: int = 60) -> DataFrame:

@@ -13,16 +13,16 @@ Losses: ``logistic`` (residual sigmoid(w.x) - label) and ``hinge`` (residual
 -y when y * w.x < 1, y = 2 * label - 1). An intercept is a trailing constant
 feature 1.0 whose weight starts at 1.0 and is penalised like the others.
 
-Each partition folds its rows into one partial gradient with NumPy over the
-Arrow buffers of the cached rows (dense ``features ARRAY<DOUBLE>`` or sparse
-``indices``/``values``, where the work follows the non-zeros); the partials are
-summed by feature index in a small aggregation. The plan is the same at every
-iteration (the weights travel with the task closure), so Spark compiles it once
-instead of once per iteration.
+The rows are packed into matrices once (see :mod:`tessera.operators.blocks`), dense
+``features ARRAY<DOUBLE>`` or sparse ``indices``/``values``, where the work follows the
+non-zeros. The plan is the same at every iteration (the weights travel with the task
+closure), so Spark compiles it once instead of once per iteration.
 
 With ``state_path`` the weights are appended to a small table every
 ``persist_every`` iterations, and a rerun with the same path resumes from the
-last saved iteration.
+last saved iteration. The state is tied to the parameters and to ``source``, the table
+that the points were made from: standardised features may differ in their last digits
+from run to run, as sums depend on how files are split.
 """
 
 from __future__ import annotations
@@ -30,12 +30,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import dense_dot, sigmoid
+from tessera.operators.blocks import Block, Design, PackedRows
 from tessera.session import bind_state, glob_paths
 
 LOSSES = ("logistic", "hinge")
@@ -48,24 +50,6 @@ class TrainResult:
     iterations: int
 
 
-class Design:
-    """How a training table stores its feature vectors."""
-
-    def __init__(self, width: int, features: str = "features", indices: str | None = None,
-                 values: str | None = None):
-        self.width = width
-        self.features = features
-        self.indices = indices
-        self.values = values
-
-    @property
-    def sparse(self) -> bool:
-        return self.indices is not None
-
-    def columns(self) -> list[str]:
-        return [self.indices, self.values] if self.sparse else [self.features]
-
-
 def residual(loss: str, margin: Column, label: Column) -> Column:
     """Per-row factor of the loss gradient: gradient = residual * x."""
     if loss == "logistic":
@@ -90,76 +74,25 @@ def _residual_np(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def _partial_gradients(design: Design, loss: str, weights: np.ndarray, intercept: float | None):
-    """Per-partition partial sums over Arrow batches, as ``(i, g, c)`` rows.
+def gradient_sums(rows: PackedRows, loss: str, weights: Sequence[float], intercept: float | None,
+                  share: float = 1.0, seed: int = 0) -> tuple[np.ndarray, float, int]:
+    """``(sum of residual * x, sum of residual, rows)`` for the given weights.
 
-    Row ``i = -1`` carries the sum of residuals and the row count; rows
-    ``i >= 0`` carry the summed ``residual * x_i`` (only the non-zero ones).
+    With a ``share`` below 1, each row takes part with this chance.
     """
-    import pyarrow as pa
+    w, b, width = np.asarray(weights, dtype=float), float(intercept or 0.0), rows.width
 
-    width, sparse = design.width, design.sparse
-    b = 0.0 if intercept is None else float(intercept)
+    def of(block: Block) -> np.ndarray:
+        r = _residual_np(loss, block.times(w) + b, block.label)
+        n = len(r)
+        if share < 1.0:
+            # The rows themselves seed the choice, so each block and partition draws its own.
+            drawn = np.random.default_rng([seed, crc32(block.x.tobytes())]).random(len(r)) < share
+            r, n = r * drawn, drawn.sum()
+        return np.concatenate([block.weighted_sum(r, width), [r.sum(), n]])
 
-    def run(batches):
-        g = np.zeros(width)
-        rs, n = 0.0, 0
-        for batch in batches:
-            rows = batch.num_rows
-            if rows == 0:
-                continue
-            label = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
-            if sparse:
-                idx_col, val_col = batch.column(design.indices), batch.column(design.values)
-                lengths = np.diff(idx_col.offsets.to_numpy())
-                idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                val = val_col.flatten().to_numpy(zero_copy_only=False).astype(float)
-                owner = np.repeat(np.arange(rows), lengths)
-                margin = np.bincount(owner, weights=val * weights[idx], minlength=rows) + b
-                r = _residual_np(loss, margin, label)
-                g += np.bincount(idx, weights=val * r[owner], minlength=width)
-            else:
-                col = batch.column(design.features)
-                lengths = np.diff(col.offsets.to_numpy())
-                if np.any(lengths != width):
-                    raise ValueError(f"feature vectors must all have {width} values")
-                x = col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows, width)
-                r = _residual_np(loss, x @ weights + b, label)
-                g += x.T @ r
-            rs += float(r.sum())
-            n += rows
-        keep = np.nonzero(g)[0]
-        yield pa.RecordBatch.from_pydict({
-            "i": pa.array(np.concatenate([[-1], keep]).astype(np.int32)),
-            "g": pa.array(np.concatenate([[rs], g[keep]])),
-            "c": pa.array(np.concatenate([[n], np.zeros(len(keep), dtype=np.int64)]).astype(np.int64)),
-        })
-
-    return run
-
-
-def gradient_sums(data: DataFrame, design: Design, loss: str, weights: Sequence[float],
-                  intercept: float | None, label: str = "label") -> tuple[np.ndarray, float, int]:
-    """``(sum of residual * x, sum of residual, rows)`` for the given weights.
-
-    Each partition folds its rows into one partial gradient with NumPy over
-    Arrow buffers, giving at most width + 1 small rows per partition, which
-    one small aggregation by feature index sums.
-    """
-    w = np.asarray(weights, dtype=float)
-    cols = [*design.columns(), F.col(label).cast("double").alias("label")]
-    fn = _partial_gradients(design, loss, w, intercept)
-    partials = data.select(*cols).mapInArrow(fn, "i int, g double, c long")
-    partials = partials.groupBy("i").agg(F.sum("g").alias("g"), F.sum("c").alias("c"))
-    g = np.zeros(design.width)
-    n, rs = 0, 0.0
-    for row in partials.collect():
-        if row["i"] == -1:
-            n += int(row["c"])
-            rs += float(row["g"])
-        else:
-            g[row["i"]] += row["g"]
-    return g, rs, n
+    *g, rs, n = rows.sum(of, width + 2)
+    return np.array(g), float(rs), int(n)
 
 
 def _load_state(spark: SparkSession, state_path: str | None):
@@ -179,18 +112,18 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
                      iterations: int = 100, step: float = 1.0, reg: float = 0.0,
                      tol: float = 1e-3, intercept: bool = False, batch_fraction: float = 1.0,
                      seed: int = 42, label: str = "label", state_path: str | None = None,
-                     persist_every: int = 25) -> TrainResult:
+                     persist_every: int = 25, source: DataFrame | None = None) -> TrainResult:
     """Full-batch (or mini-batch) gradient descent with the schedule above."""
     if loss not in LOSSES:
         raise ValueError(f"unknown loss {loss!r}")
     spark = points.sparkSession
-    data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
+    rows = PackedRows(points, design, label)
     try:
         w = np.zeros(design.width)
         b = 1.0 if intercept else None
         start, done = 1, False
         if state_path:
-            bind_state(data, state_path, loss=loss, width=design.width, step=step, reg=reg, tol=tol,
+            bind_state(points if source is None else source, state_path, loss=loss, width=design.width, step=step, reg=reg, tol=tol,
                        intercept=intercept, batch_fraction=batch_fraction, seed=seed)
         state = _load_state(spark, state_path)
         if state is not None:
@@ -200,10 +133,9 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
         t = start - 1
         while not done and t < iterations:
             t += 1
-            batch = data if batch_fraction >= 1.0 else data.sample(False, batch_fraction, seed + t)
-            g, gb, n = gradient_sums(batch, design, loss, w, b)
+            g, gb, n = gradient_sums(rows, loss, w, b, batch_fraction, seed + t)
             if n == 0:
-                if batch is data:  # no rows at all: nothing to update
+                if batch_fraction >= 1.0:  # no rows at all: nothing to update
                     t -= 1
                     break
                 continue
@@ -220,21 +152,21 @@ def gradient_descent(points: DataFrame, design: Design, loss: str = "logistic",
                 _save_state(spark, state_path, t, w, b, done)
         return TrainResult(tuple(float(v) for v in w), float(b) if b is not None else 0.0, t)
     finally:
-        data.unpersist()
+        rows.release()
 
 
 def summed_gradient_descent(points: DataFrame, design: Design, rounds: int = 5,
                             initial: Sequence[float] | None = None, label: str = "label") -> TrainResult:
     """Rounds of ``w -= sum(x * y * (sigmoid(y * w.x) - 1))``: no averaging, step or stopping."""
-    data = points.select(*design.columns(), F.col(label).cast("double").alias("label")).persist()
+    packed = PackedRows(points, design, label)
     try:
         w = np.zeros(design.width) if initial is None else np.array(initial, dtype=float)
         for _ in range(rounds):
-            g, _, _ = gradient_sums(data, design, "summed_logistic", w, None)
+            g, _, _ = gradient_sums(packed, "summed_logistic", w, None)
             w = w - g
         return TrainResult(tuple(float(v) for v in w), 0.0, rounds)
     finally:
-        data.unpersist()
+        packed.release()
 
 
 def gradient_table(points: DataFrame, width: int, weights: Sequence[float], loss: str = "summed_logistic",

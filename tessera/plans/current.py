@@ -13,14 +13,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats
 from tessera.plans.models import STANDARDISED_MODEL, saved_model
 from tessera.plans.profiles import PROFILE_POINTS_CTE
 from tessera.plans.readlogs import EVENTS_CTE, events
-from tessera.session import path_exists, scratch_path
+from tessera.session import glob_paths, path_exists, scratch_path
 from tessera.sources import profiles as prof
 from tessera.sources.profiles import PROFILE_WIDTH
 from tessera.sources.tables import read_table
@@ -165,6 +165,45 @@ def feature_summary_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     return s.select("snapshot", "period", "label", "feature_idx", "n", "mean", "variance")
 
 
+SUMMARY_SCHEMA = "period string, label double, feature_idx int, n long, total double, snapshot string"
+
+
+def update_summaries(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Row counts and sums per snapshot, class and feature, kept in a table at ``path``.
+
+    Only snapshots that the table lacks are parsed. Each has a folder of its own; to have a
+    snapshot summarised again after a new export, delete its folder.
+    """
+    records = read_table(spark, data_dir, "profile_records").select("key", "value", "period", "snapshot")
+    kept = {p.rstrip("/").rsplit("=", 1)[1] for p in glob_paths(spark, f"{path}/snapshot=*")}
+    missing = [r.snapshot for r in records.select("snapshot").distinct().collect() if r.snapshot not in kept]
+    if missing:
+        points = (prof.classify_records(records.where(F.col("snapshot").isin(missing))).where(F.col("reason").isNull())
+                  .select("period", "snapshot", "label", F.posexplode("features").alias("feature_idx", "value")))
+        (points.groupBy("period", "snapshot", "label", "feature_idx").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+         .repartition("snapshot").write.mode("append").partitionBy("snapshot").parquet(path))
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+
+
+def feature_drift_by_snapshot(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                              summary_path: str | None = None) -> DataFrame:
+    """How the class means of the channel shares change from each snapshot to the next of its period.
+
+    Returns ``period, label, feature_idx, snapshot, previous_snapshot, previous_mean, mean,
+    change, drifted``; ``drifted`` marks changes beyond the ``threshold`` (percentage points).
+    With a lasting ``summary_path``, a new snapshot costs only its own parsing.
+    """
+    summaries = update_summaries(spark, data_dir, summary_path or scratch_path(spark, "snapshot-summaries"))
+    # One row per snapshot, class and feature: each window holds as many rows as there are snapshots.
+    order = Window.partitionBy("period", "label", "feature_idx").orderBy("snapshot")
+    means = summaries.where("feature_idx > 0").withColumn("mean", F.col("total") / F.col("n"))
+    change = F.col("mean") - F.col("previous_mean")
+    return (means.withColumn("previous_snapshot", F.lag("snapshot").over(order)).withColumn("previous_mean", F.lag("mean").over(order))
+            .where("previous_snapshot IS NOT NULL")
+            .select("period", "label", "feature_idx", "snapshot", "previous_snapshot", "previous_mean", "mean",
+                    change.alias("change"), (F.abs(change) > threshold).alias("drifted")))
+
+
 def daily_reads_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads and readers per event day and the reader's current monthly label.
 
@@ -180,13 +219,13 @@ def daily_reads_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
-_MONTH_POINTS = (PROFILE_POINTS_CTE
+MONTH_POINTS_CTE = (PROFILE_POINTS_CTE
                  .replace("FROM profile_records WHERE snapshot = '20260301'",
                           "FROM profile_records WHERE period = 'month'")
                  .replace("SELECT kf[1] AS id,", "SELECT kf[1] AS id, snapshot, key, value,"))
 
 PROFILE_LATEST_UPSERT_SQL = f"""
-WITH {_MONTH_POINTS}
+WITH {MONTH_POINTS_CTE}
 SELECT id, snapshot, label, features FROM pts
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot DESC, value, key) = 1
 """
@@ -203,10 +242,21 @@ SELECT snapshot, period, label, i::INTEGER AS feature_idx, count(*) AS n,
 FROM ex GROUP BY ALL
 """
 
+FEATURE_DRIFT_BY_SNAPSHOT_SQL = f"""
+WITH {_ALL_POINTS},
+ex AS (SELECT snapshot, period, label, unnest(features) AS x, unnest(range(len(features))) AS i FROM pts),
+m AS (SELECT period, label, i::INTEGER AS feature_idx, snapshot, avg(x) AS mean FROM ex WHERE i > 0 GROUP BY ALL),
+d AS (SELECT *, lag(snapshot) OVER w AS previous_snapshot, lag(mean) OVER w AS previous_mean
+      FROM m WINDOW w AS (PARTITION BY period, label, feature_idx ORDER BY snapshot))
+SELECT period, label, feature_idx, snapshot, previous_snapshot, previous_mean, mean, mean - previous_mean AS change,
+       abs(mean - previous_mean) > 0.5 AS drifted
+FROM d WHERE previous_snapshot IS NOT NULL
+"""
+
 MATERIALIZE_PROFILE_POINTS_SQL = f"WITH {_ALL_POINTS} SELECT snapshot, period, id, label, features FROM pts"
 
 DAILY_READS_BY_SEX_SQL = f"""
-WITH {_MONTH_POINTS.rstrip()},
+WITH {MONTH_POINTS_CTE.rstrip()},
 {EVENTS_CTE.strip()},
 cur AS (SELECT id, label FROM pts
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot DESC, value, key) = 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.session import written
 from tessera.sources import links
 from tessera.sources.tables import read_table
 
@@ -69,6 +70,35 @@ def pagerank_converged(spark: SparkSession, data_dir: str, damping: float = 0.85
     return graph.pagerank_until_stable(page_edges(spark, data_dir), damping, state_path=state_path)
 
 
+HOME_PAGE = "https://www.portal.test/"
+
+
+def click_depth(spark: SparkSession, data_dir: str, home: str = HOME_PAGE, max_rounds: int = 1000,
+                state_path: str | None = None) -> DataFrame:
+    """Clicks needed from the home page to every page (``node, depth``); null where no path leads."""
+    return graph.link_depths(page_edges(spark, data_dir), home, max_rounds, state_path)
+
+
+def hub_pages(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+    """Pages in the top 0.1% by out- or in-degree, ties included, with their share of all edges."""
+    pages = written(graph.degrees(page_edges(spark, data_dir)), "degrees")
+    n, edges = pages.agg(F.count("*"), F.sum("out_degree")).first()
+    k = -(-n // one_in)
+    hub = F.lit(False)
+    for column in ("out_degree", "in_degree"):
+        limit = graph.kth_largest(pages, column, k) if n else 1
+        hub = hub | (F.col(column) >= max(1, limit))
+    return pages.where(hub).select("node", "out_degree", "in_degree", (F.col("out_degree") / edges).alias("out_share"),
+                                   (F.col("in_degree") / edges).alias("in_share"))
+
+
+def doc_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hang together through links, in any direction: ``doc, cluster, size``."""
+    found = written(graph.connected_components(doc_edges(spark, data_dir), "doc-clusters"), "doc-clusters")
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "size")
+
+
 def pagerank_doc_links(spark: SparkSession, data_dir: str, rounds: int = 10, damping: float = 0.85,
                        state_path: str | None = None) -> DataFrame:
     """The same PageRank over the document-link table."""
@@ -186,6 +216,25 @@ FROM doc_links WHERE dst_doc IS NOT NULL GROUP BY ALL
 
 DOC_EDGES_CTE = "e AS (SELECT DISTINCT src_doc AS src, dst_doc AS dst FROM doc_links WHERE dst_doc IS NOT NULL)"
 
+HUB_PAGES_SQL = f"""
+WITH {LINK_EDGES_CTE}, e AS (SELECT DISTINCT src, dst FROM le),
+d AS (SELECT node, sum(o)::BIGINT AS out_degree, sum(i)::BIGINT AS in_degree
+      FROM (SELECT src AS node, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst, 0, 1 FROM e) GROUP BY node),
+r AS (SELECT *, row_number() OVER (ORDER BY out_degree DESC) AS o, row_number() OVER (ORDER BY in_degree DESC) AS i,
+             ceil(count(*) OVER () / 1000) AS k FROM d),
+l AS (SELECT greatest(1, min(out_degree) FILTER (o <= k)) AS o, greatest(1, min(in_degree) FILTER (i <= k)) AS i FROM r)
+SELECT node, out_degree, in_degree, out_degree / (SELECT count(*) FROM e) AS out_share, in_degree / (SELECT count(*) FROM e) AS in_share
+FROM d, l WHERE out_degree >= l.o OR in_degree >= l.i
+"""
+
+DOC_LINK_CLUSTERS_SQL = f"""
+WITH RECURSIVE {DOC_EDGES_CTE},
+b AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+c AS (SELECT src AS doc, src AS other FROM b UNION SELECT c.doc, b.dst FROM c JOIN b ON c.other = b.src),
+g AS (SELECT doc, min(other) AS cluster FROM c GROUP BY doc)
+SELECT doc, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM g
+"""
+
 CLOSURE_CTE = f"""
 {DOC_EDGES_CTE},
 tc(src, dst) AS (SELECT src, dst FROM e UNION SELECT tc.src, e.dst FROM tc JOIN e ON tc.dst = e.src)

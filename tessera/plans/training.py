@@ -15,8 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import key_number
 from tessera.operators import linear, metrics, stats
 from tessera.operators import split as splits
+from tessera.operators.blocks import PackedRows
+from tessera.operators.penalised import Fit, fit_penalised, unseen_losses
 from tessera.plans.models import WEEKLY_SNAPSHOT
 from tessera.plans.profiles import DEFAULT_SNAPSHOT, snapshot_points, snapshot_records
 from tessera.session import path_exists, scratch_path
@@ -50,7 +53,7 @@ def train_logistic(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_S
     """Full-batch logistic regression on the standardised training side: ``weights, iterations``."""
     pts, _ = _standardised_sides(spark, data_dir, snapshot)
     r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "logistic", iterations,
-                                step, reg, tol, state_path=state_path)
+                                step, reg, tol, state_path=state_path, source=snapshot_records(spark, data_dir, snapshot))
     return _weights_frame(spark, r)
 
 
@@ -60,7 +63,8 @@ def train_logistic_l2_intercept(spark: SparkSession, data_dir: str, snapshot: st
     """Logistic regression with L2 penalty and an intercept (its weight starts at 1.0)."""
     pts, _ = _standardised_sides(spark, data_dir, snapshot)
     r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "logistic", iterations,
-                                step, reg, tol, intercept=True, state_path=state_path)
+                                step, reg, tol, intercept=True, state_path=state_path,
+                                source=snapshot_records(spark, data_dir, snapshot))
     return _weights_frame(spark, r, with_intercept=True)
 
 
@@ -70,7 +74,7 @@ def train_svm(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSH
     """Linear SVM by subgradient descent with L2 penalty on the standardised training side."""
     pts, _ = _standardised_sides(spark, data_dir, snapshot)
     r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "hinge", iterations,
-                                step, reg, tol, state_path=state_path)
+                                step, reg, tol, state_path=state_path, source=snapshot_records(spark, data_dir, snapshot))
     return _weights_frame(spark, r)
 
 
@@ -121,8 +125,9 @@ def train_evaluate_profile_logistic(spark: SparkSession, data_dir: str, snapshot
                       quarantine_path or scratch_path(spark, "train-evaluate-quarantine"), bool(state_path), True)
     pts, scaler = _standardised_sides(spark, data_dir, snapshot, mask_first=True)
     state_path = state_path or scratch_path(spark, "train-evaluate-state")
-    r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "logistic", iterations,
-                                step, 0.0, tol, state_path=state_path)
+    r = linear.gradient_descent(pts.where(F.col("side") == "train"), DENSE, "logistic", iterations, step, 0.0, tol,
+                                state_path=state_path,
+                                source=snapshot_records(spark, data_dir, snapshot).withColumn("masked", F.lit(True)))
     model = LinearModel("logistic", r.weights, 0.0, 0.5, scaler.mean, scaler.std, model_id="profile-logistic")
     model.save(spark, model_path or scratch_path(spark, "profile-logistic-model"))
     # The training rows are already standardised; score them with the bare weights.
@@ -143,12 +148,43 @@ def train_save_profile_svm(spark: SparkSession, data_dir: str, snapshot: str = W
                       quarantine_path or scratch_path(spark, "train-svm-quarantine"), bool(state_path))
     pts = snapshot_points(spark, data_dir, snapshot)
     state_path = state_path or scratch_path(spark, "train-svm-state")
-    r = linear.gradient_descent(pts, DENSE, "hinge", iterations, step, reg, tol, state_path=state_path)
+    r = linear.gradient_descent(pts, DENSE, "hinge", iterations, step, reg, tol, state_path=state_path,
+                                source=snapshot_records(spark, data_dir, snapshot))
     model = LinearModel("svm", r.weights, 0.0, 0.0, model_id="profile-svm")
     model.save(spark, model_path or scratch_path(spark, "profile-svm-model"))
     return spark.createDataFrame(list(enumerate(float(w) for w in r.weights)), "feature_idx int, weight double")
 
 
+FOLDS = 5
+
+
+def choose_l2_penalty(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
+                      penalties: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), model_path: str | None = None) -> DataFrame:
+    """Cross-validate L2 penalties of the sex classifier; save the best one's model, fitted on all rows.
+
+    Users are dealt to five folds by a hash of their id. For each penalty, every row is scored
+    by the model that was fitted without its fold, and the smallest mean loss wins (on a tie the
+    smallest penalty). All models are fitted together, over one packed copy of the standardised
+    rows. Returns ``penalty, rows, log_loss, chosen``.
+    """
+    _require_new(spark, model_path)
+    points = snapshot_points(spark, data_dir, snapshot)
+    scaler = stats.fit_scaler(points)
+    rows = PackedRows(scaler.transform(points).withColumn("fold", F.pmod(key_number("id", 11), F.lit(FOLDS))), DENSE, fold="fold")
+    try:
+        fits = [Fit(float(p), fold) for p in sorted(penalties) for fold in range(FOLDS)]
+        found = unseen_losses(rows, fits, fit_penalised(rows, fits)).reshape(len(penalties), FOLDS, 2).sum(1)
+        losses = found[:, 1] / found[:, 0]
+        best = int(losses.argmin())
+        weights = fit_penalised(rows, [Fit(float(sorted(penalties)[best]))])[0].tolist()
+    finally:
+        rows.release()
+    model = LinearModel("logistic", tuple(weights[:-1]), weights[-1], 0.5, scaler.mean, scaler.std, model_id="profile-logistic-l2")
+    model.save(spark, model_path or scratch_path(spark, "penalty-model"))
+    table = [(float(p), int(n), float(loss), i == best) for i, (p, (n, _), loss) in enumerate(zip(sorted(penalties), found, losses))]
+    return spark.createDataFrame(table, "penalty double, rows long, log_loss double, chosen boolean")
+
+
 # ---------------------------------------------------------------------------
 # Converged, regularised classifiers (Spark ML solvers).
 

@@ -183,3 +183,21 @@ def test_unknown_sex_is_predicted_for_the_right_records(spark, tmp_path):
         f"{tmp_path}/profile_records.parquet")
     got = {r.id for r in T.predict_unknown_sex(spark, str(tmp_path)).collect()}
     assert got == {f"{i * 5 + j:016x}" for i in range(30) for j in (2, 3, 4)}
+
+
+def test_training_resumes_after_files_are_split_anew(spark, sf0001, tmp_path):
+    state = str(tmp_path / "state")
+    T.train_logistic(spark, sf0001, iterations=25, tol=0.0, state_path=state)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        further = T.train_logistic(spark, sf0001, iterations=30, tol=0.0, state_path=state).first()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    direct = T.train_logistic(spark, sf0001, iterations=30, tol=0.0).first()
+    assert further.weights == pytest.approx(direct.weights, rel=1e-9)
+    with pytest.raises(ValueError, match="other data"):
+        T.train_logistic(spark, sf0001, snapshot="20260401", iterations=30, state_path=state)

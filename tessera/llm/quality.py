@@ -93,15 +93,21 @@ class LabelModel:
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3, rounds: int = 12) -> np.ndarray:
-    """Weights and intercept of a logistic scorer of soft labels (Newton steps, both classes weighing alike)."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)]).astype(np.float64)
+    """Weights and intercept of a logistic scorer of soft labels (Newton steps, both classes weighing alike).
+
+    Sums go over a thousand rows at a time, so the features never exist a second time in double precision.
+    """
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
-    weight = (target / share + (1 - target) / (1 - share)) / (2 * len(x))
-    w = np.zeros(x.shape[1])
+    weight = (target / share + (1 - target) / (1 - share)) / (2 * len(features))
+    w = np.zeros(features.shape[1] + 1)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (weight * (p - target)) + penalty * w
-        curvature = (x * (weight * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
+        gradient, curvature = penalty * w, penalty * np.eye(len(w))
+        for start in range(0, len(features), 1000):
+            some = slice(start, start + 1000)
+            x = np.column_stack([features[some].astype(np.float64), np.ones(len(features[some]))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            gradient += x.T @ (weight[some] * (p - target[some]))
+            curvature += (x * (weight[some] * p * (1 - p))[:, None]).T @ x
         step = np.linalg.solve(curvature, gradient)
         w -= step
         if np.abs(step).max() < 1e-6:

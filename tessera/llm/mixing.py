@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.llm.texts import read_documents, spare_name
+from tessera.session import written
 
 #: Without given weights, a source weighs its number of documents to this power.
 TEMPERATURE = 0.7
@@ -63,8 +64,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     at its end. An empty table gives an empty mix.
     """
     name, steps, copy, order = (spare_name(docs, n) for n in ("mixed_source", "copy_steps", "copy", "mixed_order"))
-    rates = repetition_rates(docs, weights, source, temperature).select(
-        F.col("source").alias(name), poisson_steps("rate").alias(steps))
+    # Written, the table has a known size, so Spark broadcasts it if it is small and shuffles no document for the join.
+    rates = written(repetition_rates(docs, weights, source, temperature).select(
+        F.col("source").alias(name), poisson_steps("rate").alias(steps)), "repetition-rates")
     key = [F.col(f"`{c}`") for c in ("doc_id", "text") if c in docs.columns]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53))
     joined = docs.join(rates, F.col(source).cast("string").eqNullSafe(F.col(name)))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import boilerplate, bpe, mixing, ngram_join, quality
-from tessera.llm.texts import read_documents, written
+from tessera.llm.texts import read_documents
+from tessera.session import written
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the digest of the text that they decode to."""
-    ranks = bpe.load_ranks()
-    return bpe.with_decoded_digest(bpe.encode(docs, ranks), ranks)
+    return bpe.encode_checked(docs, bpe.load_ranks())
 
 
 STAGES = [

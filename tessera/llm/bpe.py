@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.subwords import Ragged, TextEncoder
-from tessera.llm.texts import read_documents, whole_text
+from tessera.llm.texts import read_documents, small_batches, whole_text
 
 
 def load_ranks(rank_file: str | None = None) -> dict[bytes, int]:
@@ -80,7 +80,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and the token ids (``ids``) of every text; a null text has none. Rows stay, repeated ones too."""
     def run(batches):
         encoder = rank_encoder(ranks)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = encoder(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(found, pa.list_(pa.int32()))})
 
@@ -98,23 +98,23 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, bytes binary")
 
 
-def with_decoded_digest(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and ``ids`` with the SHA-256 of the bytes that the ids decode to (``decoded_sha256``)."""
+def encode_checked(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encode`` with the SHA-256 of the bytes that the ids decode to (``decoded_sha256``), in one pass."""
     def run(batches):
-        decoder = Decoder(ranks)
-        for batch in batches:
-            digests = [sha256(decoder(np.array(i or [], np.int64))).hexdigest() for i in batch["ids"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"],
-                                   "decoded_sha256": pa.array(digests, pa.string())})
+        encoder, decoder = rank_encoder(ranks), Decoder(ranks)
+        for batch in small_batches(batches):
+            found = encoder(batch["text"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(found, pa.list_(pa.int32())),
+                                   "decoded_sha256": pa.array([sha256(decoder(i)).hexdigest() for i in found], pa.string())})
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded_sha256 string")
+    return _texts(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded_sha256 string")
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Number and digest of every text's token ids, and the digest of the bytes that they decode to."""
     def run(batches):
         encoder, decoder = rank_encoder(ranks), Decoder(ranks)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = encoder(batch["text"].to_pylist())
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array([len(i) for i in found], pa.int64()),

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import as_bytes, read_documents, slices, spare_name, whole_text, written
+from tessera.llm.texts import as_bytes, read_documents, slices, spare_name, whole_text
 from tessera.operators.graph import connected_components
+from tessera.session import written
 
 FRAGMENTS = 4
 BLOCK_SETS = 512

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import as_bytes, read_documents, whole_text, written
+from tessera.llm.texts import as_bytes, read_documents, whole_text
+from tessera.session import written
 from tessera.sources.tables import read_table
 
 BUCKETS = 10_000

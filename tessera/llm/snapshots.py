@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import as_bytes, read_documents, whole_text, written
+from tessera.llm.texts import as_bytes, read_documents, whole_text
+from tessera.session import written
 
 BLANKS = b" \t\n\v\f\r"
 #: Digests in one filter, about; a snapshot gets as many filters as it needs.

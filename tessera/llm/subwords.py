@@ -71,10 +71,13 @@ class Ragged:
 class TextEncoder:
     """Encodes texts with a function that encodes a list of pieces; it sees each distinct piece once.
 
-    Cuts and pieces are remembered from batch to batch, up to ``REMEMBERED`` cuts.
+    Cuts and pieces are remembered from call to call, until they take about ``REMEMBERED``
+    bytes. A call adds to them, so callers pass about a megabyte of texts at a time.
     """
 
-    REMEMBERED = 1 << 20
+    REMEMBERED = 96 << 20
+    #: Bytes that a cut takes beside its characters: entries of three dictionaries, two strings and its ids.
+    CUT_BYTES = 500
     AT_ONCE = 4096
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]):
@@ -84,6 +87,7 @@ class TextEncoder:
     def forget(self) -> None:
         self.cuts, self.ids, self.sizes = Cuts(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.known: dict[str, list[int]] = {}
+        self.held = 0
 
     def encode_cuts(self, cuts: list[str]) -> list[list[int]]:
         pieces = [SPLIT.findall(c) for c in cuts]
@@ -94,10 +98,12 @@ class TextEncoder:
         return [self.known[found[0]] if len(found) == 1 else [i for p in found for i in self.known[p]] for found in pieces]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.cuts.all) > self.REMEMBERED:
+        if self.held > self.REMEMBERED:
             self.forget()
         found = [self.cuts.of(t) for t in texts]
-        new = self.encode_cuts(self.cuts.all[len(self.sizes):])
+        cuts = self.cuts.all[len(self.sizes):]
+        self.held += sum(map(len, cuts)) * 4 + len(cuts) * self.CUT_BYTES
+        new = self.encode_cuts(cuts)
         self.sizes = np.concatenate([self.sizes, np.array([len(i) for i in new], np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32)])
         words = Ragged(self.ids, self.sizes)

@@ -12,6 +12,7 @@ any store that Spark reaches, and a reader can fetch any run by its index alone.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.subwords import TextEncoder
-from tessera.llm.texts import read_documents, whole_text
+from tessera.llm.texts import read_documents, small_batches, whole_text
 from tessera.session import scratch_path
 
 BLOCK_IDS = 1 << 16
@@ -48,12 +49,23 @@ def unpack_block(block: dict) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {byte: byte if byte in visible else next(others) for byte in range(256)}
+
+
+@lru_cache(maxsize=1)
 def tokenizer_encoder(definition: str) -> TextEncoder:
-    """An encoder by a tokenizer definition (JSON); names of special tokens in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    """An encoder by a tokenizer definition (JSON); names of special tokens in a text are ordinary text.
+
+    Texts are split here, so the library only merges. A worker keeps the encoder from task
+    to task, with the words that it has learned.
+    """
+    model, characters = Tokenizer.from_str(definition).model, byte_characters()
+    return TextEncoder(lambda words: [[t.id for t in model.tokenize(w.encode().decode("latin-1").translate(characters))]
+                                      for w in words])
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
@@ -74,7 +86,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "sizes": pa.array([[len(f) for f in found]], pa.list_(pa.int32())), "blocks": pa.array([blocks], BLOCKS)})
 
-        for batch in batches:
+        for batch in small_batches(batches):
             part = batch["part"][0].as_py() if batch.num_rows else part
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"].to_pylist())):
                 doc_ids.append(doc_id)

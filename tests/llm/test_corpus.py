@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+import corpus_pipeline
 
 from tessera.llm import (boilerplate, bpe, context_tree, mixing, multiset_hash, ngram_join, quality, snapshots, subwords,
                          token_files, toxicity)
@@ -177,7 +181,7 @@ def test_encoding_agrees_with_library_and_decodes(spark):
 
 def test_tokens_carry_the_digest_of_their_text(odd_docs):
     ranks = bpe.load_ranks()
-    rows = bpe.with_decoded_digest(bpe.encode(odd_docs.where("doc_id IS NOT NULL"), ranks), ranks).collect()
+    rows = bpe.encode_checked(odd_docs.where("doc_id IS NOT NULL"), ranks).collect()
     assert all(r.decoded_sha256 == hashlib.sha256((ODD[r.doc_id] or "").encode()).hexdigest() for r in rows)
 
 
@@ -228,16 +232,73 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
         i: (len(sets[i]), lead[i], sum(linked[i]) - 1) for i in range(60)}
 
 
-def test_token_files_round_trip(spark, odd_docs, monkeypatch, tmp_path):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def test_token_files_match_the_library(spark, odd_docs, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
         definition = f.read()
-    encoder = token_files.tokenizer_encoder(definition)
-    token_files.write_tokens(odd_docs.where("doc_id IS NOT NULL"), definition, str(tmp_path / "ids"))
+    special = documents(spark, ["x <|endoftext|> y<|endoftext|>", "\x00\x1c a\x1c b", "a\r\n x　y\u0085 z"]).withColumn("doc_id", F.col("doc_id") + 50)
+    docs = odd_docs.where("doc_id IS NOT NULL").union(special)
+    token_files.write_tokens(docs, definition, str(tmp_path / "ids"))
     rows = token_files.read_tokens(spark, str(tmp_path / "ids")).orderBy("start").collect()
-    start = 0
-    for r, i in zip(rows, sorted([*range(len(ODD)), 10])):
-        ids = [*encoder([ODD[i] or ""])[0].tolist(), 0]
-        assert (r.doc_id, r.start, r.n_tokens, list(r.ids)) == (i, start, len(ids), ids)
+    sums = [r.ids_crc32 for r in token_files.read_tokens(spark, str(tmp_path / "ids"), digest=True).orderBy("start").collect()]
+    start, expected = 0, docs.orderBy("doc_id").collect()
+    assert len(rows) == len(expected)
+    for r, doc, checksum in zip(rows, expected, sums):
+        ids = [*library.encode(doc.text or "", add_special_tokens=False).ids, 0]
+        assert (r.doc_id, r.start, r.n_tokens, list(r.ids)) == (doc.doc_id, start, len(ids), ids)
+        assert checksum == crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    token_files.write_tokens(docs.where("false"), definition, str(tmp_path / "none"))
+    assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_id_blocks_round_trip():
     block = np.arange(70_000, dtype=np.uint32)
     assert (token_files.unpack_block(token_files.pack_block(block)) == block).all()
+
+
+def test_encoder_forgets_and_agrees(monkeypatch):
+    monkeypatch.setattr(subwords.TextEncoder, "REMEMBERED", 2000)
+    encoder = bpe.rank_encoder(bpe.load_ranks())
+    texts = [PROSE, "Lower fields again, again.", PROSE[::-1], PROSE]
+    assert [encoder([t])[0].tolist() for t in texts] == [i.tolist() for i in bpe.rank_encoder(bpe.load_ranks())(texts)]
+
+
+def test_severity_without_labels(spark, odd_docs):
+    labels = spark.createDataFrame([(1, None), (None, 1), (3, 0), (3, 0), (99, 1)], "doc_id long, toxic int")
+    for known in (labels.where("false"), labels):
+        model = toxicity.fit_severity(odd_docs, known)
+        rows = toxicity.score_severity(odd_docs, model).collect()
+        assert len(rows) == odd_docs.count() and not any(r.toxic for r in rows)
+        assert toxicity.score_severity(odd_docs.where("false"), model).count() == 0
+    assert not toxicity.fit_severity(odd_docs.where("false"), labels).weights
+
+
+def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs):
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    docs = odd_docs.withColumn("lang", F.lit("en")).select(columns)
+    for table in (docs, docs.where("false")):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            found = stage(spark, table, "")
+            assert found.columns == columns, name
+            assert name == "source mixing" or found.count() <= table.count()
+        rows = corpus_pipeline.encode(spark, table, "").collect()
+        texts = {r.doc_id: r.text or "" for r in table.collect()}
+        assert len(rows) == table.count()
+        assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)
+
+
+def test_pipeline_keeps_clean_texts_and_one_copy(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    def prose():
+        return " ".join(" ".join(rng.choice([f"word{i}" for i in range(300)], 9)).capitalize() + "." for _ in range(8))
+    clean = [prose() for _ in range(40)]
+    texts = clean + [clean[0], clean[1] + " End.", "", None]
+    rows = [(i, t, "en", f"s{i % 4}", len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "").cache()
+        assert {r.doc_id for r in docs.collect()} >= set(range(40)), name
+    assert {r.doc_id for r in docs.collect()} == set(range(40))

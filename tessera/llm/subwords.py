@@ -80,8 +80,9 @@ class TextEncoder:
     CUT_BYTES = 500
     AT_ONCE = 4096
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], remembered: int | None = None):
         self.encode_pieces = encode_pieces
+        self.most = remembered or self.REMEMBERED
         self.forget()
 
     def forget(self) -> None:
@@ -98,7 +99,7 @@ class TextEncoder:
         return [self.known[found[0]] if len(found) == 1 else [i for p in found for i in self.known[p]] for found in pieces]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if self.held > self.REMEMBERED:
+        if self.held > self.most:
             self.forget()
         found = [self.cuts.of(t) for t in texts]
         cuts = self.cuts.all[len(self.sizes):]

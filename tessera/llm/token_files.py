@@ -65,7 +65,7 @@ def tokenizer_encoder(definition: str) -> TextEncoder:
     """
     model, characters = Tokenizer.from_str(definition).model, byte_characters()
     return TextEncoder(lambda words: [[t.id for t in model.tokenize(w.encode().decode("latin-1").translate(characters))]
-                                      for w in words])
+                                      for w in words], remembered=192 << 20)
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:

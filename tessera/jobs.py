@@ -19,15 +19,15 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tessera.plans import current, graphs, libsvm, models, profiles, readers, readlogs, segments, training
+from tessera.plans import current, graphs, imports, libsvm, models, profiles, readers, readlogs, segments, training
 from tessera.session import build_session
 from tessera.streaming import jobs as streaming
 
-JOB_MODULES = (profiles, models, training, graphs, readlogs, readers, current, segments, libsvm, streaming)
+JOB_MODULES = (imports, profiles, models, training, graphs, readlogs, readers, current, segments, libsvm, streaming)
 
 
 #: Functions of these modules that only prepare the input of jobs.
-INPUTS = {"all_snapshot_points", "doc_edges", "events", "held_out_scored", "link_lines", "page_edges", "points",
+INPUTS = {"all_snapshot_points", "current_profiles", "doc_edges", "events", "held_out_scored", "link_lines", "page_edges", "points",
           "read_logs", "registry", "saved_model", "snapshot_points", "snapshot_records", "standardized_points",
           "stream_table", "update_summaries", "usable_models", "valid_period_records"}
 

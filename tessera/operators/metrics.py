@@ -9,11 +9,11 @@ within each range in parallel, and offset by the (few) range totals.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,16 +58,15 @@ def _range_cuts(values: DataFrame, col: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     row = values.agg(F.percentile_approx(col, probs, 10000).alias("q")).first()
     qs = row["q"] or []
-    return sorted({float(v) for v in qs})
+    return sorted({float(v) for v in qs if math.isfinite(v)})
 
 
-def _bucket_of(col: str, cuts: list[float]) -> Column:
-    """Index of the range holding ``col``: the number of cut points at or below it (missing: 0)."""
-    @F.pandas_udf("int")
-    def search(values: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, values, side="right").astype("int32"))
-
-    return F.when(F.col(col).isNull(), 0).otherwise(search(col))
+def _with_bucket(rows: DataFrame, col: str, cuts: list[float]) -> DataFrame:
+    """``rows`` with ``bucket``: the number of cut points at or below ``col`` (missing: 0; NaN: above all)."""
+    if not cuts:
+        return rows.withColumn("bucket", F.when(F.isnan(col), 1).otherwise(0))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=col, outputCol="bucket", handleInvalid="keep")
+    return ranges.transform(rows).withColumn("bucket", F.when(F.col(col).isNull(), 0).otherwise(F.col("bucket").cast("int")))
 
 
 def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: str = "label",
@@ -80,11 +79,11 @@ def ranking_auc(scored: DataFrame, score: str, by: Sequence[str] = (), label: st
     by = list(by)
     spark = scored.sparkSession
     # Distinct scores per group, cached: read once for the cut points, once for the area.
-    per = (scored.groupBy(*by, F.col(score).alias("s"))
+    per = (scored.groupBy(*by, F.col(score).cast("double").alias("s"))
            .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
                 F.count_if(F.col(label) == 0.0).alias("neg"))).persist()
     cuts = _range_cuts(per, "s", buckets)
-    per = per.withColumn("bucket", _bucket_of("s", cuts))
+    per = _with_bucket(per, "s", cuts)
     within = Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
     # One row per (group, range): bounded by the number of ranges per group.
@@ -116,9 +115,9 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", bins: int =
     which bounds the error. Returns ``positives, negatives, auc_est``.
     """
     spark = scored.sparkSession
-    s = scored.select(F.col(score).alias("s"), F.col(label).alias("y")).persist()
+    s = scored.select(F.col(score).cast("double").alias("s"), F.col(label).alias("y")).persist()
     cuts = _range_cuts(s, "s", bins)
-    per = (s.withColumn("bucket", _bucket_of("s", cuts))
+    per = (_with_bucket(s, "s", cuts)
            .groupBy("bucket")
            .agg(F.count_if(F.col("y") == 1.0).alias("pos"), F.count_if(F.col("y") == 0.0).alias("neg")))
     # At most `bins` rows remain, so one ordered window over them is bounded.

@@ -54,19 +54,23 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_id(rows)
 
 
+def current_profiles(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """Every user's latest valid record of a period: ``id, snapshot, label, features``."""
+    return latest_per_id(valid_period_records(spark, data_dir, period)).select("id", "snapshot", "label", "features")
+
+
 def profile_latest_upsert(spark: SparkSession, data_dir: str, period: str = "month",
                           table_path: str | None = None) -> DataFrame:
     """The current profile of every user of a period: ``id, snapshot, label, features``.
 
-    With ``table_path`` the result is merged into the table stored there (a
-    new version is written and published; see :func:`publish`).
+    The records are merged into the table stored at ``table_path`` (by default a new
+    one under the session's checkpoint folder): a new version is written and
+    published; see :func:`publish`.
     """
-    batch = valid_period_records(spark, data_dir, period)
-    if table_path:
-        merged = merge_current(read_published(spark, table_path), batch)
-        publish(merged, table_path, {"source": data_dir})
-        return read_published(spark, table_path).select("id", "snapshot", "label", "features")
-    return latest_per_id(batch).select("id", "snapshot", "label", "features")
+    table_path = table_path or scratch_path(spark, "current-profiles")
+    merged = merge_current(read_published(spark, table_path), valid_period_records(spark, data_dir, period))
+    publish(merged, table_path, {"source": data_dir})
+    return read_published(spark, table_path).select("id", "snapshot", "label", "features")
 
 
 def publish(df: DataFrame, table_path: str, meta: dict[str, str] | None = None) -> str:
@@ -103,7 +107,7 @@ def score_latest_profiles(spark: SparkSession, data_dir: str, output_path: str |
     The model id and save time used are recorded with the published version.
     """
     model = saved_model(spark, data_dir, model_id).require_kind("logistic").check_width(PROFILE_WIDTH)
-    current = profile_latest_upsert(spark, data_dir, "month")
+    current = current_profiles(spark, data_dir)
     scored = model.transform(current).select(
         "id", "snapshot", F.col("label").alias("reported_label"), "score", "prediction")
     output_path = output_path or scratch_path(spark, "profile-predictions")
@@ -211,7 +215,7 @@ def daily_reads_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     becomes a handful of rows before the join with the profiles.
     """
     per_user = events(spark, data_dir).groupBy("event_day", "user_id").agg(F.count("*").alias("reads"))
-    current = profile_latest_upsert(spark, data_dir, "month").select(F.col("id").alias("user_id"), "label")
+    current = current_profiles(spark, data_dir).select(F.col("id").alias("user_id"), "label")
     joined = per_user.join(current, "user_id", "left")
     return joined.groupBy("event_day", "label").agg(F.sum("reads").alias("reads"), F.count("*").alias("readers"))
 

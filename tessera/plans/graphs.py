@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.session import written
+from tessera.session import scratch_path, written
 from tessera.sources import links
 from tessera.sources.tables import read_table
 
@@ -28,11 +28,12 @@ def doc_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_edges(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Distinct ``src, dst`` of the link lines with the number of lines giving each.
 
-    With ``quarantine_path``, lines without two tokens are written there.
+    Lines without two tokens are written to ``quarantine_path`` (by default a new
+    folder under the session's checkpoint folder).
     """
     lines = link_lines(spark, data_dir)
-    if quarantine_path:
-        links.link_line_quarantine(lines).write.mode("error").parquet(quarantine_path)
+    links.link_line_quarantine(lines).write.mode("error").parquet(
+        quarantine_path or scratch_path(spark, "link-line-quarantine"))
     return links.link_line_edges(lines).groupBy("src", "dst").agg(F.count("*").alias("lines"))
 
 

@@ -29,9 +29,12 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def libsvm_points(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Valid LIBSVM lines as sparse points; with a path, invalid lines are written with a reason."""
-    if quarantine_path:
-        ls.libsvm_quarantine(read_table(spark, data_dir, "libsvm_lines")).write.mode("error").parquet(quarantine_path)
+    """Valid LIBSVM lines as sparse points; invalid lines are written with a reason.
+
+    Without ``quarantine_path`` they go to a new folder under the session's checkpoint folder.
+    """
+    ls.libsvm_quarantine(read_table(spark, data_dir, "libsvm_lines")).write.mode("error").parquet(
+        quarantine_path or scratch_path(spark, "libsvm-quarantine"))
     return points(spark, data_dir)
 
 

@@ -156,6 +156,16 @@ def usable_models(spark: SparkSession, data_dir: str, width: int = PROFILE_WIDTH
     return [mdl.LinearModel.from_row(r) for r in sorted(rows, key=lambda r: r.model_id)]
 
 
+def scored_by_each(rows: DataFrame, models: list[mdl.LinearModel]) -> DataFrame:
+    """Every row once per model: ``label, model_id, kind, margin, prediction``."""
+    each = []
+    for m in models:
+        margin = m.margin("features")
+        each.append(F.struct(F.lit(m.model_id).alias("model_id"), F.lit(m.kind).alias("kind"), margin.alias("margin"),
+                             m.decision(margin, m.effective_threshold(True)).alias("prediction")))
+    return rows.select("label", F.explode(F.array(*each)).alias("m")).select("label", "m.*")
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
                          models_per_pass: int = 32) -> DataFrame:
     """Every usable 25-wide model evaluated side by side on the same held-out rows.
@@ -169,14 +179,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str, snapshot: str = DEF
             .select("label", "features").persist())
     results = []
     for start in range(0, len(models), models_per_pass):
-        group = models[start:start + models_per_pass]
-        per_model = []
-        for m in group:
-            margin = m.margin("features")
-            t = m.effective_threshold(True)
-            per_model.append(F.struct(F.lit(m.model_id).alias("model_id"), F.lit(m.kind).alias("kind"),
-                                      margin.alias("margin"), m.decision(margin, t).alias("prediction")))
-        long = test.select("label", F.explode(F.array(*per_model)).alias("m")).select("label", "m.*")
+        long = scored_by_each(test, models[start:start + models_per_pass])
         counts = metrics.binary_counts(long, by=["model_id", "kind"])
         aucs = metrics.ranking_auc(long, "margin", by=["model_id"])
         results.append(counts.join(aucs, "model_id", "left").select(

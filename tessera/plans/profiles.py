@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import split as splits
 from tessera.operators import stats
+from tessera.session import scratch_path
 from tessera.sources import profiles as prof
 from tessera.sources.tables import read_table
 
@@ -31,16 +32,13 @@ def snapshot_points(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_
     return prof.profile_points(snapshot_records(spark, data_dir, snapshot), mask_first=mask_first)
 
 
-def _write_points_and_quarantine(classified: DataFrame, points_path: str | None,
-                                 quarantine_path: str | None) -> None:
+def _write_points_and_quarantine(classified: DataFrame, points_path: str, quarantine_path: str) -> None:
     classified = classified.persist()
     try:
-        if quarantine_path:
-            (classified.where(F.col("reason").isNotNull()).select("key", "value", "reason")
-             .write.mode("error").parquet(quarantine_path))
-        if points_path:
-            (classified.where(F.col("reason").isNull()).select("id", "label", "features", "width")
-             .write.mode("error").parquet(points_path))
+        (classified.where(F.col("reason").isNotNull()).select("key", "value", "reason")
+         .write.mode("error").parquet(quarantine_path))
+        (classified.where(F.col("reason").isNull()).select("id", "label", "features", "width")
+         .write.mode("error").parquet(points_path))
     finally:
         classified.unpersist()
 
@@ -50,16 +48,14 @@ def profile_points(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_S
                    mask_first: bool = False) -> DataFrame:
     """Valid records of a snapshot as ``id, label, features, width``.
 
-    With output paths, the snapshot is parsed once and written as a points
-    table and a quarantine of rejected records with their reason; the points
-    table is then returned.
+    The snapshot is parsed once and written as a points table and a quarantine of
+    rejected records with their reason (without paths, to new folders under the
+    session's checkpoint folder); the points table is returned.
     """
-    if points_path or quarantine_path:
-        classified = prof.classify_records(snapshot_records(spark, data_dir, snapshot), mask_first)
-        _write_points_and_quarantine(classified, points_path, quarantine_path)
-        if points_path:
-            return spark.read.parquet(points_path)
-    return snapshot_points(spark, data_dir, snapshot, mask_first)
+    points_path = points_path or scratch_path(spark, "profile-points")
+    classified = prof.classify_records(snapshot_records(spark, data_dir, snapshot), mask_first)
+    _write_points_and_quarantine(classified, points_path, quarantine_path or scratch_path(spark, "profile-quarantine"))
+    return spark.read.parquet(points_path)
 
 
 def profile_points_masked(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,

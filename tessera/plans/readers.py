@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.sequences import in_pieces, with_greatest_before, with_next
-from tessera.plans.current import MONTH_POINTS_CTE, profile_latest_upsert
+from tessera.plans.current import MONTH_POINTS_CTE, current_profiles
 from tessera.plans.readlogs import EVENTS_CTE, events
 
 
@@ -90,7 +90,7 @@ def trending_docs(spark: SparkSession, data_dir: str, top: int = 10, days: int =
 def reader_profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's readers who have a current monthly profile: ``event_day, readers, with_profile, share``."""
     readers = events(spark, data_dir).select("event_day", "user_id").distinct()
-    profiles = profile_latest_upsert(spark, data_dir, "month").select(F.col("id").alias("user_id"), F.lit(1).alias("known"))
+    profiles = current_profiles(spark, data_dir, "month").select(F.col("id").alias("user_id"), F.lit(1).alias("known"))
     return (readers.join(profiles, "user_id", "left").groupBy("event_day")
             .agg(F.count("*").alias("readers"), F.count("known").alias("with_profile"))
             .withColumn("share", F.col("with_profile") / F.col("readers")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import trim_space
+from tessera.session import scratch_path
 from tessera.sources import readlogs as rl
 from tessera.sources.tables import RAW_TEXT_TABLES, read_table
 
@@ -40,23 +41,20 @@ def read_log_events(spark: SparkSession, data_dir: str, events_path: str | None
                     quarantine_path: str | None = None) -> DataFrame:
     """Valid lines as typed read events; invalid lines set aside with their folder day.
 
-    With paths, the log is parsed once: events are written partitioned by
-    event day and the invalid lines go to the quarantine.
+    Events are written partitioned by event day and the invalid lines go to the
+    quarantine (without paths, both to new folders under the session's checkpoint folder).
     """
-    if not (events_path or quarantine_path):
-        return events(spark, data_dir)
+    events_path = events_path or scratch_path(spark, "read-events")
     classified = rl.classify_lines(read_logs(spark, data_dir)).persist()
     try:
-        if quarantine_path:
-            (classified.where(F.col("reason").isNotNull()).select("day", "line", "reason")
-             .write.mode("error").parquet(quarantine_path))
-        if events_path:
-            (classified.where(F.col("reason").isNull())
-             .select("user_id", "doc_id", "event_time", "event_day", "client", "folder_day")
-             .write.mode("error").partitionBy("event_day").parquet(events_path))
+        (classified.where(F.col("reason").isNotNull()).select("day", "line", "reason")
+         .write.mode("error").parquet(quarantine_path or scratch_path(spark, "read-log-quarantine")))
+        found = classified.where(F.col("reason").isNull()).select(
+            "user_id", "doc_id", "event_time", "event_day", "client", "folder_day")
+        found.write.mode("error").partitionBy("event_day").parquet(events_path)
     finally:
         classified.unpersist()
-    return spark.read.parquet(events_path) if events_path else events(spark, data_dir)
+    return spark.read.schema(found.schema).parquet(events_path).select(*found.columns)
 
 
 def daily_active_readers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering
-from tessera.plans.current import profile_latest_upsert
+from tessera.plans.current import current_profiles
 from tessera.session import scratch_path
 from tessera.sources.profiles import PROFILE_WIDTH
 
@@ -22,7 +22,7 @@ def segment_users(spark: SparkSession, data_dir: str, segments: int = 8, period:
     The centres are written as a table ``segment, users, centre``.
     """
     path = scratch_path(spark, "channel-shares")
-    (profile_latest_upsert(spark, data_dir, period)
+    (current_profiles(spark, data_dir, period)
      .select("id", F.slice("features", 2, CHANNELS).alias("features")).write.parquet(path))
     shares = spark.read.schema("id string, features array<double>").parquet(path)
     dividing, centres, sizes = clustering.fit_centres(shares, CHANNELS, segments)

@@ -17,8 +17,11 @@ import math
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.columns import dense_dot, sigmoid, sparse_dot, standardize
 from tessera.session import path_exists
@@ -79,11 +82,17 @@ class LinearModel:
         return sparse_dot(indices, values, self.weights) + F.lit(float(self.intercept))
 
     def decision(self, margin: Column, threshold: float | None) -> Column:
-        """Hard prediction: 1.0 above the threshold, else 0.0 (a tie gives 0.0)."""
+        """Hard prediction: 1.0 above the threshold, else 0.0 (a tie gives 0.0).
+
+        A logistic model's threshold is turned into one for the margin, which unlike
+        the probability tells the smallest margins from zero.
+        """
         if threshold is None:
             return F.lit(None).cast("double")
-        value = sigmoid(margin) if self.kind == "logistic" else margin
-        return F.when(value > F.lit(float(threshold)), F.lit(1.0)).otherwise(F.lit(0.0))
+        cut = float(threshold)
+        if self.kind == "logistic":
+            cut = -math.inf if cut <= 0 else math.inf if cut >= 1 else math.log(cut / (1 - cut))
+        return F.when(margin > F.lit(cut), F.lit(1.0)).otherwise(F.lit(0.0))
 
     def effective_threshold(self, default_when_null: bool) -> float | None:
         if self.threshold is not None or not default_when_null:
@@ -136,6 +145,43 @@ def load_mllib_model(spark: SparkSession, path: str) -> LinearModel:
     return LinearModel(kind, tuple(row.weights.toArray().tolist()), row.intercept, row.threshold, model_id=path)
 
 
+def read_model_folders(spark: SparkSession, path: str) -> DataFrame:
+    """All models that MLlib saved in the folders of ``path``, read in one pass over all folders.
+
+    Returns the columns of the registry of saved models and ``problem``. A folder's name is the
+    id of its model, and ``saved_at`` the time its weights were written. ``problem`` says why a
+    folder holds no usable binary linear classifier: a part is missing or there more than once,
+    it is another kind of model, or its weights are not as many as its metadata says.
+    """
+    def folder(file_path: str) -> Column:
+        name = F.element_at(F.split(F.col(file_path), "/"), -3)
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("model_id")
+
+    about = spark.read.option("recursiveFileLookup", True).text(f"{path}/*/metadata").select(
+        folder("_metadata.file_path"),
+        F.from_json("value", "class string, numFeatures int, numClasses int").alias("about"))
+    data = (spark.read.schema(StructType().add("weights", VectorUDT()).add("intercept", "double").add("threshold", "double"))
+            .option("recursiveFileLookup", True).parquet(f"{path}/*/data")
+            .select(folder("_metadata.file_path"), vector_to_array("weights").alias("weights"), "intercept", "threshold",
+                    F.col("_metadata.file_modification_time").alias("saved_at")))
+    about = about.groupBy("model_id").agg(F.count("*").alias("abouts"), F.first("about").alias("about"))
+    data = data.groupBy("model_id").agg(F.count("*").alias("rows"), F.first(F.struct(
+        "weights", "intercept", "threshold", "saved_at")).alias("data"))
+    name = F.element_at(F.split("about.class", r"\."), -1)
+    kind = F.when(name == "LogisticRegressionModel", "logistic").when(name == "SVMModel", "svm")
+    none = F.lit(None).cast("array<double>")
+    models = about.join(data, "model_id", "full").select(
+        "model_id", kind.alias("kind"), F.col("about.numFeatures").alias("num_features"), "data.weights", "data.intercept",
+        "data.threshold", none.alias("scaler_mean"), none.alias("scaler_std"), F.lit(None).cast("string").alias("trained_on"),
+        "data.saved_at", "abouts", "rows", F.col("about.numClasses").alias("classes"))
+    problem = (F.when(F.col("abouts").isNull() | (F.col("abouts") > 1), "metadata")
+               .when(F.col("rows").isNull() | (F.col("rows") > 1) | F.col("weights").isNull(), "data")
+               .when(F.col("kind").isNull() | (F.col("classes") != 2), "bad_kind")
+               .when(F.col("num_features").isNull(), "width_mismatch")
+               .otherwise(model_problem()))
+    return models.withColumn("problem", problem).drop("abouts", "rows", "classes")
+
+
 def load_model(spark: SparkSession, path: str) -> LinearModel:
     """The model saved in a folder, by this library or by MLlib."""
     if path_exists(spark, f"{path}/metadata"):

@@ -32,7 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(TEXT_TABLES[name]).text(f"{export}.txt")
     if name == "profile_records" and path_exists(spark, f"{export}.seq"):
         return read_record_folders(spark, f"{export}.seq")
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name == "profile_records":
+        # Partition folders don't tell that a date is text.
+        reader = reader.schema("key string, value string, period string, snapshot string")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_record_folders(spark: SparkSession, path: str) -> DataFrame:

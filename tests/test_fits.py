@@ -76,7 +76,7 @@ def test_penalty_choice_saves_its_model(spark, sf0001, tmp_path):
 def test_segments_keep_users_near_their_centre(spark, odd, tmp_path):
     path = str(tmp_path / "centres")
     users = segments.segment_users(spark, odd, centres_path=path).collect()
-    shares = {r.id: np.array(r.features[1:]) for r in segments.profile_latest_upsert(spark, odd).collect()}
+    shares = {r.id: np.array(r.features[1:]) for r in segments.current_profiles(spark, odd).collect()}
     x, group = np.array([shares[u.id] for u in users]), np.array([u.segment for u in users])
     assert len(users) == len(shares) and set(group) == set(range(8))
     centres = np.array([x[group == k].mean(0) for k in range(8)])

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from tessera import session
 from tessera.plans import current, graphs, libsvm, profiles, readlogs
 from tessera.sources import readlogs as rl
 
@@ -64,3 +65,19 @@ def test_rerun_of_a_repaired_snapshot_leaves_no_stale_rows(spark, tmp_path):
         assert kept.count() == values.count(good)
         rejected = spark.read.schema("key string, snapshot string").parquet(quarantine)
         assert rejected.count() == values.count(bad)
+
+
+def test_parsing_jobs_set_rows_aside_without_being_given_paths(spark, odd):
+    root = session.checkpoint_root(spark)
+    written = {"profile-points", "profile-quarantine", "read-events", "read-log-quarantine", "link-line-quarantine",
+               "libsvm-quarantine", "current-profiles"}
+    before = set(session.glob_paths(spark, f"{root}/*"))
+    jobs = (profiles.profile_points, readlogs.read_log_events, graphs.link_edges, libsvm.libsvm_points,
+            current.profile_latest_upsert)
+    for job in jobs:
+        assert job(spark, odd).count() > 0
+    new = set(session.glob_paths(spark, f"{root}/*")) - before
+    assert {path.rsplit("/", 1)[1].rsplit("-", 1)[0] for path in new} == written
+    assert all(spark.read.parquet(path).count() > 0 for path in new if "quarantine" in path)
+    assert readlogs.read_log_events(spark, odd).columns == [
+        "user_id", "doc_id", "event_time", "event_day", "client", "folder_day"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 from collections import Counter
 from zlib import crc32
@@ -117,6 +119,65 @@ def test_context_tree_matches_plain_recursion():
     assert chance[0] == pytest.approx(weighted((), more) / weighted((), counts))
 
 
+def plain_tree_score(known: list[bytes], text: bytes, depth: int) -> float:
+    """Log10 probability of a text by the definition of context-tree weighting, one bit after the other."""
+    def decisions(t):
+        t = bytes(depth) + t + b"\0"
+        for at in range(depth, len(t)):
+            for j in range(8):
+                yield [t[at - d:at] for d in range(depth + 1)], 1 << j | t[at] >> (8 - j), t[at] >> (7 - j) & 1
+
+    counts, longer = {}, {}
+    for t in known:
+        for contexts, place, bit in decisions(t):
+            for d, c in enumerate(contexts):
+                counts.setdefault((c, place), [0, 0])[bit] += 1
+                if d < depth:
+                    longer.setdefault((c, place), set()).add(contexts[d + 1])
+
+    def own(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def mixed(node):
+        if len(node[0]) == depth:
+            return own(node)
+        return math.log(0.5) + np.logaddexp(own(node), sum(mixed((c, node[1])) for c in longer[node]))
+
+    score = 0.0
+    for contexts, place, bit in decisions(text):
+        settled, left, one = 0.0, 1.0, 0.5
+        for c in contexts:
+            if (c, place) not in counts:
+                break
+            zeros, ones = counts[c, place]
+            estimate = (ones + 0.5) / (zeros + ones + 1)
+            one = settled + left * estimate
+            stop = math.exp(math.log(0.5) + own((c, place)) - mixed((c, place)))
+            settled, left = settled + left * stop * estimate, left * (1 - stop)
+        score += math.log10(one if bit else 1 - one)
+    return score
+
+
+@pytest.mark.parametrize("part_bytes", [40, 1 << 20])
+def test_whole_scores_match_the_definition(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(context_tree, "PART_BYTES", part_bytes)  # with the first, the tree has several parts
+    texts = ["The fields are green, the fields are wide.", "the Fields  are wide", "", None, "ÄÖ ä \0 x", "a" * 40,
+             "the fields", "Unseen words: the fields are 'quaint'.", None, "aaaa aaaa"]
+    rows = context_tree.score_texts(documents(spark, texts).repartition(3), F.col("doc_id") < 6).collect()
+    plain = ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "").encode() for t in texts]
+    words = Counter(w for t in plain[:6] for w in [*t.split(), b""])
+    assert len(rows) == len(texts)
+    for r in rows:
+        tokens = [*plain[r.doc_id].split(), b""]
+        base = sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id >= 6, len(tokens), sum(w in words for w in tokens), words.total())
+        assert r.base_score == pytest.approx(base, rel=1e-9)
+        assert r.score == pytest.approx(plain_tree_score(plain[:6], plain[r.doc_id], context_tree.DEPTH), rel=1e-9)
+
+
 def test_scores_of_held_out_texts(spark, sf0001):
     rows = context_tree.score_documents(spark, sf0001).collect()
     held = [r for r in rows if r.held_out]

@@ -219,8 +219,9 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     """Rounds until the ranked set repeats and no rank moves more than ``tolerance``.
 
     Fails rather than returning an unconverged result after ``max_rounds``.
-    Each round is cached and compared with the previous one in one aggregate;
-    every ``persist_every`` rounds the ranks are written to ``state_path``.
+    Each round is written and read back, so its plan doesn't contain those of the rounds
+    before, and compared with the previous one in one aggregate. Every ``persist_every``
+    rounds the ranks go to ``state_path``, to stay; those between take turns in two folders.
     """
     spark = edges.sparkSession
     if state_path is None:
@@ -237,22 +238,23 @@ def pagerank_until_stable(edges: DataFrame, damping: float = 0.85, tolerance: fl
     ranks = store.read_round("ranks", start) if done else store.write_round("ranks", 0, initial_ranks(weighted))
     if not done:
         store.mark_done(0)
-    ranks = ranks.persist()
+    between = scratch_path(spark, "pagerank-between")
     try:
         for r in range(start + 1, max_rounds + 1):
-            new = spread.next_ranks(ranks, damping).persist()
+            new, stays = spread.next_ranks(ranks, damping), r % persist_every == 0
+            if stays:
+                new = store.write_round("ranks", r, new)
+            else:
+                new.write.mode("overwrite").parquet(f"{between}/{r % 2}")
+                new = spark.read.schema(new.schema).parquet(f"{between}/{r % 2}")
             cmp = (new.alias("n").join(ranks.alias("o"), F.col("n.node") == F.col("o.node"), "full_outer")
                    .agg(F.count_if(F.col("n.node").isNull() | F.col("o.node").isNull()).alias("changed_set"),
                         F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("moved"))
                    .first())
             stable = cmp["changed_set"] == 0 and (cmp["moved"] or 0.0) <= tolerance
-            ranks.unpersist()
-            ranks = new
-            if stable or r % persist_every == 0:
-                written = store.write_round("ranks", r, ranks)
+            ranks = store.write_round("ranks", r, new) if stable and not stays else new
+            if stable or stays:
                 store.mark_done(r, finished=stable)
-                ranks.unpersist()
-                ranks = written.persist()
             if stable:
                 return ranks
         raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")

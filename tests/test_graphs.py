@@ -98,6 +98,19 @@ def test_converged_pagerank_is_fixed_point(spark, sf001):
         assert rank == pytest.approx(0.15 + 0.85 * received[node], rel=1e-6)
 
 
+def test_plans_of_converging_ranks_do_not_grow(spark, monkeypatch):
+    sizes, step = [], graph.SpreadEdges.next_ranks
+
+    def noted(self, ranks, damping):
+        sizes.append(len(ranks._jdf.queryExecution().executedPlan().toString()))
+        return step(self, ranks, damping)
+
+    monkeypatch.setattr(graph.SpreadEdges, "next_ranks", noted)
+    edges = _edges(spark, [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a")])
+    assert graph.pagerank_until_stable(edges, tolerance=0.05).count() == 3 and len(sizes) > 5
+    assert max(sizes[1:]) < 1.5 * min(sizes[1:])
+
+
 def test_link_line_parsing(spark):
     # Made-up link lines in the export's odd layouts.
     lines = spark.createDataFrame([(" x  y nofollow",), ("x\ty",), ("",), ("   ",), ("solo",), ("x x",)], "line string")

@@ -101,6 +101,19 @@ def read_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block
                         np.frombuffer(row["sizes"], np.int64) if sparse else None)
 
 
+def _dealt_out(blocks: DataFrame) -> DataFrame:
+    """Cached blocks, dealt over the cores if they lie in few partitions, as those of a file with few row groups do."""
+    filled, total = (blocks.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+                     .agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first())
+    n = min(total, blocks.sparkSession.sparkContext.defaultParallelism)
+    if 2 * filled > n:
+        return blocks
+    dealt = blocks.repartition(n).persist()
+    dealt.count()
+    blocks.unpersist()
+    return dealt
+
+
 class PackedRows:
     """A table's rows as cached blocks. Fails on feature vectors of another width than the design's."""
 
@@ -113,7 +126,7 @@ class PackedRows:
         rows = points.select(*(F.col(c).alias(n) for c, n in zip(design.columns(), names)),
                              (F.col(label) if label else F.lit(0)).cast("double").alias("label"),
                              (F.col(fold) if fold else F.lit(0)).cast("long").alias("fold"))
-        self.blocks = rows.mapInArrow(_packer(design), SCHEMA).persist()
+        self.blocks = _dealt_out(rows.mapInArrow(_packer(design), SCHEMA).persist())
         self.partitions = self.blocks.rdd.getNumPartitions()
 
     def release(self) -> None:

@@ -19,13 +19,17 @@ from tessera.plans.training import require_converged
 from tessera.session import scratch_path
 from tessera.sources import libsvm as ls
 from tessera.sources.models import LinearModel, load_model
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 SPARSE = linear.Design(ls.LIBSVM_WIDTH, indices="indices", values="values")
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "libsvm_lines").select("line"))
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ls.libsvm_points(read_table(spark, data_dir, "libsvm_lines").select("line"))
+    return ls.libsvm_points(lines(spark, data_dir))
 
 
 def libsvm_points(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -33,7 +37,7 @@ def libsvm_points(spark: SparkSession, data_dir: str, quarantine_path: str | Non
 
     Without ``quarantine_path`` they go to a new folder under the session's checkpoint folder.
     """
-    ls.libsvm_quarantine(read_table(spark, data_dir, "libsvm_lines")).write.mode("error").parquet(
+    ls.libsvm_quarantine(lines(spark, data_dir)).write.mode("error").parquet(
         quarantine_path or scratch_path(spark, "libsvm-quarantine"))
     return points(spark, data_dir)
 

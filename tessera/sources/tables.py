@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows dealt evenly over all cores, for costly parsing: one task reads each row group, however many lines it has."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()))
+
+
 def read_record_folders(spark: SparkSession, path: str) -> DataFrame:
     """SequenceFile folders ``period=.../snapshot=...`` as ``key, value, period, snapshot``."""
     folders = glob_paths(spark, f"{path}/period=*/snapshot=*")

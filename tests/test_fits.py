@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import clustering
 from tessera.operators.blocks import Design, PackedRows
@@ -95,3 +96,11 @@ def test_groups_of_few_equal_and_no_vectors(spark):
     assert all(d == 0 for _, d in found.values()) and len({s for s, _ in found.values()}) == 2 and sizes.sum() == 6
     none = table.where("false")
     assert clustering.with_group(none, *clustering.fit_centres(none, 2, 3)[:2]).count() == 0
+
+
+def test_blocks_of_one_partition_are_dealt_out(spark):
+    rows = spark.range(0, 45_000, numPartitions=1).selectExpr("array(double(id), 1.0) AS features", "double(id % 2) AS label")
+    packed = PackedRows(rows, Design(2))
+    assert packed.blocks.select(F.spark_partition_id()).distinct().count() > 1
+    assert packed.sum(lambda b: b.weighted_sum(b.label, 2), 2).tolist() == [22_500.0 ** 2, 22_500.0]
+    packed.release()

@@ -83,3 +83,10 @@ def test_export_round_trip(spark, sf001):
     assert sorted(spark_rows(back)) == sorted(spark_rows(src))
     with pytest.raises(Exception):
         S.export_profile_libsvm(spark, sf001, path=path)
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    lines = spark.range(0, 400, numPartitions=1).selectExpr("concat(id % 2, ' 1:', id) AS line")
+    lines.write.parquet(str(tmp_path / "libsvm_lines.parquet"))
+    tasks = S.points(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 400 and max(t["count"] for t in tasks) < 300

@@ -327,6 +327,13 @@ def test_encoder_forgets_and_agrees(monkeypatch):
     assert [encoder([t])[0].tolist() for t in texts] == [i.tolist() for i in bpe.rank_encoder(bpe.load_ranks())(texts)]
 
 
+def test_folded_tree_keeps_only_shared_contexts():
+    """Of strings that share no more than four bytes of context, nothing is kept for longer contexts."""
+    near = np.array([0x6162636400000000 + (i << 24) for i in range(1, 100)], np.uint64)
+    tree = context_tree.FoldedTree(near, np.full(99, 97), np.ones(99, np.int64))
+    assert [len(tree.levels[d][0]) for d in range(context_tree.DEPTH, context_tree.MIDDLE - 1, -1)] == [0, 0, 0, 0, 0, 0, 1]
+
+
 def test_severity_without_labels(spark, odd_docs):
     labels = spark.createDataFrame([(1, None), (None, 1), (3, 0), (3, 0), (99, 1)], "doc_id long, toxic int")
     for known in (labels.where("false"), labels):

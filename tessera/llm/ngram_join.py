@@ -2,7 +2,7 @@
 
 1. Texts with the same set form one class, so exact copies never meet each other.
    Sets that share too few n-grams with any other are settled by looking at a
-   quarter of their n-grams; only one text of each other set is read again.
+   quarter of their n-grams; of each other set, one text is read again (rarely more).
 2. N-grams are put in one global order, rarest first. Two sets can only be similar
    if they share one of their first few n-grams; sets without such an n-gram that
    another set has too are settled at once. The others fall into candidate groups.
@@ -31,6 +31,8 @@ BLOCK_SETS = 512
 COLUMNS = 4096
 #: One n-gram in so many is looked at first, to settle the sets that share too little.
 PART = 4
+#: Bits of one bitmap (Spark's size), bits for each id to look up, and bitmaps at most (16 MB).
+BITMAP_BITS, ID_BITS, MOST_BITMAPS = 1 << 15, 16, 4096
 BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,6 +113,20 @@ def set_shingles(texts: DataFrame, words: int, part: bool) -> DataFrame:
     return sets.where("set_id IS NOT NULL").select("set_id", F.explode("shingles").alias("shingle"))
 
 
+def rows_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` is among ``ids``, and a few others; their texts are not shuffled.
+
+    Each id sets one bit of a table of bitmaps, which is small enough to be sent to every task.
+    """
+    n = min(ids.count() * ID_BITS // BITMAP_BITS + 1, MOST_BITMAPS)
+    place = F.pmod(F.xxhash64("row_id"), F.lit(n * BITMAP_BITS))
+    number, bit = F.floor(place / BITMAP_BITS).alias("bitmap"), place % BITMAP_BITS
+    bitmaps = ids.groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("bitmap", number).join(F.broadcast(bitmaps), "bitmap")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def prefix_length(percent: int):
     """How many of a set's first n-grams a similar set must share one of."""
     return F.expr(f"n - CAST(ceil({percent} * n / 100.0) AS LONG) + 1")
@@ -246,8 +262,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min("row_id").alias("row_id"),
         F.min("n").alias("n"), F.min("in_part").alias("in_part"))
     hopeful = written(hopeful_sets(set_shingles(texts, words, part=True), copies, percent), "hopeful-sets")
-    one_each = texts.join(hopeful.select("row_id"), "row_id", "left_semi")
-    shared = shared_shingles(set_shingles(one_each, words, part=False), hopeful.select("set_id", "n"), percent)
+    again = rows_among(texts, hopeful.select("row_id"))
+    shared = shared_shingles(set_shingles(again, words, part=False), hopeful.select("set_id", "n"), percent)
     found = written(similar_sets(shared, candidate_groups(shared, percent), copies.select("set_id", "copies"), percent),
                     "similar-sets")
     joined = connected_components(found.select("set_id", "lead"), "similar-texts").withColumnRenamed("node", "set_id")

@@ -293,6 +293,16 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
         i: (len(sets[i]), lead[i], sum(linked[i]) - 1) for i in range(60)}
 
 
+def test_texts_are_found_again_without_a_shuffle(spark):
+    texts = spark.range(200_000).selectExpr("id AS doc_id", "id AS row_id", "CAST(id AS STRING) AS text")
+    found = ngram_join.rows_among(texts, texts.where("doc_id % 10 = 3").select("row_id"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "text" in line]
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    ids = {r.doc_id for r in found.collect()}
+    assert ids.issuperset(range(3, 200_000, 10)) and len(ids) < 40_000
+
+
 def test_token_files_match_the_library(spark, odd_docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

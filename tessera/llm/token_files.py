@@ -63,9 +63,17 @@ def tokenizer_encoder(definition: str) -> TextEncoder:
     Texts are split here, so the library only merges. A worker keeps the encoder from task
     to task, with the words that it has learned.
     """
-    model, characters = Tokenizer.from_str(definition).model, byte_characters()
-    return TextEncoder(lambda words: [[t.id for t in model.tokenize(w.encode().decode("latin-1").translate(characters))]
-                                      for w in words], remembered=192 << 20)
+    model, characters = Tokenizer.from_str(definition).model, np.zeros(256, "<u2")
+    for byte, character in byte_characters().items():
+        characters[byte] = character
+    characters[0xFF] = 0xFFFF  # no text has this byte, so it can stand between pieces
+
+    def encode_pieces(pieces: list[str]) -> list[list[int]]:
+        data = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        written = characters[data].tobytes().decode("utf-16-le")
+        return [[t.id for t in model.tokenize(w)] for w in written.split("\uffff")] if pieces else []
+
+    return TextEncoder(encode_pieces, remembered=192 << 20)
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:

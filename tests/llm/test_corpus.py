@@ -337,6 +337,15 @@ def test_encoder_forgets_and_agrees(monkeypatch):
     assert [encoder([t])[0].tolist() for t in texts] == [i.tolist() for i in bpe.rank_encoder(bpe.load_ranks())(texts)]
 
 
+def test_encoder_keeps_frequent_words():
+    seen = []
+    encoder = subwords.TextEncoder(lambda pieces: seen.extend(pieces) or [[len(p)] for p in pieces], remembered=60_000)
+    for i in range(50):
+        ids = encoder([" ".join(["often", "again,", *(f"new{i}x{k}" for k in range(100)), "often", "again,"])])[0]
+        assert len(ids) > 200 and ids[-3] == len(" often")
+    assert encoder.held < 120_000 and seen.count(" often") == 1
+
+
 def test_folded_tree_keeps_only_shared_contexts():
     """Of strings that share no more than four bytes of context, nothing is kept for longer contexts."""
     near = np.array([0x6162636400000000 + (i << 24) for i in range(1, 100)], np.uint64)

@@ -267,8 +267,9 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     found = written(similar_sets(shared, candidate_groups(shared, percent), copies.select("set_id", "copies"), percent),
                     "similar-sets")
     joined = connected_components(found.select("set_id", "lead"), "similar-texts").withColumnRenamed("node", "set_id")
-    classes = (copies.join(joined, "set_id", "left").join(found.groupBy("set_id").agg(F.sum("links").alias("near")), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
+    near = found.groupBy("set_id").agg(F.sum("links").alias("near"))
+    classes = written(copies.join(joined, "set_id", "left").join(near, "set_id", "left").select(
+        "set_id", "copies", "first", "near", F.coalesce("component", "set_id").alias("component")), "text-classes")
     least = classes.groupBy("component").agg(F.min("first").alias("least"))
     classes = classes.join(least, "component").select(
         "set_id", "least", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("near"))

@@ -13,6 +13,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def _vote_patterns(batches):
 def _fit_rows(batches):
     for batch in batches:
         found = [describe(t) for t in as_bytes(batch["text"])]
-        yield pa.record_batch({"features": pa.array([f.astype("<f4").tobytes() for f, _ in found], pa.binary()),
+        yield pa.record_batch({"features": pa.array([zstandard.compress(f.astype("<f4").tobytes()) for f, _ in found], pa.binary()),
                                "votes": pa.array([v for _, v in found], pa.list_(pa.bool_()))})
 
 
@@ -133,7 +134,9 @@ def score_quality(docs: DataFrame, text: str = "text", fit_texts: int = FIT_TEXT
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
     rows = chosen.limit(2 * fit_texts).mapInArrow(_fit_rows, "features binary, votes array<boolean>").toArrow()
     if rows.num_rows:
-        features = np.frombuffer(b"".join(rows["features"].to_pylist()), "<f4").reshape(-1, BUCKETS)
+        features = np.empty((rows.num_rows, BUCKETS), "<f4")
+        for i, packed in enumerate(rows["features"]):
+            features[i] = np.frombuffer(zstandard.decompress(packed.as_py()), "<f4")
         weights = fit_linear(features, model.good(np.array(rows["votes"].to_pylist())))
     else:
         weights = np.zeros(BUCKETS + 1)

@@ -376,9 +376,10 @@ def connected_components(edges: DataFrame, name: str = "components", max_rounds:
     """
     spark = edges.sparkSession
     left, right = edges.columns
-    links = edges.where(f"`{left}` IS NOT NULL AND `{right}` IS NOT NULL")
-    links = links.selectExpr(f"`{left}` AS node", f"`{right}` AS other").union(
-        links.selectExpr(f"`{right}` AS node", f"`{left}` AS other")).distinct()
+    # Each node is also linked with itself, so that one join brings its own label with those around it.
+    ends = [F.struct(F.col(f"`{a}`").alias("node"), F.col(f"`{b}`").alias("other"))
+            for a in (left, right) for b in (left, right)]
+    links = edges.where(f"`{left}` IS NOT NULL AND `{right}` IS NOT NULL").select(F.inline(F.array(*ends))).distinct()
     path, kind = scratch_path(spark, name), edges.schema[left].dataType.simpleString()
     value = F.xxhash64("component") if kind == "string" else F.col("component")
     links.write.parquet(f"{path}/links")
@@ -391,11 +392,10 @@ def connected_components(edges: DataFrame, name: str = "components", max_rounds:
         before, total = total, labels.agg(F.sum(value.cast("decimal(38,0)"))).first()[0]
         if total == before:
             return labels
-        heard = (links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node")
-                 .agg(F.min("component").alias("heard")).join(labels, "node")
-                 .withColumn("lowest", F.least("heard", "component")))
-        lower = (heard.select("node", "lowest").union(heard.select("component", "lowest"))
-                 .groupBy("node").agg(F.min("lowest").alias("component")))
+        heard = links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(
+            F.min("component").alias("lowest"), F.max(F.when(F.col("node") == F.col("other"), F.col("component"))).alias("former"))
+        told = F.array(F.struct("node", "lowest"), F.struct(F.col("former").alias("node"), "lowest"))
+        lower = heard.select(F.inline(told)).groupBy("node").agg(F.min("lowest").alias("component"))
         next_labels = lower.select(F.col("node").alias("component"), F.col("component").alias("skipped"))
         labels = lower.join(next_labels, "component").select("node", F.col("skipped").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

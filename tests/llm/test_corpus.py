@@ -10,6 +10,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,6 +68,12 @@ def test_quality_tells_junk_from_prose(spark):
     assert all((r.quality_score >= 0.5) == (r.doc_id < len(good)) for r in scored)
 
 
+def test_fit_features_are_sent_compressed():
+    texts = pa.record_batch({"text": [f"{PROSE} It was day {i}." for i in range(50)]})
+    sent = next(quality._fit_rows([texts]))
+    assert sent.num_rows == 50 and sent["features"].nbytes < 50 * 4 * quality.BUCKETS / 4
+
+
 def test_severity_grades_held_out_texts(spark):
     rng = np.random.default_rng(2)
     words = [f"word{i}" for i in range(200)]

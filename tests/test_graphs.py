@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows, spark_rows
@@ -162,6 +163,17 @@ def test_connected_components(spark):
     assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
 
 
+def test_rounds_of_connected_components_have_small_plans(spark, monkeypatch):
+    """A round joins links with labels, and labels with labels: three joins, as the second reads its rows twice."""
+    joins, write = [], DataFrameWriter.parquet
+    def noted(writer, path, *args, **kwargs):
+        joins.append(writer._df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return write(writer, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    graph.connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long"))
+    assert len(joins) > 3 and max(joins) == 3
+
+
 def test_out_links_of_a_hub_lie_in_several_partitions(spark):
     pairs = [("hub", f"p{i}") for i in range(200)] + [(f"p{i}", "hub" if i % 3 else "p0") for i in range(200)]
     weighted = graph.weighted_edges(_edges(spark, pairs))

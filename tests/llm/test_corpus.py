@@ -185,6 +185,15 @@ def test_whole_scores_match_the_definition(spark, monkeypatch, part_bytes):
         assert r.score == pytest.approx(plain_tree_score(plain[:6], plain[r.doc_id], context_tree.DEPTH), rel=1e-9)
 
 
+def test_strings_are_sent_for_some_parts_of_the_tree_at_a_time():
+    texts = [b"The fields are green,", b"", b"the fields are wide"]
+    block = list(context_tree._pack([pa.record_batch({"doc_id": [1, 2, 3], "text": texts, "train": [True, False, True], "task": [0, 0, 0]})]))
+    sent = [pa.Table.from_batches(context_tree._strings(6, *r)(block)) for r in ((0, 2), (2, 6))]
+    assert set(sent[0]["part"].to_pylist()) <= {0, 1} and set(sent[1]["part"].to_pylist()) <= {2, 3, 4, 5}
+    strings = [[len(x) for x in context_tree._gathered(t)][0] for t in sent]
+    assert min(strings) > 0 and sum(strings) == sum(len(t) + 1 for t in texts)
+
+
 def test_scores_of_held_out_texts(spark, sf0001):
     rows = context_tree.score_documents(spark, sf0001).collect()
     held = [r for r in rows if r.held_out]

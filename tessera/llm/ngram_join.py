@@ -43,6 +43,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes in order; for arrays as short as a text's, sorting takes far less time than ``np.unique``."""
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+
+
 def shingles(texts: list[bytes], words: int) -> list[np.ndarray]:
     """Hashes of each text's distinct runs of so many words, sorted; of all its words if it has fewer."""
     data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
@@ -66,7 +72,7 @@ def shingles(texts: list[bytes], words: int) -> list[np.ndarray]:
     out = run.astype(np.uint64)
     for i in range(words):
         out = np.where(i < run, _mix(out * STEP + word[np.minimum(at + i, len(word) - 1)]), out)
-    return [np.unique(x) for x in np.split(out.view(np.int64), ends[:-1])]
+    return [_distinct(x) for x in np.split(out.view(np.int64), ends[:-1])]
 
 
 def _in_part(hashes: np.ndarray) -> np.ndarray:

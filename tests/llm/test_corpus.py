@@ -290,6 +290,12 @@ def test_ngrams_of_odd_texts():
     assert [[len(a & b) for b in found] for a in found] == [[len(a & b) for b in plain] for a in plain]
 
 
+def test_distinct_hashes_are_in_order():
+    ends = [2**63 - 1, -2**63]
+    for hashes in ([], [0], [-1, -1], [5, -7, 5, *ends, *ends]):
+        assert ngram_join._distinct(np.array(hashes, np.int64)).tolist() == sorted(set(hashes))
+
+
 def test_near_copies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 8)  # so that the group below needs several blocks
     rng = np.random.default_rng(4)

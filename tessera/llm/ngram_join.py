@@ -163,20 +163,20 @@ def hopeful_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def shared_shingles(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The n-grams that two or more sets have, of the sets that may have a similar one.
 
-    Returns ``set_id``, ``shingle``, ``spread`` (rows that have the n-gram), ``n`` (size of
-    the set) and ``shared`` (how many of its n-grams another set has).
+    Returns ``set_id``, ``n`` (size of the set), ``place`` (of the n-gram in its set, rarest
+    first, after those that no other set has), ``spread`` (rows that have the n-gram) and ``shingle``.
     """
-    found = (repeated_shingles(rows).groupBy("set_id").agg(F.collect_list(F.struct("shingle", "spread")).alias("found"))
+    found = (repeated_shingles(rows).groupBy("set_id").agg(F.collect_list(F.struct("spread", "shingle")).alias("found"))
              .withColumn("shared", F.size("found").cast("long")).join(sizes, "set_id")
              .where(F.col("n") - F.col("shared") < prefix_length(percent)))
-    return written(found.select("set_id", "n", "shared", F.inline("found")), "shared-ngrams")
+    ranked = found.select("set_id", "n", "shared", F.posexplode(F.sort_array("found")).alias("before", "ngram"))
+    return written(ranked.select("set_id", "n", (F.col("n") - F.col("shared") + F.col("before") + 1).alias("place"),
+                                 "ngram.spread", "ngram.shingle"), "shared-ngrams")
 
 
 def candidate_groups(shared: DataFrame, percent: int) -> DataFrame:
     """Sets that share one of their first n-grams, directly or through others (``node``, ``component``)."""
-    order = Window.partitionBy("set_id").orderBy("spread", "shingle")
-    first = (shared.withColumn("place", F.col("n") - F.col("shared") + F.row_number().over(order))
-             .where(F.col("place") <= prefix_length(percent)).select("shingle", "set_id"))
+    first = shared.where(F.col("place") <= prefix_length(percent)).select("shingle", "set_id")
     lead = first.groupBy("shingle").agg(F.min("set_id").alias("lead"))
     return connected_components(first.join(lead, "shingle").where("set_id <> lead").select("set_id", "lead").distinct(),
                                 "candidate-groups")

@@ -296,6 +296,16 @@ def test_distinct_hashes_are_in_order():
         assert ngram_join._distinct(np.array(hashes, np.int64)).tolist() == sorted(set(hashes))
 
 
+def test_shared_ngrams_know_their_place_in_the_set(spark):
+    # The first set comes from two equal texts, so its n-grams come twice.
+    sets = {1: [10, 11, 12], 2: [11, 12, 13], 3: [12], 4: [14]}
+    rows = spark.createDataFrame([(k, v) for k in (1, *sets) for v in sets[k]], "set_id long, shingle long")
+    sizes = spark.createDataFrame([(k, len(v)) for k, v in sets.items()], "set_id long, n long")
+    shared = ngram_join.shared_shingles(rows, sizes, percent=1)
+    assert sorted((r.set_id, r.shingle, r.n, r.place, r.spread) for r in shared.collect()) == [
+        (1, 11, 3, 2, 3), (1, 12, 3, 3, 4), (2, 11, 3, 2, 3), (2, 12, 3, 3, 4), (3, 12, 1, 1, 4)]
+
+
 def test_near_copies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 8)  # so that the group below needs several blocks
     rng = np.random.default_rng(4)

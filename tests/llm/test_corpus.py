@@ -240,6 +240,41 @@ def test_fingerprints_see_kept_sentences(spark):
     assert vector.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
 
 
+def test_texts_are_split_once_for_their_fingerprint(spark):
+    vector = multiset_hash.bag_vector(F.split("t", " ")).alias("vector")
+    plan = spark.createDataFrame([("a",)], "t string").select(vector)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(t") == 1
+
+
+def test_fingerprints_of_odd_texts_match_their_definition(spark):
+    texts = [*ODD, "a\n" * 600 + "b", "b\n" + "a\n" * 90]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    rows = rows.withColumn("v", multiset_hash.bag_vector(multiset_hash.paragraphs(F.col("t"))))
+    parts = rows.select("i", F.explode(multiset_hash.paragraphs(F.col("t"))).alias("p"))
+    digests = {(r.i, k): (r.d.a, r.d.b) for k, r in enumerate(parts.select("i", multiset_hash.digest(F.col("p")).alias("d")).collect())}
+    hashes = spark.createDataFrame([(i, w, a ^ w, b) for (i, _), (a, b) in digests.items() for w in (0, 85)], "i int, w int, a long, b long")
+    sums = Counter()
+    for r in hashes.select("i", "w", F.xxhash64("a", "b").alias("h")).collect():
+        for s in multiset_hash.SHIFTS:
+            sums[r.i, r.w, s] += r.h >> s & 0xFF
+    vectors = {r.i: r.v for r in rows.collect()}
+    for i, v in vectors.items():
+        assert v[-1] == sum(k[0] == i for k in digests)
+        assert all(v[w] >> s & 0xFFFFF == sums[i, w, s] % 65536 for w in (0, 85) for s in multiset_hash.SHIFTS)
+
+    def centred(v):
+        return [(((w >> s & 0xFFFF) - v[-1] % 512 * 128 + 32768) & 0xFFFF) - 32768 for s in multiset_hash.SHIFTS for w in v[:-1]]
+    pairs = rows.alias("l").crossJoin(rows.alias("r")).select(
+        F.col("l.i").alias("i"), F.col("r.i").alias("j"), multiset_hash.likeness(F.col("l.v"), F.col("r.v")).alias("found"))
+    for r in pairs.collect():
+        a, b = (np.array(centred(vectors[k]), float) for k in (r.i, r.j))
+        norm = math.sqrt((a @ a) * (b @ b))
+        assert r.found == (1.0 if vectors[r.i] == vectors[r.j] else min(max(a @ b / norm, 0.0), 1.0) if norm else 0.0)
+    nothing = F.lit(None).cast("array<string>")
+    assert rows.select(multiset_hash.bag_vector(nothing).alias("n"), "v").select(
+        "n", multiset_hash.likeness(F.col("n"), F.col("v"))).first()[:2] == (None, 0.0)
+
+
 def test_second_hash_does_not_follow_from_the_first(spark):
     row = spark.createDataFrame([("river",)], "p string").select(
         multiset_hash.digest(F.col("p")).alias("d"), F.xxhash64("p", F.lit(1)).alias("chained")).first()

@@ -44,8 +44,10 @@ def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each distinct edge carries in round one: ``1 / out_degree(src)``."""
-    w = graph.weighted_edges(page_edges(spark, data_dir))
-    c = graph.contributions(w, graph.initial_ranks(w))
+    edges = page_edges(spark, data_dir)
+    # The pages to start with are found by their out-degree, which the weights need as well, so Spark counts it once.
+    linking = graph.out_degrees(edges).where("out_degree > 0")
+    c = graph.contributions(graph.weighted_edges(edges), graph.initial_ranks(linking))
     return c.select("src", "dst", "contribution")
 
 

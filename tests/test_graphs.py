@@ -186,6 +186,13 @@ def test_out_links_of_a_hub_lie_in_several_partitions(spark):
     assert a == pytest.approx(b, rel=1e-12) and len(a) == 201
 
 
+def test_contributions_of_odd_lines(spark, tmp_path):
+    lines = ["a b", "a\t b more", "a a", " a  c ", "b a", "", "  ", "alone", None, "A b"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "link_lines.parquet"))
+    found = sorted(tuple(r) for r in G.rank_contributions_round(spark, str(tmp_path)).collect())
+    assert found == [("A", "b", 1.0), ("a", "a", 1 / 3), ("a", "b", 1 / 3), ("a", "c", 1 / 3), ("b", "a", 1.0)]
+
+
 def test_contributions_of_a_page_sum_to_one(spark, sf001):
     sums = G.rank_contributions_round(spark, sf001).groupBy("src").agg(F.sum("contribution").alias("s"))
     assert sums.where("abs(s - 1) > 1e-9").count() == 0

@@ -27,3 +27,11 @@ def test_snapshot_filter_reaches_scan(spark, sf0001):
     plan = _plan(profiles.profile_class_statistics(spark, sf0001))
     assert "PushedFilters: [IsNotNull(snapshot), EqualTo(snapshot,20260301)]" in plan
     assert "ReadSchema: struct<key:string,value:string,snapshot:string>" in plan
+
+
+def test_first_contributions_read_the_links_once(spark, sf0001):
+    contributions = graphs.rank_contributions_round(spark, sf0001)
+    contributions.collect()
+    final = _plan(contributions).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
+    assert final.count(" Exchange hashpartitioning(") - final.count("ReusedExchange") <= 3
